@@ -28,8 +28,10 @@ def whole(c: Column | str) -> Column:
     """
     x = valid_double(c)
     r = F.floor(x + F.lit(0.5))
-    return F.when(F.abs(x) < F.lit(1e18), r.cast("string")).otherwise(
-        F.format_string("%.0f", x)
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.abs(x) < F.lit(1e18), r.cast("string"))
+        .otherwise(F.format_string("%.0f", x))
     )
 
 

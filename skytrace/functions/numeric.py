@@ -94,4 +94,4 @@ def fixed_digits(c: Column | str, digits: int) -> Column:
 
 def safe_long(c: Column | str) -> Column:
     """Truncate to an integer; null, NaN or unparsable give null."""
-    return F.try_cast(valid_double(c), "bigint")
+    return valid_double(c).try_cast("bigint")

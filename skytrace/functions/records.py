@@ -18,9 +18,8 @@ def encode_record(fields: list[tuple[str, Column]]) -> Column:
     return F.to_json(F.struct(*[c.alias(n) for n, c in fields]), {"ignoreNullFields": "false"})
 
 
-def json_safe(name: str, dtype: T.DataType) -> Column:
+def json_safe(c: Column, dtype: T.DataType) -> Column:
     """A column ready for JSON: NaN doubles become null."""
-    c = F.col(name)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(~F.isnan(c), c)
     return c

@@ -75,23 +75,18 @@ def aircraft_count(flights: DataFrame) -> DataFrame:
     return flights.agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 
-def within_box(lat: str, lon: str, lamin, lomin, lamax, lomax) -> Column:
+def within_box(lat: Column | str, lon: Column | str, lamin, lomin, lamax, lomax) -> Column:
     """Inclusive box test with no antimeridian wrap.
 
     The bounds may be numbers or columns.  When any bound is null the box is
     open and every row passes; an inverted box holds nothing; null or NaN
     coordinates fail a closed box.
     """
+    y = F.col(lat) if isinstance(lat, str) else lat
+    x = F.col(lon) if isinstance(lon, str) else lon
     b = [F.lit(v) if not isinstance(v, Column) else v for v in (lamin, lomin, lamax, lomax)]
     open_box = b[0].isNull() | b[1].isNull() | b[2].isNull() | b[3].isNull()
-    inside = (
-        (F.col(lat) >= b[0])
-        & (F.col(lat) <= b[2])
-        & (F.col(lon) >= b[1])
-        & (F.col(lon) <= b[3])
-        & ~F.isnan(F.col(lat))
-        & ~F.isnan(F.col(lon))
-    )
+    inside = (y >= b[0]) & (y <= b[2]) & (x >= b[1]) & (x <= b[3]) & ~F.isnan(y) & ~F.isnan(x)
     return open_box | F.coalesce(inside, F.lit(False))
 
 

@@ -63,7 +63,7 @@ def latest(source: str, ties: str = HISTORY_TIES) -> str:
     )
 
 
-def flights(source: str) -> str:
+def flights(source: str, ties: str = HISTORY_TIES) -> str:
     """Live-view display records over ``source``."""
     return (
         "SELECT coalesce(icao24, '') AS icao24, "
@@ -74,8 +74,39 @@ def flights(source: str) -> str:
         f"{round2('velocity')} AS velocity, {round2('true_track')} AS heading, "
         f"{round2('vertical_rate')} AS vertical_rate, "
         "coalesce(on_ground, false) AS on_ground, time_position "
-        f"FROM ({latest(source)})"
+        f"FROM ({latest(source, ties)})"
     )
 
 
 LIVE = flights("flight_states")
+
+
+# Lenient JSON typing in SQL: text holding an integer, or a decimal number.
+INTEGER_TEXT = "[+-]?[0-9]+"
+NUMBER_TEXT = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def json_value(e: str, sql_type: str, containers: bool = True, arrays_only: bool = False) -> str:
+    """One JSON value ``e`` converted to ``sql_type`` by the lenient rules."""
+    t = f"json_type({e})"
+    s = f"json_extract_string({e}, '$')"
+    if arrays_only:
+        return f"(CASE WHEN {t} = 'ARRAY' THEN CAST({e} AS VARCHAR) END)"
+    if sql_type == "VARCHAR":
+        extra = f" WHEN {t} IN ('ARRAY', 'OBJECT') THEN CAST({e} AS VARCHAR)" if containers else ""
+        return f"(CASE WHEN {t} = 'VARCHAR' THEN {s}{extra} END)"
+    if sql_type in ("BIGINT", "INTEGER"):
+        d = f"CAST({e} AS DOUBLE)"
+        return (
+            f"(CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(CAST({e} AS VARCHAR) AS {sql_type}) "
+            f"WHEN {t} = 'DOUBLE' AND {d} = floor({d}) THEN TRY_CAST({d} AS {sql_type}) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '{INTEGER_TEXT}') THEN TRY_CAST({s} AS {sql_type}) END)"
+        )
+    if sql_type == "DOUBLE":
+        return (
+            f"(CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({e} AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '{NUMBER_TEXT}') THEN TRY_CAST({s} AS DOUBLE) END)"
+        )
+    if sql_type == "BOOLEAN":
+        return f"(CASE WHEN {t} = 'BOOLEAN' THEN CAST({e} AS BOOLEAN) END)"
+    raise ValueError(sql_type)

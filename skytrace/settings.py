@@ -76,3 +76,29 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Operators that run Python on executors (``mapInPandas`` senders) call this
+    first.  The package is zipped once per Spark context and added with
+    ``addPyFile``; when it is already importable there (installed, or sent
+    with ``--py-files``) this only costs one small file.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="skytrace-code-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "skytrace"), "zip", os.path.dirname(package_dir), "skytrace"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
