@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytrace.settings import work_root
+
 _ROW_BITS = 33
 
 
@@ -31,11 +33,16 @@ def global_rank(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from a sample that may differ between evaluations,
+    # so the sorted rows are written once to the shared checkpoint folder and
+    # both the counts and the numbering read that one copy.
+    work_root(spark)
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
+        .checkpoint(eager=True)
     )
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offset_cols = [
