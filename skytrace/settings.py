@@ -36,11 +36,35 @@ class Settings:
     live_interval: str = "30 seconds"
     pull_interval: int = 30
     target_file_bytes: int = 128 * 1024 * 1024
+    root: str | None = None
 
     @property
     def qualified_table(self) -> str:
         return f"`{self.database}`.`{self.table}`"
 
+    def _under_root(self, name: str) -> str:
+        if not self.root:
+            raise ValueError("Settings.root must name the deployment's shared folder")
+        return f"{self.root.rstrip('/')}/{name}"
+
+    @property
+    def history_path(self) -> str:
+        """Folder of the history table's files."""
+        return self._under_root(f"tables/{self.database}/{self.table}")
+
+    @property
+    def live_root(self) -> str:
+        """Folder of published live-view snapshots and status records."""
+        return self._under_root("live")
+
+    def checkpoint(self, job: str) -> str:
+        """Checkpoint folder of one streaming job."""
+        return self._under_root(f"checkpoints/{job}")
+
+    def sink(self, name: str) -> str:
+        """Output folder of a named stream."""
+        return self._under_root(f"streams/{name}")
+
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, streaming state and written tables.
