@@ -7,7 +7,7 @@ across many partitions.  Each partition computes its running values locally,
 and the values carried in from earlier partitions of the same key come from a
 small summary table (one row per partition and key).  This is the usual
 parallel prefix scan, so it needs associative steps: sums of numbers and
-"latest non-null value so far".
+"latest non-null value so far", and maxima.
 
 With a constant key the same code gives a running total over one global
 order, spread over all partitions instead of one task.
@@ -34,10 +34,20 @@ class RunningSum:
 
 @dataclass(frozen=True)
 class RunningLast:
-    """Latest non-null ``value`` so far (inclusive of the current row)."""
+    """Latest non-null ``value`` so far (up to the current row, or before it)."""
 
     name: str
     value: Column
+    inclusive: bool = True
+
+
+@dataclass(frozen=True)
+class RunningMax:
+    """Greatest ``value`` so far (up to the current row, or before it)."""
+
+    name: str
+    value: Column
+    inclusive: bool = True
 
 
 def running(
@@ -59,6 +69,8 @@ def running(
     for i, s in enumerate(steps):
         if isinstance(s, RunningSum):
             inputs.append(F.coalesce(s.value, F.lit(0)).cast("bigint").alias(f"_in{i}"))
+        elif isinstance(s, RunningMax):
+            inputs.append(s.value.alias(f"_in{i}"))
         else:
             # Wrap in a struct so a null value can still be the latest one.
             inputs.append(F.when(s.value.isNotNull(), F.struct(s.value.alias("v"))).alias(f"_in{i}"))
@@ -86,8 +98,13 @@ def running(
             frame = upto if s.inclusive else before
             local_cols.append(F.coalesce(F.sum(src).over(frame), F.lit(0)).alias(f"_loc{i}"))
             summary_aggs.append(F.sum(src).alias(f"_tot{i}"))
+        elif isinstance(s, RunningMax):
+            frame = upto if s.inclusive else before
+            local_cols.append(F.max(src).over(frame).alias(f"_loc{i}"))
+            summary_aggs.append(F.max(src).alias(f"_tot{i}"))
         else:
-            local_cols.append(F.last(src, ignorenulls=True).over(upto).alias(f"_loc{i}"))
+            frame = upto if s.inclusive else before
+            local_cols.append(F.last(src, ignorenulls=True).over(frame).alias(f"_loc{i}"))
             # The latest non-null value of the partition: max_by ignores
             # rows whose ordering value is null.
             summary_aggs.append(
@@ -102,6 +119,8 @@ def running(
     for i, s in enumerate(steps):
         if isinstance(s, RunningSum):
             carry_cols.append(F.coalesce(F.sum(f"_tot{i}").over(carry_w), F.lit(0)).alias(f"_car{i}"))
+        elif isinstance(s, RunningMax):
+            carry_cols.append(F.max(f"_tot{i}").over(carry_w).alias(f"_car{i}"))
         else:
             carry_cols.append(F.last(f"_tot{i}", ignorenulls=True).over(carry_w).alias(f"_car{i}"))
     carry = summary.select(
@@ -116,6 +135,8 @@ def running(
     for i, s in enumerate(steps):
         if isinstance(s, RunningSum):
             outputs.append((F.coalesce(F.col(f"_car{i}"), F.lit(0)) + F.col(f"_loc{i}")).alias(s.name))
+        elif isinstance(s, RunningMax):
+            outputs.append(F.greatest(F.col(f"_car{i}"), F.col(f"_loc{i}")).alias(s.name))
         else:
             outputs.append(F.coalesce(F.col(f"_loc{i}"), F.col(f"_car{i}"))["v"].alias(s.name))
     return joined.select(*[F.col(c) for c in df.columns], *outputs)

@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 from skytrace.operators.scan import RunningSum, running
 
 
-def count_seen_by(event_times: DataFrame, probes: DataFrame, time: str = "t", out: str = "seen") -> DataFrame:
+def count_seen_by(
+    event_times: DataFrame, probes: DataFrame, time: str = "t", out: str = "seen", weight: str | None = None
+) -> DataFrame:
     """Add ``out`` to ``probes``: events whose ``time`` is at or before the probe's.
 
-    ``event_times`` has one row per event with column ``time``; ``probes``
-    has a column ``time`` and any others.  A null probe time counts nothing.
+    ``event_times`` has one row per event with column ``time`` (and, with
+    ``weight``, a column of that name to add up instead of counting);
+    ``probes`` has a column ``time`` and any others.  A null probe time
+    counts nothing.
     """
-    events = event_times.where(F.col(time).isNotNull()).groupBy(time).agg(F.count(F.lit(1)).alias("_w"))
+    amount = F.sum(weight) if weight else F.count(F.lit(1))
+    events = event_times.where(F.col(time).isNotNull()).groupBy(time).agg(amount.cast("bigint").alias("_w"))
     probe_cols = [c for c in probes.columns if c != time]
     ev = events.select(
         F.col(time), F.lit(0).alias("_kind"), F.col("_w"),

@@ -15,6 +15,7 @@ from skytrace.functions.times import iso_utc, utc_wall_clock
 from skytrace.operators import latest as L
 from skytrace.operators.scan import RunningLast, running
 from skytrace.operators.timeline import count_seen_by
+from skytrace.operators.visibility import displayed_flips
 from skytrace.plans import sqltext as S
 from skytrace.sources.tables import history, read_table
 
@@ -105,3 +106,90 @@ REFRESH_STATUS_SERIES_SQL = (
     f"{_SEEN} SELECT attempt_id, instance_id, {_ISO.format(t='good')} AS updated_at, {_COUNT_AT.format(t='good')} AS count, "
     "CASE WHEN ok THEN NULL ELSE error END AS error FROM g"
 )
+
+
+# Width of the time buckets that match visibility flips to refresh windows.
+WINDOW_BUCKET_SECONDS = 3600
+
+
+def _bucket(ts: Column) -> Column:
+    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(WINDOW_BUCKET_SECONDS * 1_000_000)).cast("bigint")
+
+
+def snapshot_changes_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per success after the first, visible aircraft added, removed, updated.
+
+    ``before`` is the visible set as of the back end's previous success and
+    ``after`` as of this one.  Only aircraft whose visibility flipped in
+    between can be added or removed: each flip is matched to the refresh
+    windows that contain it (an equi-join on hourly buckets, then the exact
+    interval test), and an aircraft's first and last flip in a window give
+    its state at both ends.  The visible count at the window's start comes
+    from a running count of flips, and updated = visible before - removed.
+    """
+    att = attempts(spark, data_dir).withColumn("_ok", is_success()).where("_ok")
+    pairs = running(
+        att,
+        key=["instance_id"],
+        order=["started_at", "attempt_id"],
+        steps=[RunningLast("_prev", F.col("finished_at"), inclusive=False)],
+    ).where(F.col("_prev").isNotNull())
+    prev_t, this_t = utc_wall_clock(F.col("_prev")), utc_wall_clock(F.col("finished_at"))
+    windows = pairs.select(
+        "attempt_id",
+        "instance_id",
+        F.least(prev_t, this_t).alias("lo"),
+        F.greatest(prev_t, this_t).alias("hi"),
+        (prev_t > this_t).alias("swapped"),
+    )
+    flips = displayed_flips(history(spark, data_dir))
+    # Visible aircraft at each window's start: a running sum of flip deltas.
+    start_counts = count_seen_by(
+        flips.select("t", "delta"), windows.select("attempt_id", F.col("lo").alias("t")), weight="delta", out="visible"
+    ).select("attempt_id", "visible")
+    spans = windows.where(F.col("lo") < F.col("hi")).select(
+        "attempt_id", "lo", "hi", F.explode(F.sequence(_bucket(F.col("lo")), _bucket(F.col("hi")))).alias("_b")
+    )
+    keyed = flips.select("d", "t", "g", "visible", _bucket(F.col("t")).alias("_b"))
+    inside = keyed.join(spans, "_b").where((F.col("t") > F.col("lo")) & (F.col("t") <= F.col("hi")))
+    order = F.struct("t", "g")
+    per_key = inside.groupBy("attempt_id", "d").agg(
+        F.min_by("visible", order).alias("_first"), F.max_by("visible", order).alias("_last")
+    )
+    moved = per_key.groupBy("attempt_id").agg(
+        F.count(F.when(~F.col("_first") & ~F.col("_last"), 1)).alias("_gone"),
+        F.count(F.when(F.col("_first") & F.col("_last"), 1)).alias("_came"),
+    )
+    # A first flip to invisible means the key was visible at the start; a
+    # last flip to visible means it is visible at the end.
+    result = windows.join(start_counts, "attempt_id", "left").join(moved, "attempt_id", "left")
+    gone = F.coalesce(F.col("_gone"), F.lit(0))
+    came = F.coalesce(F.col("_came"), F.lit(0))
+    start = F.coalesce(F.col("visible"), F.lit(0))
+    return result.select(
+        "attempt_id",
+        "instance_id",
+        F.when(F.col("swapped"), gone).otherwise(came).cast("bigint").alias("added"),
+        F.when(F.col("swapped"), came).otherwise(gone).cast("bigint").alias("removed"),
+        (start - gone).cast("bigint").alias("updated"),
+    )
+
+
+SNAPSHOT_CHANGES_SERIES_SQL = (
+    "WITH a AS (SELECT *, coalesce(succeeded AND finished_at IS NOT NULL, false) AS ok FROM refresh_attempts), "
+    "s AS (SELECT attempt_id, instance_id, timezone('UTC', finished_at) AS f, "
+    "lag(timezone('UTC', finished_at)) OVER (PARTITION BY instance_id ORDER BY started_at, attempt_id) AS pf "
+    "FROM a WHERE ok), times AS (SELECT DISTINCT f AS t FROM s), "
+    f"r AS (SELECT * FROM flight_states WHERE {S.POSITIONED}), "
+    "lv AS (SELECT times.t, r.icao24, r.on_ground, row_number() OVER (PARTITION BY times.t, r.icao24 "
+    f"ORDER BY {S.LATEST_ORDER}) AS rn FROM times JOIN r ON r.ingest_ts <= times.t), "
+    "vis AS (SELECT DISTINCT t, coalesce(icao24, '') AS d FROM lv WHERE rn = 1 AND NOT coalesce(on_ground, false)) "
+    "SELECT s.attempt_id, s.instance_id, "
+    "(SELECT count(*) FROM vis va WHERE va.t = s.f AND NOT EXISTS "
+    "(SELECT 1 FROM vis vb WHERE vb.t = s.pf AND vb.d = va.d)) AS added, "
+    "(SELECT count(*) FROM vis vb WHERE vb.t = s.pf AND NOT EXISTS "
+    "(SELECT 1 FROM vis va WHERE va.t = s.f AND va.d = vb.d)) AS removed, "
+    "(SELECT count(*) FROM vis va WHERE va.t = s.f AND EXISTS "
+    "(SELECT 1 FROM vis vb WHERE vb.t = s.pf AND vb.d = va.d)) AS updated "
+    "FROM s WHERE s.pf IS NOT NULL"
+)

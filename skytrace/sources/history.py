@@ -80,3 +80,44 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     An empty country partition reads back as null.
     """
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_NAMES)
+
+
+def _folder_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def compact_table(spark: SparkSession, settings: Settings, new_location: str) -> str:
+    """Rewrite the history table's files into large files per country.
+
+    The rows are read from the table's current location and written to
+    ``new_location``: range-partitioned by ``(origin_country, ingest_ts)`` so a
+    large country is spread over several tasks and a small one shares a task,
+    with about ``target_file_bytes`` of input per task and a row cap per file.
+    Then the table is pointed at the new folder in one catalog operation, so
+    readers see either the old files or the new ones, never a mix.  The old
+    files are left in place.  Rows are neither added, dropped nor
+    de-duplicated.
+
+    A table that a streaming ingest is still appending to must have that
+    ingest stopped and restarted against the new location.
+    """
+    old = table_location(spark, settings)
+    rows = read_history(spark, old)
+    total = _folder_bytes(spark, old)
+    count = rows.count()
+    parts = max(1, -(-total // settings.target_file_bytes))
+    per_file = max(1, (settings.target_file_bytes * count) // max(total, 1))
+    (
+        rows.repartitionByRange(parts, PARTITION_COLUMN, "ingest_ts")
+        .sortWithinPartitions(PARTITION_COLUMN, "ingest_ts")
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", per_file)
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(new_location)
+    )
+    spark.sql(f"ALTER TABLE {settings.qualified_table} SET LOCATION '{new_location}'")
+    spark.sql(f"REFRESH TABLE {settings.qualified_table}")
+    return new_location

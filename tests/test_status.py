@@ -7,7 +7,7 @@ import pytest
 from skytrace.plans import status as ST
 from tests.conftest import assert_same_rows, duck
 
-NAMES = ["snapshot_status", "refresh_status_series"]
+NAMES = ["snapshot_status", "refresh_status_series", "snapshot_changes_series"]
 
 
 @pytest.mark.parametrize("name", NAMES)
