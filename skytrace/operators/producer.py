@@ -57,51 +57,53 @@ def history_messages(states: DataFrame) -> DataFrame:
     return states.select(message_key("icao24").alias("key"), message_value(False).alias("value"))
 
 
-def batched(vectors: Column, size: int) -> Column:
-    """Cut an array into consecutive batches of ``size`` and a shorter last one."""
-    n = F.size(vectors)
-    count = F.floor((n + F.lit(size - 1)) / F.lit(size)).cast("int")
-    return F.when(
-        n > 0,
-        F.transform(
-            F.sequence(F.lit(0), count - F.lit(1)),
-            lambda b: F.struct(
-                b.alias("batch_no"),
-                F.slice(vectors, b * F.lit(size) + F.lit(1), F.lit(size)).alias("items"),
-            ),
-        ),
-    ).otherwise(F.array())
-
-
 Sender = Callable[[int, int, list], "int | None"]
 
 
-def deliver(batches: DataFrame, sender_factory: Callable[[], Sender]) -> DataFrame:
+def deliver(messages: DataFrame, sender_factory: Callable[[], Sender]) -> DataFrame:
     """Send every batch once through the sender built on each executor.
 
-    ``batches`` has ``snapshot_id``, ``batch_no`` and ``records`` (array of
-    ``key, value`` structs).  ``sender_factory`` returns a callable
-    ``send(snapshot_id, batch_no, records) -> failed count or None``.  Failed
-    records are not retried.  The result is evaluated lazily: callers must
-    materialise it once (see :func:`skytrace.plans.producer.delivered`), since
-    evaluating it again sends again.
+    ``messages`` has ``snapshot_id``, ``batch_no``, ``key`` and ``value``,
+    with the rows of one batch next to each other in feed order (as
+    :func:`skytrace.plans.producer.snapshot_batches` produces them).
+    ``sender_factory`` returns a callable ``send(snapshot_id, batch_no,
+    records) -> failed count or None``.  Failed records are not retried.  The
+    result is evaluated lazily: callers must materialise it once (see
+    :func:`skytrace.plans.producer.delivered`), since evaluating it again
+    sends again.
     """
-
-    ship_code(batches.sparkSession)
+    ship_code(messages.sparkSession)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = sender_factory()
+        current, records = None, []
+        out = []
+
+        def flush():
+            if current is not None:
+                failed = send(int(current[0]), int(current[1]), records)
+                out.append((current[0], current[1], len(records), failed))
+
         for pdf in frames:
-            out = []
-            for sid, bno, records in zip(pdf["snapshot_id"], pdf["batch_no"], pdf["records"]):
-                recs = [(r["key"], r["value"]) for r in records]
-                failed = send(int(sid), int(bno), recs)
-                out.append((sid, bno, len(recs), failed))
-            yield pd.DataFrame(out, columns=["snapshot_id", "batch_no", "attempted", "failed"]).astype(
-                {"snapshot_id": "int64", "batch_no": "int32", "attempted": "int32", "failed": "Int32"}
-            )
-
-    return batches.select("snapshot_id", "batch_no", "records").mapInPandas(run, RECEIPT_SCHEMA)
+            for sid, bno, key, value in zip(pdf["snapshot_id"], pdf["batch_no"], pdf["key"], pdf["value"]):
+                if (sid, bno) != current:
+                    flush()
+                    current, records = (sid, bno), []
+                records.append((key, value))
+            if out:
+                yield _receipts(out)
+                out = []
+        flush()
+        if out:
+            yield _receipts(out)
+
+    return messages.select("snapshot_id", "batch_no", "key", "value").mapInPandas(run, RECEIPT_SCHEMA)
+
+
+def _receipts(rows: list) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["snapshot_id", "batch_no", "attempted", "failed"]).astype(
+        {"snapshot_id": "int64", "batch_no": "int32", "attempted": "int32", "failed": "Int32"}
+    )
 
 
 class FolderSender:

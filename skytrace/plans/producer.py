@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.operators import latest as L
+from skytrace.functions.jsonvalues import as_array
 from skytrace.functions.records import message_key
 from skytrace.operators import producer as PR
 from skytrace.settings import DEFAULT_BATCH, DEFAULT_BOX, DEFAULT_CAP, DEFAULT_NOW, fresh_dir, local_path
 from skytrace.sources import snapshots as SN
-from skytrace.sources.tables import read_table
+from skytrace.sources.tables import read_table, spread
 from skytrace.plans import sqltext as S
 from skytrace.schema import FLIGHT_NAMES, STATE_FIELDS
 
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landed_snapshots")
+    return spread(read_table(spark, data_dir, "landed_snapshots"))
 
 
 def decode_snapshots(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
@@ -106,10 +107,10 @@ def quality(env: DataFrame, landed_df: DataFrame) -> DataFrame:
     elements = F.col("elements")
 
     def vec_len(e):
-        return F.size(F.try_variant_get(e, "$", "array<variant>"))
+        return F.size(as_array(e))
 
     def is_vec(e):
-        return F.coalesce(F.schema_of_variant(e).startswith("ARRAY") & (vec_len(e) > 0), F.lit(False))
+        return SN.is_vector(e)
 
     counts = env.select(
         "snapshot_id",
@@ -176,30 +177,19 @@ def snapshot_batches(
     landed_df: DataFrame, batch_size: int = DEFAULT_BATCH, n: int | None = DEFAULT_CAP,
     box: tuple | None = DEFAULT_BOX, now: int = DEFAULT_NOW,
 ) -> DataFrame:
-    """``snapshot_id, batch_no, records`` with records as ``key, value`` structs.
+    """``snapshot_id, batch_no, pos, key, value``: messages with their batch.
 
-    Messages are built inside each response's vector array and the array is
-    cut into batches in place, so batching needs neither a shuffle nor a
-    regrouping of exploded rows.
+    A response's kept vectors are numbered in feed order as they are
+    exploded, so the batch number is that index divided by the batch size;
+    rows of one batch come out next to each other, in order, within one
+    partition, and need no regrouping shuffle.
     """
     env = SN.envelopes(landed_df, now)
     kept = SN.capped(SN.boxed(F.col("vectors"), box), n)
-
-    def record(e):
-        def field(name):
-            return F.col("request_time") if name == "request_time" else e[name]
-
-        return F.struct(
-            message_key(e["icao24"]).alias("key"),
-            PR.message_value(True, field).alias("value"),
-        )
-
-    messages = F.transform(kept, record)
-    cut = env.select("snapshot_id", F.explode(PR.batched(messages, batch_size)).alias("_b"))
-    return cut.select(
-        "snapshot_id",
-        F.col("_b.batch_no").cast("int").alias("batch_no"),
-        F.col("_b.items").alias("records"),
+    batch_no = F.floor(F.col("_k") / F.lit(batch_size)).cast("int").alias("batch_no")
+    rows = SN.explode_vectors(env, kept, keep=[batch_no])
+    return rows.select(
+        "snapshot_id", "batch_no", "pos", message_key("icao24").alias("key"), PR.message_value().alias("value")
     )
 
 

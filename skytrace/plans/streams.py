@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from skytrace.operators.latest import latest_per_aircraft
 from skytrace.operators.upsert import merge_latest
-from skytrace.schema import DECODED_NAMES, HISTORY_NAMES, STATE_NAMES
+from skytrace.schema import HISTORY_NAMES, STATE_NAMES
 from skytrace.settings import DEFAULT_BOX, DEFAULT_CAP, DEFAULT_NOW, Settings, fresh_dir
 from skytrace.sources import history as H
 from skytrace.sources import published as P
 from skytrace.sources.messages import parse_messages
 from skytrace.sources.snapshots import LANDED_SCHEMA, decode_snapshots
-from skytrace.sources.tables import history, read_table
+from skytrace.sources.tables import history
 from skytrace.streaming import ingest as I
 from skytrace.streaming import live as LV
 from skytrace.streaming import publish as PB
@@ -211,5 +211,3 @@ def upsert_live_positions(
         lo = hi
     return spark.read.parquet(path).select(*HISTORY_NAMES)
 
-
-__all__ = ["DECODED_NAMES", "read_table"]

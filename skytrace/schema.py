@@ -85,14 +85,19 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
-# Landed snapshot envelope as one JSON document per response.
+# Landed snapshot envelope as one JSON document per response.  Values are
+# kept as VARIANT so each one's JSON type can be checked before it is typed,
+# and a missing ``time`` (null) stays distinct from ``"time": null``.
 ENVELOPE_SCHEMA = T.StructType(
     [
-        T.StructField("time", T.LongType(), True),
-        T.StructField("states", T.ArrayType(T.ArrayType(T.StringType())), True),
+        T.StructField("time", T.VariantType(), True),
+        T.StructField("states", T.ArrayType(T.VariantType()), True),
     ]
 )
 
+# A state message as JSON: the 18 fields by exact name, each as VARIANT.
+MESSAGE_JSON_SCHEMA = T.StructType([T.StructField(n, T.VariantType(), True) for n, _ in STATE_FIELDS])
+
 
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema as SQL DDL text."""

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytrace.functions.jsonvalues import kind, member, parse_object, typed_value
+from skytrace.functions.jsonvalues import as_array, json_double, json_long, json_parts, parse_with_schema, typed_value
 from skytrace.operators.view import within_box
-from skytrace.schema import DECODED_NAMES, STATE_FIELDS
+from skytrace.schema import DECODED_NAMES, ENVELOPE_SCHEMA, STATE_FIELDS, STATE_NAMES
 from skytrace.settings import DEFAULT_NOW
 
 # Schema of the landed-response table: one row per landed file.
@@ -46,49 +46,29 @@ def read_landed_files(spark: SparkSession, path: str, streaming: bool = False) -
     )
 
 
-def _vector_elements(vec: Column) -> Column:
-    return F.try_variant_get(vec, "$", "array<variant>")
-
-
-def _decode_vector(pos: Column, vec: Column) -> Column:
-    """One accepted vector as a typed struct: its position, then the 18 fields."""
-    elems = _vector_elements(vec)
-    fields = [pos.cast("int").alias("pos")]
-    for i, (name, dtype) in enumerate(STATE_FIELDS):
-        item = F.get(elems, i)
-        if name == "sensors":
-            value = F.when(kind(item).startswith("ARRAY"), F.to_json(item))
-        else:
-            value = typed_value(item, dtype, containers_as_text=False)
-        fields.append(value.cast(dtype).alias(name))
-    return F.struct(*fields)
-
-
-def _is_vector(vec: Column) -> Column:
-    return F.coalesce(
-        kind(vec).startswith("ARRAY") & (F.size(_vector_elements(vec)) > 0), F.lit(False)
-    )
+def is_vector(v: Column) -> Column:
+    """A states element is a vector when it is a non-empty JSON array."""
+    return F.coalesce(F.size(as_array(v)) > 0, F.lit(False))
 
 
 def envelopes(landed: DataFrame, now: int = DEFAULT_NOW) -> DataFrame:
-    """Validate each response and decode its accepted vectors into an array.
+    """Validate each response and collect its accepted vectors in an array.
 
     Columns: ``snapshot_id``, ``parsed``, ``has_time``, ``request_time``,
     ``elements`` (raw array of the ``states`` elements, null when ``states``
-    is missing or not an array) and ``vectors`` (decoded accepted vectors
-    with their positions, in feed order).
+    is missing or not an array) and ``vectors`` (accepted vectors in feed
+    order, each as ``pos`` and its JSON ``items``).
     """
-    v, ok = parse_object(F.col("body"))
-    time_v = member(v, "$.time")
+    env, ok = parse_with_schema(F.col("body"), ENVELOPE_SCHEMA)
+    time_v = env["time"]
     request_time = (
         F.when(~ok, F.lit(None).cast("bigint"))
         .when(time_v.isNull(), F.lit(now).cast("bigint"))
-        .otherwise(typed_value(time_v, T.LongType()))
+        .otherwise(json_long(time_v))
     )
-    elements = F.when(ok, F.try_variant_get(v, "$.states", "array<variant>"))
-    indexed = F.transform(elements, lambda x, i: F.struct(i.alias("i"), x.alias("v")))
-    accepted = F.filter(indexed, lambda e: _is_vector(e["v"]))
-    vectors = F.transform(accepted, lambda e: _decode_vector(e["i"], e["v"]))
+    elements = F.when(ok, env["states"])
+    indexed = F.transform(elements, lambda x, i: F.struct(i.cast("int").alias("pos"), as_array(x).alias("items")))
+    vectors = F.filter(indexed, lambda e: F.coalesce(F.size(e["items"]) > 0, F.lit(False)))
     return landed.select(
         "snapshot_id",
         ok.alias("parsed"),
@@ -104,7 +84,14 @@ def boxed(vectors: Column, box: tuple | None) -> Column:
     if box is None or any(b is None for b in box):
         return vectors
     lamin, lomin, lamax, lomax = box
-    return F.filter(vectors, lambda e: within_box(e["latitude"], e["longitude"], lamin, lomin, lamax, lomax))
+    lat = STATE_NAMES.index("latitude")
+    lon = STATE_NAMES.index("longitude")
+    return F.filter(
+        vectors,
+        lambda e: within_box(
+            json_double(F.get(e["items"], lat)), json_double(F.get(e["items"], lon)), lamin, lomin, lamax, lomax
+        ),
+    )
 
 
 def capped(vectors: Column, n: int | None) -> Column:
@@ -114,13 +101,25 @@ def capped(vectors: Column, n: int | None) -> Column:
     return F.slice(vectors, 1, n)
 
 
-def explode_vectors(env: DataFrame, vectors: Column | None = None) -> DataFrame:
-    """One row per vector: snapshot_id, pos, request_time and the 18 fields."""
+def explode_vectors(env: DataFrame, vectors: Column | None = None, keep: list[str] | None = None) -> DataFrame:
+    """One typed row per vector: snapshot_id, pos, request_time, 18 fields.
+
+    ``keep`` adds further per-vector columns computed from ``_v`` (the
+    vector struct) or ``_k`` (its index among the kept vectors).  Each
+    position's value and JSON text are computed once, then typed.
+    """
     vec = F.col("vectors") if vectors is None else vectors
-    rows = env.select("snapshot_id", "request_time", F.explode(vec).alias("_v"))
-    return rows.select("snapshot_id", "_v.pos", "request_time", *[f"_v.{n}" for n, _ in STATE_FIELDS]).select(
-        *DECODED_NAMES
-    )
+    rows = env.select("snapshot_id", "request_time", F.posexplode(vec).alias("_k", "_v"))
+    parts = []
+    for i, (name, _) in enumerate(STATE_FIELDS):
+        parts += json_parts(F.get(F.col("_v.items"), i), name)
+    extra = keep or []
+    staged = rows.select("snapshot_id", F.col("_v.pos").alias("pos"), "request_time", "_k", *parts)
+    typed = [
+        typed_value(name, dtype, containers_as_text=False, arrays_only=name == "sensors").cast(dtype).alias(name)
+        for name, dtype in STATE_FIELDS
+    ]
+    return staged.select(*DECODED_NAMES[:3], "_k", *typed).select(*DECODED_NAMES, *extra)
 
 
 def decode_snapshots(landed: DataFrame, now: int = DEFAULT_NOW, box: tuple | None = None, cap: int | None = None) -> DataFrame:

@@ -17,3 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only history table of state rows."""
     return read_table(spark, data_dir, "flight_states")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    Per-row JSON decoding is CPU-bound; a small table stored as one file is
+    read as one split and would be decoded on one core.  Large inputs
+    already have at least as many splits as cores and are left unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

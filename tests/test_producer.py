@@ -12,7 +12,7 @@ from skytrace.plans import messages as M
 from skytrace.plans import producer as P
 from skytrace.sources.tables import read_table
 from skytrace.sources import snapshots as SN
-from skytrace.sources.messages import message_fields
+from skytrace.sources.messages import parse_messages
 from tests.conftest import assert_same_rows, duck
 
 COMPARED = [
@@ -86,9 +86,10 @@ def test_message_round_trip(spark, sf001):
     """Publishing then parsing the messages gives the decoded rows back."""
     decoded = P.capped_states(spark, sf001)
     messages = P.publish_snapshot_messages(spark, sf001)
-    parsed = messages.select(
-        "snapshot_id", "pos", F.get_json_object("value", "$.request_time").cast("bigint").alias("request_time"),
-        *message_fields(F.col("value"))[1],
+    parsed = parse_messages(
+        messages.withColumn("request_time", F.get_json_object("value", "$.request_time").cast("bigint")),
+        keep=["snapshot_id", "pos", "request_time"],
+        text="value",
     )
     a = sorted(tuple(r) for r in decoded.collect())
     b = sorted(tuple(r) for r in parsed.select(*decoded.columns).collect())
@@ -117,10 +118,9 @@ def test_replay_writes_nan_as_null(spark, sf001):
 def test_batches_cut_in_feed_order(spark):
     vec = '["a{0}",null,null,1,1,127.0,37.0]'
     body = '{"time":1,"states":[' + ",".join(vec.format(i) for i in range(7)) + "]}"
-    batches = P.snapshot_batches(_envelope_rows(spark, [body]), batch_size=3).orderBy("batch_no").collect()
-    assert [b.batch_no for b in batches] == [0, 1, 2]
-    assert [len(b.records) for b in batches] == [3, 3, 1]
-    assert [json.loads(r.value)["icao24"] for r in batches[1].records] == ["a3", "a4", "a5"]
+    rows = P.snapshot_batches(_envelope_rows(spark, [body]), batch_size=3).collect()
+    assert [(r.batch_no, r.pos) for r in rows] == [(0, 0), (0, 1), (0, 2), (1, 3), (1, 4), (1, 5), (2, 6)]
+    assert [json.loads(r.value)["icao24"] for r in rows if r.batch_no == 1] == ["a3", "a4", "a5"]
 
 
 class RuleSender:
@@ -131,13 +131,14 @@ class RuleSender:
 
 
 def test_receipts_and_tally(spark, sf001):
-    batches = P.snapshot_batches(P.landed(spark, sf001), batch_size=3)
-    receipts = P.delivered(PR.deliver(batches, RuleSender)).collect()
-    expected = {
-        (b.snapshot_id, b.batch_no): (len(b.records), sum(1 for r in b.records if r.key.endswith("1")))
-        for b in batches.collect()
-    }
+    messages = P.snapshot_batches(P.landed(spark, sf001), batch_size=3)
+    receipts = P.delivered(PR.deliver(messages, RuleSender)).collect()
+    expected = {}
+    for m in messages.collect():
+        attempted, failed = expected.get((m.snapshot_id, m.batch_no), (0, 0))
+        expected[(m.snapshot_id, m.batch_no)] = (attempted + 1, failed + int(m.key.endswith("1")))
     assert {(r.snapshot_id, r.batch_no): (r.attempted, r.failed) for r in receipts} == expected
+    assert all(a <= 3 for a, _ in expected.values())
 
 
 def test_folder_sink_writes_each_batch_once(spark, sf001, tmp_path):
