@@ -95,9 +95,6 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
-# A state message as JSON: the 18 fields by exact name, each as VARIANT.
-MESSAGE_JSON_SCHEMA = T.StructType([T.StructField(n, T.VariantType(), True) for n, _ in STATE_FIELDS])
-
 
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema as SQL DDL text."""
