@@ -20,10 +20,22 @@ def text_or_empty(c: Column | str) -> Column:
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))
 
 
+def strip_edges(c: Column) -> Column:
+    """Remove white space at both ends; the regex runs only when needed.
+
+    Checking the first and last character first keeps the common case
+    (nothing to strip) to two one-character tests.
+    """
+    edge = F.regexp_like(F.substring(c, 1, 1), F.lit(EDGE_SPACE_CLASS)) | F.regexp_like(
+        F.substring(c, -1, 1), F.lit(EDGE_SPACE_CLASS)
+    )
+    return F.when(edge, F.regexp_replace(c, EDGE_SPACE_PATTERN, "")).otherwise(c)
+
+
 def clean_callsign(c: Column | str) -> Column:
     """Null becomes ''; white space is removed at both ends only."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(text_or_empty(col), EDGE_SPACE_PATTERN, "")
+    return strip_edges(text_or_empty(col))
 
 
 def flag_or_false(c: Column | str) -> Column:
