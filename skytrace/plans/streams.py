@@ -21,7 +21,7 @@ from skytrace.sources import history as H
 from skytrace.sources import published as P
 from skytrace.sources.messages import parse_messages
 from skytrace.sources.snapshots import LANDED_SCHEMA, decode_snapshots
-from skytrace.sources.tables import history
+from skytrace.sources.tables import history, spread
 from skytrace.streaming import ingest as I
 from skytrace.streaming import live as LV
 from skytrace.streaming import publish as PB
@@ -33,8 +33,17 @@ DEFAULT_CUT = dt.datetime(2026, 3, 5, 0, 0, 0)
 
 
 def run_settings(spark: SparkSession, name: str) -> Settings:
-    """Settings of one run, rooted in a fresh folder under the work folder."""
-    return Settings(root=fresh_dir(spark, name))
+    """Settings of one run, rooted in a fresh folder under the work folder.
+
+    The landed tables are single files, read as one partition per
+    micro-batch, so each batch is spread over the session's cores.
+    """
+    return Settings(root=fresh_dir(spark, name), source_partitions=spark.sparkContext.defaultParallelism)
+
+
+def _source(spark: SparkSession, data_dir: str, name: str, schema, settings: Settings) -> DataFrame:
+    stream = stream_table(spark, data_dir, name, schema)
+    return spread(stream, settings.source_partitions) if settings.source_partitions else stream
 
 
 def _await(query) -> None:
@@ -76,7 +85,7 @@ def run_ingest(spark: SparkSession, messages: DataFrame, settings: Settings, ava
 def ingest_state_stream(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The landed message stream appended, exactly once, to the history table."""
     settings = settings or run_settings(spark, "ingest")
-    messages = stream_table(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA)
+    messages = _source(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA, settings)
     return run_ingest(spark, messages, settings)
 
 
@@ -90,7 +99,7 @@ def ingest_from_latest(
     """
     settings = settings or run_settings(spark, "from-latest")
     begin = I.start_position(spark, settings.checkpoint("from-latest") + "-start", start)
-    messages = I.from_position(stream_table(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA), begin)
+    messages = I.from_position(_source(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA, settings), begin)
     sink = settings.sink("from-latest")
     query = (
         parse_messages(messages, keep=["msg_seq"])
@@ -114,7 +123,7 @@ def ingest_snapshots_to_history(
     """
     settings = settings or run_settings(spark, "snapshots-ingest")
     H.ensure_history(spark, settings, location=settings.history_path)
-    landed = stream_table(spark, data_dir, "landed_snapshots", LANDED_SCHEMA)
+    landed = _source(spark, data_dir, "landed_snapshots", LANDED_SCHEMA, settings)
     rows = H.to_history(decode_snapshots(landed, now, box=box, cap=cap)).select(*HISTORY_NAMES)
     query = (
         rows.writeStream.format("parquet")
@@ -138,7 +147,7 @@ def refresh_live_snapshot(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def run_live_stream(spark: SparkSession, data_dir: str, settings: Settings) -> None:
-    messages = stream_table(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA)
+    messages = _source(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA, settings)
     query = LV.start_live_view(
         messages, settings.live_root, settings.checkpoint("live"),
         interval=settings.live_interval, pull_interval=settings.pull_interval, available_now=True,
@@ -174,7 +183,7 @@ def stream_publish_snapshots(
 ) -> DataFrame:
     """Landed responses read as a stream become keyed messages, once per file."""
     settings = settings or run_settings(spark, "publish")
-    landed = stream_table(spark, data_dir, "landed_snapshots", LANDED_SCHEMA)
+    landed = _source(spark, data_dir, "landed_snapshots", LANDED_SCHEMA, settings)
     sink = settings.sink("messages")
     _await(PB.start_publish(landed, sink, settings.checkpoint("publish"), now=now, available_now=True))
     return spark.read.parquet(sink).select("snapshot_id", "pos", "key", "value")

@@ -37,6 +37,9 @@ class Settings:
     pull_interval: int = 30
     target_file_bytes: int = 128 * 1024 * 1024
     root: str | None = None
+    # Spread each micro-batch over this many tasks before parsing, for
+    # sources with fewer partitions than cores (None: keep the source's).
+    source_partitions: int | None = None
 
     @property
     def qualified_table(self) -> str:

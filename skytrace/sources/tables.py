@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,12 +22,18 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_states")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a scan over all cores when it has fewer splits than cores.
 
     Per-row JSON decoding is CPU-bound; a small table stored as one file is
     read as one split and would be decoded on one core.  Large inputs
     already have at least as many splits as cores and are left unshuffled.
+    The rows read are counted as an observed metric (``rows_read_*``), which
+    also keeps the row-level checks that follow on the spread side of the
+    exchange instead of next to the single-split scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    cores = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if not df.isStreaming and df.rdd.getNumPartitions() >= cores:
+        return df
+    name = f"rows_read_{uuid.uuid4().hex[:8]}"
+    return df.repartition(cores).observe(name, F.count(F.lit(1)).alias("rows"))
