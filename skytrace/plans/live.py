@@ -308,32 +308,33 @@ def approx_country_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- snapshot diff -----------------------------------------------------------
 
-def visible_keys(flights: DataFrame) -> DataFrame:
-    """Distinct displayed keys of the default visible set."""
-    return V.hide_grounded(flights).select("icao24").distinct()
-
-
-def diff_keys(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Keys added, removed, or present in both (updated) between two sets."""
-    b = before.select(F.col("icao24").alias("_b"))
-    a = after.select(F.col("icao24").alias("_a"))
-    joined = b.join(a, b["_b"] == a["_a"], "full_outer")
-    return joined.select(
-        F.coalesce("_a", "_b").alias("icao24"),
-        F.when(F.col("_b").isNull(), "added")
-        .when(F.col("_a").isNull(), "removed")
-        .otherwise("updated")
-        .alias("change"),
-    )
-
-
 def snapshot_changes(
     spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_MOMENT
 ) -> DataFrame:
-    """Aircraft added, removed or updated between two visible snapshots."""
-    states = history(spark, data_dir)
-    earlier = states.where(F.col("ingest_ts") < F.lit(cutoff).cast("timestamp_ntz"))
-    return diff_keys(visible_keys(L.live_flights(earlier)), visible_keys(L.live_flights(states)))
+    """Aircraft added, removed or updated between two visible snapshots.
+
+    ``before`` is the visible set over rows ingested before ``cutoff`` and
+    ``after`` over all rows.  Both latest rows of an aircraft come from one
+    aggregation (the second maximum only looks at the earlier rows), so the
+    history is scanned and shuffled once; a second, small grouping by the
+    displayed key then classifies each aircraft.
+    """
+    states = history(spark, data_dir).select(L.KEY, *L.RANK_ORDER, "ingest_ts")
+    rows = L.positioned(states)
+    rank = F.struct(*L.RANK_ORDER)
+    early = F.col("ingest_ts") < F.lit(cutoff).cast("timestamp_ntz")
+    best = rows.groupBy(L.KEY).agg(F.max(rank).alias("_after"), F.max(F.when(early, rank)).alias("_before"))
+
+    def airborne(c: str):
+        return F.col(c).isNotNull() & ~F.coalesce(F.col(c)["on_ground"], F.lit(False))
+
+    per_key = best.groupBy(F.coalesce(F.col(L.KEY), F.lit("")).alias("icao24")).agg(
+        F.max(airborne("_before")).alias("_b"), F.max(airborne("_after")).alias("_a")
+    )
+    return per_key.where(F.col("_b") | F.col("_a")).select(
+        "icao24",
+        F.when(~F.col("_b"), "added").when(~F.col("_a"), "removed").otherwise("updated").alias("change"),
+    )
 
 
 _BEFORE = S.flights("(SELECT * FROM flight_states WHERE ingest_ts < TIMESTAMP '2026-03-05 00:00:00')")
