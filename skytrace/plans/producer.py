@@ -17,6 +17,7 @@ from skytrace.functions.records import message_key
 from skytrace.operators import producer as PR
 from skytrace.settings import DEFAULT_BATCH, DEFAULT_BOX, DEFAULT_CAP, DEFAULT_NOW, fresh_dir, local_path
 from skytrace.sources import snapshots as SN
+from skytrace.sources.sinks import read_messages, write_messages
 from skytrace.sources.tables import read_table, spread
 from skytrace.plans import sqltext as S
 from skytrace.schema import FLIGHT_NAMES, STATE_FIELDS
@@ -82,19 +83,29 @@ def capped_states(
 
 
 def publish_snapshot_messages(
-    spark: SparkSession, data_dir: str, n: int = DEFAULT_CAP, box: tuple = DEFAULT_BOX, now: int = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, n: int = DEFAULT_CAP, box: tuple = DEFAULT_BOX, now: int = DEFAULT_NOW,
+    target: str | None = None,
 ) -> DataFrame:
-    """Keyed JSON messages of the capped, boxed vectors (missing key: ``None``)."""
+    """Keyed JSON messages of the capped, boxed vectors (missing key: ``None``).
+
+    The messages are written to ``target`` (a fresh folder by default) and
+    the written messages are returned.
+    """
     decoded = SN.decode_snapshots(landed(spark, data_dir), now, box=box, cap=n)
-    return PR.to_messages(decoded, none_key=True)
+    folder = target or fresh_dir(spark, "messages")
+    write_messages(PR.to_messages(decoded, none_key=True), folder)
+    return read_messages(spark, folder).select("snapshot_id", "pos", "key", "value")
 
 
 def publish_all_states(
-    spark: SparkSession, data_dir: str, box: tuple = (None, None, None, None), now: int = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, box: tuple = (None, None, None, None), now: int = DEFAULT_NOW,
+    target: str | None = None,
 ) -> DataFrame:
     """Older producer: every vector becomes a message; optional box, no cap."""
     decoded = SN.decode_snapshots(landed(spark, data_dir), now, box=box)
-    return PR.to_messages(decoded, none_key=False)
+    folder = target or fresh_dir(spark, "messages-all")
+    write_messages(PR.to_messages(decoded, none_key=False), folder)
+    return read_messages(spark, folder).select("snapshot_id", "pos", "key", "value")
 
 
 def live_flights_from_snapshots(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:

@@ -26,6 +26,8 @@ def ensure_history(spark: SparkSession, settings: Settings, location: str | None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{settings.database}`")
     exists = spark.catalog.tableExists(f"{settings.database}.{settings.table}")
     if not exists:
+        if location:
+            _mkdirs(spark, location)
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {settings.qualified_table} ({ddl(HISTORY_SCHEMA)}) "
@@ -34,6 +36,12 @@ def ensure_history(spark: SparkSession, settings: Settings, location: str | None
     return not exists
 
 
+def _mkdirs(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def history_columns(spark: SparkSession, settings: Settings) -> DataFrame:
     """``column_name, data_type, is_partition`` of the history table."""
     described = spark.sql(f"DESCRIBE TABLE {settings.qualified_table}")
@@ -57,6 +65,27 @@ def table_location(spark: SparkSession, settings: Settings) -> str:
     ).first()["data_type"]
 
 
+# Columns the live view reads from the history table: the key and the
+# twelve columns that rank an aircraft's rows.
+LIVE_COLUMNS = [
+    "icao24", "callsign", "origin_country", "time_position", "last_contact", "longitude", "latitude",
+    "baro_altitude", "on_ground", "velocity", "true_track", "vertical_rate", "geo_altitude",
+]
+
+
+def scan_history(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The catalog table's current rows, only the columns the live view needs.
+
+    The table's partitions are recovered and its file listing refreshed
+    first, so a re-read sees countries and files added since the last one.
+    An empty table gives an empty result.  Readers that must honour a
+    streaming sink's commit log read the folder with :func:`read_history`.
+    """
+    spark.sql(f"MSCK REPAIR TABLE {settings.qualified_table}")
+    spark.catalog.refreshTable(f"{settings.database}.{settings.table}")
+    return spark.table(f"{settings.database}.{settings.table}").select(*LIVE_COLUMNS)
+
+
 def to_history(states: DataFrame, now: Column | None = None) -> DataFrame:
     """The 18 state fields unchanged, then the ingestion time (no filtering)."""
     return states.select(*STATE_NAMES, ingest_time(now).alias("ingest_ts"))

@@ -149,3 +149,25 @@ def test_folder_sink_writes_each_batch_once(spark, sf001, tmp_path):
     assert len(files) == n
     total = sum(len(f.read_text().splitlines()) for f in files)
     assert total == P.publish_snapshot_messages(spark, sf001).count()
+
+
+def test_read_landed_files(spark, tmp_path):
+    # Made-up landed responses: one good file, one cut off.
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.json").write_text('{"time":7,"states":[["a1","KAL1 ","Korea",1,2,127.0,37.0]]}')
+    (folder / "b.json").write_text('{"time":8,"states":[["b1"')
+    landed = SN.read_landed_files(spark, str(folder))
+    assert landed.count() == 2
+    rows = SN.decode_snapshots(landed).collect()
+    assert [(r.icao24, r.request_time, r.pos) for r in rows] == [("a1", 7, 0)]
+
+
+def test_keyed_sink_round_trip(spark, sf001, tmp_path):
+    from skytrace.sources.sinks import read_messages, write_messages
+
+    msgs = PR.to_messages(P.capped_states(spark, sf001))
+    target = str(tmp_path / "out")
+    write_messages(msgs, target, "json")
+    back = read_messages(spark, target, "json").select("snapshot_id", "pos", "key", "value")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, msgs.collect()))

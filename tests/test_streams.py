@@ -164,3 +164,15 @@ def test_upsert_equals_full_recompute(spark, sf001, tmp_path):
     out = S.upsert_live_positions(spark, sf001, settings=settings)
     full = latest_per_aircraft(history(spark, sf001))
     assert rows(out, HISTORY_NAMES) == rows(full, HISTORY_NAMES)
+
+
+def test_scan_history_reads_live_columns(spark, sf001, tmp_path):
+    from skytrace.sources.history import LIVE_COLUMNS, append_history, scan_history
+
+    settings = Settings(database="db_scan", table="history_scan", root=str(tmp_path))
+    S.ensure_history_table(spark, sf001, settings)
+    assert scan_history(spark, settings).count() == 0
+    append_history(history(spark, sf001).limit(20), settings.history_path)
+    scanned = scan_history(spark, settings)
+    assert scanned.columns == LIVE_COLUMNS
+    assert scanned.count() == 20
