@@ -28,3 +28,16 @@ def iso_utc(c: Column | str) -> Column:
     """A TIMESTAMP as ``yyyy-MM-ddTHH:mm:ss.ffffff+00:00`` in UTC."""
     ts = F.col(c) if isinstance(c, str) else c
     return F.date_format(utc_wall_clock(ts), ISO_UTC_FORMAT)
+
+
+def wall_clock(moment) -> Column:
+    """A Python datetime as a TIMESTAMP_NTZ literal of its UTC wall clock.
+
+    Aware datetimes are converted to UTC first; naive ones are taken as UTC.
+    Built from text, so neither the Python nor the session time zone moves it.
+    """
+    import datetime as dt
+
+    if moment.tzinfo is not None:
+        moment = moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -131,6 +131,19 @@ class FolderSender:
         return None
 
 
+def delivered_count(receipts: DataFrame) -> DataFrame:
+    """Records attempted and delivered over the receipts of one delivery run.
+
+    Delivered is attempted minus failed per batch, a missing failure count
+    counting as 0; both are 0 when nothing was sent.
+    """
+    delivered = F.col("attempted") - F.coalesce(F.col("failed"), F.lit(0))
+    return receipts.agg(
+        F.coalesce(F.sum("attempted"), F.lit(0)).cast("bigint").alias("attempted"),
+        F.coalesce(F.sum(delivered), F.lit(0)).cast("bigint").alias("delivered"),
+    )
+
+
 def delivery_tally(receipts: DataFrame) -> DataFrame:
     """Per producer run: batches, attempted and delivered records.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skytrace.functions.display import country_text, ground_status, label, whole, with_unit
 from skytrace.functions.display import fixed as fixed_text
 from skytrace.functions.display import knots
-from skytrace.functions.times import iso_utc
+from skytrace.functions.times import iso_utc, wall_clock
 from skytrace.operators import latest as L
 from skytrace.operators import view as V
 from skytrace.plans import sqltext as S
@@ -236,7 +236,7 @@ def live_view_as_of(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_MOMENT
 ) -> DataFrame:
     """The live view over only the rows ingested up to ``as_of`` (UTC)."""
-    states = history(spark, data_dir).where(F.col("ingest_ts") <= F.lit(as_of).cast("timestamp_ntz"))
+    states = history(spark, data_dir).where(F.col("ingest_ts") <= wall_clock(as_of))
     return L.live_flights(states)
 
 
@@ -322,7 +322,7 @@ def snapshot_changes(
     states = history(spark, data_dir).select(L.KEY, *L.RANK_ORDER, "ingest_ts")
     rows = L.positioned(states)
     rank = F.struct(*L.RANK_ORDER)
-    early = F.col("ingest_ts") < F.lit(cutoff).cast("timestamp_ntz")
+    early = F.col("ingest_ts") < wall_clock(cutoff)
     best = rows.groupBy(L.KEY).agg(F.max(rank).alias("_after"), F.max(F.when(early, rank)).alias("_before"))
 
     def airborne(c: str):

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytrace.functions.times import wall_clock
+
 from skytrace.operators.latest import latest_per_aircraft
 from skytrace.operators.upsert import merge_latest
 from skytrace.schema import HISTORY_NAMES, STATE_NAMES
@@ -207,12 +209,12 @@ def upsert_live_positions(
     target_root = settings.sink("latest")
     version = 0
     path = f"{target_root}/version={version:06d}"
-    latest_per_aircraft(states.where(ts < F.lit(cut).cast("timestamp_ntz"))).write.parquet(path)
+    latest_per_aircraft(states.where(ts < wall_clock(cut))).write.parquet(path)
     last = states.agg(F.max("ingest_ts")).first()[0]
     lo = cut
     while last is not None and lo <= last:
         hi = lo + batch_span
-        batch = states.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
+        batch = states.where((ts >= wall_clock(lo)) & (ts < wall_clock(hi)))
         merged = merge_latest(spark.read.parquet(path).select(*HISTORY_NAMES), batch)
         version += 1
         path = f"{target_root}/version={version:06d}"

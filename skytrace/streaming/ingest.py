@@ -12,6 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from skytrace.functions.times import utc_wall_clock, wall_clock
 from pyspark.sql.streaming import StreamingQuery
 
 from skytrace.schema import HISTORY_NAMES, PARTITION_COLUMN
@@ -63,5 +65,5 @@ def start_position(spark: SparkSession, marker: str, default: dt.datetime) -> dt
 
 def from_position(messages: DataFrame, start: dt.datetime) -> DataFrame:
     """Messages that arrived strictly after ``start`` (a UTC moment)."""
-    moment = F.lit(start.replace(tzinfo=None)).cast("timestamp_ntz")
-    return messages.where(F.convert_timezone(None, F.lit("UTC"), F.col("arrived_at").cast("timestamp_ntz")) > moment)
+    moment = wall_clock(start)
+    return messages.where(utc_wall_clock(F.col("arrived_at")) > moment)

@@ -139,6 +139,9 @@ def test_receipts_and_tally(spark, sf001):
         expected[(m.snapshot_id, m.batch_no)] = (attempted + 1, failed + int(m.key.endswith("1")))
     assert {(r.snapshot_id, r.batch_no): (r.attempted, r.failed) for r in receipts} == expected
     assert all(a <= 3 for a, _ in expected.values())
+    total = PR.delivered_count(spark.createDataFrame(receipts)).first()
+    assert total.attempted == sum(a for a, _ in expected.values())
+    assert total.delivered == sum(a - f for a, f in expected.values())
 
 
 def test_folder_sink_writes_each_batch_once(spark, sf001, tmp_path):
