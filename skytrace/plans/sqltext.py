@@ -1,4 +1,4 @@
-"""SQL text fragments shared by the reference queries of the plans.
+"""SQL text fragments shared by the SQL statements of the plans.
 
 The fragments are written for DuckDB, which the tests use to state what a
 job returns independently of Spark.
