@@ -6,8 +6,8 @@ are range-partitioned by ``(key, order)`` instead, which splits a hot key
 across many partitions.  Each partition computes its running values locally,
 and the values carried in from earlier partitions of the same key come from a
 small summary table (one row per partition and key).  This is the usual
-parallel prefix scan, so it needs associative steps: sums of numbers and
-"latest non-null value so far", and maxima.
+parallel prefix scan, so it needs associative steps: sums, maxima and the
+latest non-null value so far.
 
 With a constant key the same code gives a running total over one global
 order, spread over all partitions instead of one task.
@@ -69,11 +69,8 @@ def running(
     for i, s in enumerate(steps):
         if isinstance(s, RunningSum):
             inputs.append(F.coalesce(s.value, F.lit(0)).cast("bigint").alias(f"_in{i}"))
-        elif isinstance(s, RunningMax):
-            inputs.append(s.value.alias(f"_in{i}"))
         else:
-            # Wrap in a struct so a null value can still be the latest one.
-            inputs.append(F.when(s.value.isNotNull(), F.struct(s.value.alias("v"))).alias(f"_in{i}"))
+            inputs.append(s.value.alias(f"_in{i}"))
     keyed = [F.col(k) for k in key]
     sort = keyed + [F.col(c) for c in order]
     # Range bounds come from a sample, and two evaluations of the same plan
@@ -138,5 +135,5 @@ def running(
         elif isinstance(s, RunningMax):
             outputs.append(F.greatest(F.col(f"_car{i}"), F.col(f"_loc{i}")).alias(s.name))
         else:
-            outputs.append(F.coalesce(F.col(f"_loc{i}"), F.col(f"_car{i}"))["v"].alias(s.name))
+            outputs.append(F.coalesce(F.col(f"_loc{i}"), F.col(f"_car{i}")).alias(s.name))
     return joined.select(*[F.col(c) for c in df.columns], *outputs)
