@@ -109,25 +109,34 @@ def _receipts(rows: list) -> pd.DataFrame:
 class FolderSender:
     """A keyed sink writing each batch to its own JSON-lines file.
 
-    The file name is fixed by ``(snapshot_id, batch_no)``, so a task that is
-    retried after a lost executor rewrites the same file instead of adding a
-    copy.  Reports no failure count (None), like a sink without one.
+    ``folder`` is a local path or a filesystem URI (``hdfs://``, ``s3://``,
+    ... as far as the executors' Arrow build supports it).  The file name is
+    fixed by ``(snapshot_id, batch_no)``, so a task that is retried after a
+    lost executor overwrites the same file instead of adding a copy.  Reports
+    no failure count (None), like a sink without one.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
+    def _filesystem(self):
+        from pyarrow import fs as pafs
+
+        if self.folder.startswith("file:") or "://" not in self.folder:
+            path = self.folder[len("file:"):] if self.folder.startswith("file:") else self.folder
+            while path.startswith("//"):
+                path = path[1:]
+            return pafs.LocalFileSystem(), path
+        return pafs.FileSystem.from_uri(self.folder)
+
     def __call__(self, snapshot_id: int, batch_no: int, records: list) -> int | None:
         import json
-        import os
-
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"batch-{snapshot_id:020d}-{batch_no:06d}.jsonl")
-        tmp = name + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for key, value in records:
-                fh.write(json.dumps({"key": key, "value": value}, ensure_ascii=False) + "\n")
-        os.replace(tmp, name)
+
+        filesystem, base = self._filesystem()
+        filesystem.create_dir(base, recursive=True)
+        lines = "".join(json.dumps({"key": k, "value": v}, ensure_ascii=False) + "\n" for k, v in records)
+        with filesystem.open_output_stream(f"{base}/batch-{snapshot_id:020d}-{batch_no:06d}.jsonl") as out:
+            out.write(lines.encode("utf-8"))
         return None
 
 
