@@ -6,8 +6,9 @@ own cell; an equi-join on the cell finds the candidate boxes and the exact
 inclusive box test confirms them.  A point meets only boxes that overlap its
 cell, so the work grows with the points, not with points times boxes.
 
-A box with a null bound is open and holds every point; an inverted box
-holds none.
+A box with a null bound is open and holds every point: every point also
+carries one extra "all" cell, which is the only cell of an open box, so open
+boxes go through the same join.  An inverted box holds none.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ CELL = 1.0
 # Cell indexes are clamped to this range so a far-away or huge box stays a
 # bounded number of cells; the exact test after the join keeps results exact.
 _MIN_CELL, _MAX_CELL = -200, 200
-# Boxes are broadcast only when there are at most this many of them.
+# Boxes are broadcast only when there are at most this many box cells.
 BROADCAST_ROWS = 100_000
+# The cell every point has and open boxes cover.
+_ALL = -(2**31)
 
 BOUNDS = ["lamin", "lomin", "lamax", "lomax"]
 
@@ -43,24 +46,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
 
 
 def area_cells(areas: DataFrame) -> DataFrame:
-    """One row per (closed, non-inverted box, cell it overlaps)."""
+    """One row per (box, cell it overlaps); open boxes get the "all" cell.
+
+    Inverted boxes get no cell.
+    """
     closed = areas.where(
         ~is_open() & (F.col("lamin") <= F.col("lamax")) & (F.col("lomin") <= F.col("lomax"))
     )
-    return closed.select(
+    cells = closed.select(
         "*",
         F.explode(F.sequence(_cell(F.col("lamin")), _cell(F.col("lamax")))).alias("_cy"),
     ).select("*", F.explode(F.sequence(_cell(F.col("lomin")), _cell(F.col("lomax")))).alias("_cx"))
+    every = areas.where(is_open()).select("*", F.lit(_ALL).alias("_cy"), F.lit(_ALL).alias("_cx"))
+    return cells.unionByName(every)
 
 
-def points_in_closed_areas(points: DataFrame, areas: DataFrame, lat: str, lon: str) -> DataFrame:
-    """Pairs of (box, point) for closed boxes, confirmed by the exact test."""
+def points_in_areas(points: DataFrame, areas: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Pairs of (box, point inside it), confirmed by the exact box test."""
     cells = bounded_broadcast(area_cells(areas))
-    keyed = points.select("*", _cell(F.col(lat)).alias("_cy"), _cell(F.col(lon)).alias("_cx"))
+    own = F.struct(_cell(F.col(lat)).alias("y"), _cell(F.col(lon)).alias("x"))
+    every = F.struct(F.lit(_ALL).alias("y"), F.lit(_ALL).alias("x"))
+    keyed = points.select("*", F.explode(F.array(own, every)).alias("_c")).select(
+        "*", F.col("_c.y").alias("_cy"), F.col("_c.x").alias("_cx")
+    ).drop("_c")
     joined = keyed.join(cells, ["_cy", "_cx"])
     inside = within_box(F.col(lat), F.col(lon), F.col("lamin"), F.col("lomin"), F.col("lamax"), F.col("lomax"))
     return joined.where(inside).drop("_cy", "_cx")
-
-
-def open_areas(areas: DataFrame) -> DataFrame:
-    return areas.where(is_open())

@@ -16,21 +16,11 @@ def watch_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watch_areas")
 
 
-def _with_all_rows(open_areas: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row total to each open area (a join on a constant key)."""
-    one = F.lit(1).alias("_one")
-    return open_areas.select("*", one).join(F.broadcast(totals.select("*", one)), "_one").drop("_one")
-
-
 def area_live_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (watch area, live aircraft inside it)."""
     areas = watch_areas(spark, data_dir).select("area_id", *A.BOUNDS)
     flights = L.live_flights(history(spark, data_dir))
-    closed = A.points_in_closed_areas(flights, areas, "lat", "lon").select("area_id", *FLIGHT_NAMES)
-    # Open areas hold every live aircraft; their pairs are the result itself.
-    opened = A.bounded_broadcast(A.open_areas(areas).select("area_id", F.lit(1).alias("_one")))
-    every = flights.select("*", F.lit(1).alias("_one")).join(opened, "_one").select("area_id", *FLIGHT_NAMES)
-    return closed.unionByName(every)
+    return A.points_in_areas(flights, areas, "lat", "lon").select("area_id", *FLIGHT_NAMES)
 
 
 _BOX = (
@@ -43,25 +33,16 @@ AREA_LIVE_FLIGHTS_SQL = (
 )
 
 
-def _live_counts(flights: DataFrame) -> DataFrame:
-    return flights.agg(
-        F.count(F.lit(1)).alias("aircraft"),
-        F.count(F.when(~F.col("on_ground"), 1)).alias("airborne"),
-    )
-
-
 def area_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live and airborne aircraft inside each watch area, empty areas included."""
     all_areas = watch_areas(spark, data_dir)
     areas = all_areas.select("area_id", *A.BOUNDS)
     flights = L.live_flights(history(spark, data_dir)).select("lat", "lon", "on_ground")
-    closed = (
-        A.points_in_closed_areas(flights, areas, "lat", "lon")
+    counts = (
+        A.points_in_areas(flights, areas, "lat", "lon")
         .groupBy("area_id")
         .agg(F.count(F.lit(1)).alias("aircraft"), F.count(F.when(~F.col("on_ground"), 1)).alias("airborne"))
     )
-    opened = _with_all_rows(A.open_areas(areas).select("area_id"), _live_counts(flights))
-    counts = closed.unionByName(opened.select("area_id", "aircraft", "airborne"))
     return all_areas.select("area_id", "area_name").join(counts, "area_id", "left").select(
         "area_id",
         "area_name",
@@ -81,14 +62,11 @@ def area_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """History reports and distinct aircraft inside each area over all time."""
     areas = watch_areas(spark, data_dir).select("area_id", *A.BOUNDS)
     states = L.positioned(history(spark, data_dir).select("icao24", "latitude", "longitude"))
-    closed = (
-        A.points_in_closed_areas(states, areas, "latitude", "longitude")
+    counts = (
+        A.points_in_areas(states, areas, "latitude", "longitude")
         .groupBy("area_id")
         .agg(F.count(F.lit(1)).alias("states"), F.count_distinct("icao24").alias("aircraft"))
     )
-    totals = states.agg(F.count(F.lit(1)).alias("states"), F.count_distinct("icao24").alias("aircraft"))
-    opened = _with_all_rows(A.open_areas(areas).select("area_id"), totals)
-    counts = closed.unionByName(opened.select("area_id", "states", "aircraft"))
     return watch_areas(spark, data_dir).select("area_id").join(counts, "area_id", "left").select(
         "area_id",
         F.coalesce("states", F.lit(0)).cast("bigint").alias("states"),
