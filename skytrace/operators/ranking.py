@@ -32,14 +32,15 @@ def global_rank(
     the whole frame, taken from the same per-partition counts.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample that may differ between evaluations,
     # so the sorted rows are written once to the shared checkpoint folder and
     # both the counts and the numbering read that one copy.
     work_root(spark)
+    # Without an explicit count, adaptive execution sizes the ranges from the
+    # data; merging neighbouring ranges keeps them contiguous and ordered.
+    split = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ordered = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        split.sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
         .checkpoint(eager=True)

@@ -63,7 +63,6 @@ def running(
     deterministic.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Materialise step inputs first so later column names stay stable.
     inputs = [F.col(c) for c in df.columns]
     for i, s in enumerate(steps):
@@ -78,9 +77,12 @@ def running(
     # once to the shared checkpoint folder, so the local scans and the
     # partition summaries see one and the same assignment.
     work_root(spark)
+    # Without an explicit count, adaptive execution sizes the ranges from the
+    # data; merging neighbouring ranges keeps them contiguous and ordered.
+    selected = df.select(*inputs)
+    split = selected.repartitionByRange(num_partitions, *sort) if num_partitions else selected.repartitionByRange(*sort)
     ranged = (
-        df.select(*inputs)
-        .repartitionByRange(n, *sort)
+        split
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
