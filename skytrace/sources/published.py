@@ -1,19 +1,22 @@
 """Published live-view snapshots with their status records.
 
 Each refresh writes its rows to a new version folder, then appends one status
-record pointing at that version.  Readers follow the newest status record, so
-they always see rows and status of one and the same refresh; a version that
-was written but never recorded (a crash in between) is simply never read.  A
-failed refresh appends a record that keeps the previous version, time and
-count and carries the error.
+record pointing at that version, then replaces a small ``current.json``
+pointer holding that record.  Readers follow the pointer, so they always see
+rows and status of one and the same refresh, and a read costs one small file
+however long the service has run; a version that was written but never
+recorded (a crash in between) is simply never read.  A failed refresh
+appends a record that keeps the previous version, time and count and carries
+the error.  The appended records stay as the status history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skytrace.schema import FLIGHT_SCHEMA
@@ -43,13 +46,51 @@ def version_path(root: str, version: str) -> str:
     return f"{root}/snapshots/version={version}"
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def _pointer(root: str) -> str:
+    return f"{root}/current.json"
+
+
+def _write_pointer(spark: SparkSession, root: str, record: dict) -> None:
+    """Replace the pointer in one rename, so readers never see half of it."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    tmp, fs = _fs(spark, f"{root}/_current-{uuid.uuid4().hex}.json")
+    out = fs.create(tmp, True)
+    out.write(bytearray(json.dumps(record).encode("utf-8")))
+    out.close()
+    target = jvm.org.apache.hadoop.fs.Path(_pointer(root))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(tmp, target, options)
+
+
+def _read_pointer(spark: SparkSession, root: str) -> dict | None:
+    path, fs = _fs(spark, _pointer(root))
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return json.loads(reader.readLine())
+    finally:
+        stream.close()
+
+
 def status_records(spark: SparkSession, root: str) -> DataFrame:
     """Every status record appended so far (empty before the first refresh)."""
     path = _status_path(root)
@@ -58,16 +99,15 @@ def status_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(STATUS_RECORD).parquet(path)
 
 
-def current_status(spark: SparkSession, root: str):
-    """The newest status record as a Row, or None before any refresh."""
-    recs = status_records(spark, root)
-    newest = recs.orderBy(F.col("seq").desc()).limit(1).collect()
-    return newest[0] if newest else None
+def current_status(spark: SparkSession, root: str) -> dict | None:
+    """The current status record, or None before any refresh."""
+    return _read_pointer(spark, root)
 
 
 def append_status(spark: SparkSession, root: str, record: dict) -> None:
-    """Append one status record (the last step of a refresh)."""
+    """Record a refresh: append it to the history, then move the pointer."""
     spark.createDataFrame([record], STATUS_RECORD).coalesce(1).write.mode("append").parquet(_status_path(root))
+    _write_pointer(spark, root, record)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -78,11 +118,12 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(FLIGHT_SCHEMA).parquet(version_path(root, status["version"]))
 
 
-def status_view(spark: SparkSession, root: str) -> DataFrame:
+def status_view(spark: SparkSession, root: str, pull_interval: int = 30) -> DataFrame:
     """The current status: updated_at, count, pull_interval, error.
 
     Before any refresh: no time, count 0, no error.
     """
-    recs = status_records(spark, root)
-    newest = recs.withColumn("_r", F.row_number().over(Window.orderBy(F.col("seq").desc()))).where("_r = 1")
-    return newest.select("updated_at", "count", "pull_interval", "error")
+    status = current_status(spark, root) or {
+        "seq": 0, "version": None, "updated_at": None, "count": 0, "pull_interval": pull_interval, "error": None
+    }
+    return spark.createDataFrame([status], STATUS_RECORD).select("updated_at", "count", "pull_interval", "error")
