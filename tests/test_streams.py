@@ -176,3 +176,30 @@ def test_scan_history_reads_live_columns(spark, sf001, tmp_path):
     scanned = scan_history(spark, settings)
     assert scanned.columns == LIVE_COLUMNS
     assert scanned.count() == 20
+
+
+def test_stream_equals_batch_for_any_split(spark, sf001, tmp_path):
+    """Four micro-batches give the same view and history as one batch."""
+    landing = str(tmp_path / "landing")
+    msgs = M.state_messages(spark, sf001)
+    bounds = msgs.selectExpr("percentile_approx(msg_seq, array(0.25, 0.5, 0.75)) AS q").first()["q"]
+    edges = [None, *bounds, None]
+    for i in range(4):
+        part = msgs
+        if edges[i] is not None:
+            part = part.where(F.col("msg_seq") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("msg_seq") <= edges[i + 1])
+        part.coalesce(1).write.parquet(f"{landing}/part{i}")
+    settings = Settings(root=str(tmp_path / "run"))
+
+    def stream():
+        return stream_parquet(spark, landing + "/*", MESSAGE_TABLE_SCHEMA, files_per_trigger=1)
+
+    S._await(LV.start_live_view(stream(), settings.live_root, settings.checkpoint("live"), available_now=True))
+    S._await(I.start_ingest(stream(), settings.history_path, settings.checkpoint("ingest"), available_now=True))
+    assert P.current_status(spark, settings.live_root)["seq"] == 3
+    batch = live_flights(M.parse_state_messages(spark, sf001).drop("msg_seq"))
+    assert rows(P.read_current(spark, settings.live_root)) == rows(batch)
+    history_rows = spark.read.parquet(settings.history_path)
+    assert rows(history_rows, STATE_NAMES) == rows(country_as_stored(M.parse_state_messages(spark, sf001)), STATE_NAMES)
