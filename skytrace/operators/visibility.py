@@ -47,8 +47,12 @@ def displayed_flips(states: DataFrame) -> DataFrame:
     flips = group_flips(states).select(
         F.coalesce(F.col(KEY), F.lit("")).alias("d"), F.col(KEY).alias("g"), "t", "visible"
     )
+    # Only '' can be shown for two stored groups (a null and an empty key);
+    # every other key's flips are already the displayed key's flips.
+    merged = F.col("g").isNull() | (F.col("g") == "")
+    single = flips.where(~merged).select("d", "t", "g", "visible", F.when(F.col("visible"), 1).otherwise(-1).alias("delta"))
     scanned = running(
-        flips,
+        flips.where(merged),
         key=["d"],
         order=["t", "g"],
         steps=[
@@ -57,6 +61,7 @@ def displayed_flips(states: DataFrame) -> DataFrame:
         ],
     )
     now, before = F.col("_n") > 0, F.col("_n0") > 0
-    return scanned.where(now != before).select(
+    shared = scanned.where(now != before).select(
         "d", "t", "g", now.alias("visible"), F.when(now, 1).otherwise(-1).alias("delta")
     )
+    return single.unionByName(shared)
