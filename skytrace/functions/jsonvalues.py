@@ -125,6 +125,9 @@ def json_long(v: Column) -> Column:
     d = j.try_cast("double")
     return (
         F.when(first.isin(*_DIGIT_START) & F.regexp_like(j, F.lit(INTEGER_TEXT)), j.try_cast("bigint"))
-        .when(first.isin(*_DIGIT_START) & (d == F.floor(d)), F.try_variant_get(v, "$", "decimal(38,0)").try_cast("bigint"))
+        .when(
+            first.isin(*_DIGIT_START) & (d == F.floor(d)),
+            F.try_variant_get(v, "$", "decimal(38,0)").try_cast("bigint"),
+        )
         .when((first == F.lit('"')) & F.regexp_like(text, F.lit(INTEGER_TEXT)), text.try_cast("bigint"))
     )

@@ -50,7 +50,8 @@ def displayed_flips(states: DataFrame) -> DataFrame:
     # Only '' can be shown for two stored groups (a null and an empty key);
     # every other key's flips are already the displayed key's flips.
     merged = F.col("g").isNull() | (F.col("g") == "")
-    single = flips.where(~merged).select("d", "t", "g", "visible", F.when(F.col("visible"), 1).otherwise(-1).alias("delta"))
+    delta = F.when(F.col("visible"), 1).otherwise(-1).alias("delta")
+    single = flips.where(~merged).select("d", "t", "g", "visible", delta)
     scanned = running(
         flips.where(merged),
         key=["d"],

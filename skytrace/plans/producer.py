@@ -32,12 +32,13 @@ def decode_snapshots(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW)
     return SN.decode_snapshots(landed(spark, data_dir), now)
 
 
+_SQL_TYPES = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "boolean": "BOOLEAN"}
+
+
 def _decode_sql(now: int = DEFAULT_NOW) -> str:
     cols = []
     for i, (name, dtype) in enumerate(STATE_FIELDS):
-        sql_type = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "boolean": "BOOLEAN"}[
-            dtype.simpleString()
-        ]
+        sql_type = _SQL_TYPES[dtype.simpleString()]
         e = f"json_extract(vec, '$[{i}]')"
         cols.append(f"{S.json_value(e, sql_type, containers=False, arrays_only=name == 'sensors')} AS {name}")
     time_e = "json_extract(j, '$.time')"

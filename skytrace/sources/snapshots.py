@@ -122,7 +122,9 @@ def explode_vectors(env: DataFrame, vectors: Column | None = None, keep: list[st
     return staged.select(*DECODED_NAMES[:3], "_k", *typed).select(*DECODED_NAMES, *extra)
 
 
-def decode_snapshots(landed: DataFrame, now: int = DEFAULT_NOW, box: tuple | None = None, cap: int | None = None) -> DataFrame:
+def decode_snapshots(
+    landed: DataFrame, now: int = DEFAULT_NOW, box: tuple | None = None, cap: int | None = None
+) -> DataFrame:
     """Typed state rows of every accepted vector, optionally boxed and capped.
 
     The box comes before the cap, so the cap counts only vectors inside it.

@@ -19,7 +19,11 @@ MESSAGE_TABLE_SCHEMA = T.StructType(
 
 
 def stream_parquet(
-    spark: SparkSession, folder: str, schema: T.StructType, name_glob: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    name_glob: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A folder of Parquet files read as a stream, each file exactly once.
 
