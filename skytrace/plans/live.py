@@ -345,3 +345,35 @@ SNAPSHOT_CHANGES_SQL = (
     "CASE WHEN b.icao24 IS NULL THEN 'added' WHEN a.icao24 IS NULL THEN 'removed' "
     "ELSE 'updated' END AS change FROM b FULL OUTER JOIN a ON a.icao24 = b.icao24"
 )
+
+
+# -- ingestion delay ------------------------------------------------------------
+
+# A row counts as late when it is ingested more than this many seconds after
+# its last contact.
+LATE_SECONDS = 3600
+
+
+def ingest_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of ingestion, how far ingestion trails the last contact.
+
+    The delay of a row is ``ingest_ts - last_contact`` in seconds (rows
+    without a contact time are counted but have no delay).  Each hour gives
+    its rows, the median and 95th percentile delay (approximate, from
+    mergeable sketches), the largest delay and the rows later than an hour.
+    Resent and late rows show up here as a long tail, which is what the live
+    view's staleness comes from.
+    """
+    rows = history(spark, data_dir).select("ingest_ts", "last_contact")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    ingested = F.timestamp_diff("MICROSECOND", epoch, F.col("ingest_ts")) / F.lit(1e6)
+    delay = ingested - F.col("last_contact").cast("double")
+    timed = rows.select(F.date_trunc("hour", "ingest_ts").alias("hour"), delay.alias("delay"))
+    return timed.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("delay").alias("timed"),
+        F.percentile_approx("delay", 0.5, 10000).alias("median_delay"),
+        F.percentile_approx("delay", 0.95, 10000).alias("p95_delay"),
+        F.max("delay").alias("max_delay"),
+        F.count(F.when(F.col("delay") > F.lit(float(LATE_SECONDS)), 1)).alias("late_rows"),
+    )

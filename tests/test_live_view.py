@@ -73,3 +73,24 @@ def test_estimates_within_bound(spark, sf001):
     assert set(got) == set(per_country)
     for k, v in per_country.items():
         assert abs(got[k] - v) <= 0.05 * v
+
+
+def test_ingest_delay_by_hour_brute_force(spark, sf001):
+    import pandas as pd
+
+    got = {r.hour: r for r in P.ingest_delay_by_hour(spark, sf001).collect()}
+    pdf = pd.read_parquet(f"{sf001}/flight_states.parquet", columns=["ingest_ts", "last_contact"])
+    pdf["hour"] = pdf["ingest_ts"].dt.floor("h")
+    epoch = pd.Timestamp("1970-01-01")
+    pdf["delay"] = (pdf["ingest_ts"] - epoch).dt.total_seconds() - pdf["last_contact"]
+    assert set(got) == {h.to_pydatetime() for h in pdf["hour"].unique()}
+    for hour, grp in pdf.groupby("hour"):
+        r = got[hour.to_pydatetime()]
+        d = grp["delay"].dropna().sort_values().reset_index(drop=True)
+        assert r.rows == len(grp) and r.timed == len(d)
+        assert r.late_rows == int((d > P.LATE_SECONDS).sum())
+        if len(d):
+            assert abs(r.max_delay - d.iloc[-1]) < 1e-6
+            for q, value in ((0.5, r.median_delay), (0.95, r.p95_delay)):
+                rank = (d <= value + 1e-9).sum()
+                assert abs(rank - q * len(d)) <= max(1, 0.01 * len(d)) + 1
