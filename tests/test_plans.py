@@ -21,6 +21,9 @@ def test_live_view_plan(spark, sf001):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude)]" in plan
     assert "sensors" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    # Rows are reduced per key before the shuffle, so a hot key is one row
+    # per map partition there.
+    assert plan.index("partial_max") > plan.index("Exchange")
 
 
 def test_snapshot_changes_single_scan(spark, sf001):
