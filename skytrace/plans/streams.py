@@ -28,19 +28,34 @@ from skytrace.streaming import ingest as I
 from skytrace.streaming import live as LV
 from skytrace.streaming import publish as PB
 from skytrace.streaming.refresh import refresh_snapshot
-from skytrace.streaming.sources import MESSAGE_TABLE_SCHEMA, stream_table
+from skytrace.streaming.sources import MESSAGE_TABLE_SCHEMA, message_stream, stream_table
 
 DEFAULT_START = dt.datetime(2026, 3, 5, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_CUT = dt.datetime(2026, 3, 5, 0, 0, 0)
 
 
-def run_settings(spark: SparkSession, name: str) -> Settings:
+def run_settings(spark: SparkSession, name: str, data_dir: str | None = None) -> Settings:
     """Settings of one run, rooted in a fresh folder under the work folder.
 
-    The landed tables are single files, read as one partition per
-    micro-batch, so each batch is spread over the session's cores.
+    With ``data_dir``, the message stream is the landed ``state_messages``
+    table there.  The landed tables are single files, read as one partition
+    per micro-batch, so each batch is spread over the session's cores.
     """
-    return Settings(root=fresh_dir(spark, name), source_partitions=spark.sparkContext.defaultParallelism)
+    stream = {"path": data_dir, "pathGlobFilter": "state_messages.parquet"} if data_dir else {}
+    return Settings(
+        root=fresh_dir(spark, name),
+        stream_options=stream,
+        source_partitions=spark.sparkContext.defaultParallelism,
+    )
+
+
+def _messages(spark: SparkSession, settings: Settings, data_dir: str) -> DataFrame:
+    """The settings' message stream, or the landed table when they name none."""
+    if settings.stream_format == "kafka" or settings.stream_options.get("path"):
+        stream = message_stream(spark, settings)
+    else:
+        stream = stream_table(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA)
+    return spread(stream, settings.source_partitions) if settings.source_partitions else stream
 
 
 def _source(spark: SparkSession, data_dir: str, name: str, schema, settings: Settings) -> DataFrame:
@@ -86,9 +101,8 @@ def run_ingest(spark: SparkSession, messages: DataFrame, settings: Settings, ava
 
 def ingest_state_stream(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The landed message stream appended, exactly once, to the history table."""
-    settings = settings or run_settings(spark, "ingest")
-    messages = _source(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA, settings)
-    return run_ingest(spark, messages, settings)
+    settings = settings or run_settings(spark, "ingest", data_dir)
+    return run_ingest(spark, _messages(spark, settings, data_dir), settings)
 
 
 def ingest_from_latest(
@@ -99,9 +113,9 @@ def ingest_from_latest(
     The start is saved with the job's checkpoint on its first run; a restart
     keeps it.
     """
-    settings = settings or run_settings(spark, "from-latest")
+    settings = settings or run_settings(spark, "from-latest", data_dir)
     begin = I.start_position(spark, settings.checkpoint("from-latest") + "-start", start)
-    messages = I.from_position(_source(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA, settings), begin)
+    messages = I.from_position(_messages(spark, settings, data_dir), begin)
     sink = settings.sink("from-latest")
     query = (
         parse_messages(messages, keep=["msg_seq"])
@@ -149,7 +163,7 @@ def refresh_live_snapshot(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def run_live_stream(spark: SparkSession, data_dir: str, settings: Settings) -> None:
-    messages = _source(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA, settings)
+    messages = _messages(spark, settings, data_dir)
     query = LV.start_live_view(
         messages, settings.live_root, settings.checkpoint("live"),
         interval=settings.live_interval, pull_interval=settings.pull_interval, available_now=True,
@@ -159,21 +173,21 @@ def run_live_stream(spark: SparkSession, data_dir: str, settings: Settings) -> N
 
 def stream_live_flights(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The live view kept by a stateful stream; returns the published rows."""
-    settings = settings or run_settings(spark, "live-stream")
+    settings = settings or run_settings(spark, "live-stream", data_dir)
     run_live_stream(spark, data_dir, settings)
     return P.read_current(spark, settings.live_root)
 
 
 def stream_map_updates(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Aircraft added, removed or moved at each refresh of the streamed view."""
-    settings = settings or run_settings(spark, "map-updates")
+    settings = settings or run_settings(spark, "map-updates", data_dir)
     run_live_stream(spark, data_dir, settings)
     return LV.read_updates(spark, settings.live_root)
 
 
 def stream_refresh_status(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The status record after each trigger of the streamed view."""
-    settings = settings or run_settings(spark, "status-stream")
+    settings = settings or run_settings(spark, "status-stream", data_dir)
     run_live_stream(spark, data_dir, settings)
     return P.status_records(spark, settings.live_root).select("seq", "updated_at", "count", "pull_interval", "error")
 

@@ -56,3 +56,19 @@ def kafka_messages(spark: SparkSession, options: dict, starting: str = "latest")
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("data"),
     )
+
+
+def message_stream(spark: SparkSession, settings) -> DataFrame:
+    """The keyed message stream named by the settings.
+
+    ``settings.stream_format`` is ``kafka`` (options passed to the Kafka
+    source, starting at the latest offsets unless ``startingOffsets`` says
+    otherwise) or a file format read from ``stream_options["path"]``
+    (optionally limited by ``pathGlobFilter``).
+    """
+    options = dict(settings.stream_options)
+    if settings.stream_format == "kafka":
+        return kafka_messages(spark, options, starting=options.pop("startingOffsets", "latest"))
+    path = options.pop("path")
+    reader = spark.readStream.schema(MESSAGE_TABLE_SCHEMA).options(**options)
+    return reader.format(settings.stream_format).load(path)
