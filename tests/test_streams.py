@@ -203,3 +203,11 @@ def test_stream_equals_batch_for_any_split(spark, sf001, tmp_path):
     assert rows(P.read_current(spark, settings.live_root)) == rows(batch)
     history_rows = spark.read.parquet(settings.history_path)
     assert rows(history_rows, STATE_NAMES) == rows(country_as_stored(M.parse_state_messages(spark, sf001)), STATE_NAMES)
+
+
+def test_ingest_reads_the_stream_named_in_settings(spark, sf001, tmp_path):
+    settings = Settings(
+        root=str(tmp_path), stream_options={"path": sf001, "pathGlobFilter": "state_messages.parquet"}
+    )
+    out = S.ingest_state_stream(spark, str(tmp_path / "no-such-folder"), settings)
+    assert out.count() == M.parse_state_messages(spark, sf001).count()
