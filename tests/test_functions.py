@@ -52,6 +52,7 @@ def test_fixed_text(spark):
 
 
 def test_clean_callsign(spark):
+    # Made-up callsigns with edge and inner white space.
     got = _values(spark, ["\tKAL101  ", "        ", None, "　A B​\n", "x\x1f"], clean_callsign, "string")
     assert got == ["KAL101", "", "", "A B​", "x"]
 

@@ -43,6 +43,7 @@ def _envelope_rows(spark, bodies):
 
 
 def test_envelope_edge_cases(spark):
+    # Made-up snapshot responses, one deliberately cut off.
     vec17 = '["a1","KAL1 ","Korea",1,2,126.5,37.0,100.0,false,10.0,90.0,1.5,null,110.0,"0421",false,0]'
     vec19 = vec17[:-1] + ',7,"extra"]'
     many = "[" + ",".join(f'["k{i}",null,null,{i},{i},127.0,37.0]' for i in range(51)) + "]"
@@ -73,6 +74,7 @@ def test_envelope_edge_cases(spark):
 
 
 def test_box_counts_before_cap(spark):
+    # Made-up vectors inside and outside the box.
     inside = '["in{0}",null,null,1,1,127.0,37.0]'
     outside = '["out{0}",null,null,1,1,10.0,10.0]'
     vecs = [outside.format(i) for i in range(3)] + [inside.format(i) for i in range(3)]
@@ -116,6 +118,7 @@ def test_replay_writes_nan_as_null(spark, sf001):
 
 
 def test_batches_cut_in_feed_order(spark):
+    # Made-up vectors of one response.
     vec = '["a{0}",null,null,1,1,127.0,37.0]'
     body = '{"time":1,"states":[' + ",".join(vec.format(i) for i in range(7)) + "]}"
     rows = P.snapshot_batches(_envelope_rows(spark, [body]), batch_size=3).collect()

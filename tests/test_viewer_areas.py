@@ -36,6 +36,7 @@ def test_odd_rows_match_sql(spark, odd_dir, mod, name):
 
 def test_running_scan_equals_window(spark):
     """The partitioned scan gives what a per-key window gives, hot key included."""
+    # Made-up keyed rows; key 0 holds most of them.
     rng = random.Random(3)
     rows = [(rng.choice([0, 0, 0, 0, 1, 2, None]), i, rng.choice([None, "a", "b"]), rng.randint(0, 3)) for i in range(4000)]
     df = spark.createDataFrame(rows, "k int, t int, s string, x int")
