@@ -225,6 +225,13 @@ def deliver_message_batches(
     return delivered(PR.deliver(batches, lambda: sender))
 
 
+DELIVER_MESSAGE_BATCHES_SQL = (
+    "SELECT snapshot_id, batch_no, CAST(count(*) AS INTEGER) AS attempted, CAST(NULL AS INTEGER) AS failed "
+    "FROM (SELECT snapshot_id, CAST((row_number() OVER (PARTITION BY snapshot_id ORDER BY pos) - 1) "
+    f"// {DEFAULT_BATCH} AS INTEGER) AS batch_no FROM ({CAPPED_STATES_SQL})) GROUP BY snapshot_id, batch_no"
+)
+
+
 def delivery_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per producer run: batches, attempted, delivered and reported counts."""
     return PR.delivery_tally(read_table(spark, data_dir, "send_receipts"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from skytrace.functions.times import wall_clock
 
 from skytrace.operators.latest import latest_per_aircraft
+from skytrace.plans import sqltext as SQ
+from skytrace.plans.messages import parsed_sql
 from skytrace.operators.upsert import merge_latest
 from skytrace.schema import HISTORY_NAMES, STATE_NAMES
 from skytrace.settings import DEFAULT_BOX, DEFAULT_CAP, DEFAULT_NOW, Settings, fresh_dir
@@ -129,6 +131,9 @@ def ingest_from_latest(
     return spark.read.parquet(sink).select("msg_seq", *STATE_NAMES)
 
 
+INGEST_FROM_LATEST_SQL = parsed_sql("msg_seq", "arrived_at > TIMESTAMPTZ '2026-03-05 00:00:00+00'")
+
+
 def ingest_snapshots_to_history(
     spark: SparkSession, data_dir: str, settings: Settings | None = None,
     box=DEFAULT_BOX, cap: int = DEFAULT_CAP, now: int = DEFAULT_NOW,
@@ -162,6 +167,9 @@ def refresh_live_snapshot(spark: SparkSession, data_dir: str, settings: Settings
     return P.read_current(spark, settings.live_root)
 
 
+REFRESH_LIVE_SNAPSHOT_SQL = SQ.LIVE
+
+
 def run_live_stream(spark: SparkSession, data_dir: str, settings: Settings) -> None:
     messages = _messages(spark, settings, data_dir)
     query = LV.start_live_view(
@@ -178,6 +186,9 @@ def stream_live_flights(spark: SparkSession, data_dir: str, settings: Settings |
     return P.read_current(spark, settings.live_root)
 
 
+STREAM_LIVE_FLIGHTS_SQL = SQ.flights(f"({parsed_sql('msg_seq')})", ties="")
+
+
 def stream_map_updates(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Aircraft added, removed or moved at each refresh of the streamed view."""
     settings = settings or run_settings(spark, "map-updates", data_dir)
@@ -236,3 +247,6 @@ def upsert_live_positions(
         lo = hi
     return spark.read.parquet(path).select(*HISTORY_NAMES)
 
+
+
+UPSERT_LIVE_POSITIONS_SQL = SQ.latest("flight_states")

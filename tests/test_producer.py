@@ -147,6 +147,11 @@ def test_receipts_and_tally(spark, sf001):
     assert total.delivered == sum(a - f for a, f in expected.values())
 
 
+def test_receipts_match_sql(spark, sf001, tmp_path):
+    receipts = P.deliver_message_batches(spark, sf001, sink=str(tmp_path / "sink"))
+    assert_same_rows(receipts, duck(sf001), P.DELIVER_MESSAGE_BATCHES_SQL)
+
+
 def test_folder_sink_writes_each_batch_once(spark, sf001, tmp_path):
     receipts = P.deliver_message_batches(spark, sf001, sink=str(tmp_path / "sink"))
     n = receipts.count()

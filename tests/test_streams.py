@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from skytrace.operators.latest import latest_per_aircraft, live_flights
@@ -19,6 +21,7 @@ from skytrace.streaming import ingest as I
 from skytrace.streaming import live as LV
 from skytrace.streaming.refresh import refresh_snapshot
 from skytrace.streaming.sources import MESSAGE_TABLE_SCHEMA, stream_parquet
+from tests.conftest import assert_same_rows, duck
 
 
 def rows(df, cols=None):
@@ -211,3 +214,11 @@ def test_ingest_reads_the_stream_named_in_settings(spark, sf001, tmp_path):
     )
     out = S.ingest_state_stream(spark, str(tmp_path / "no-such-folder"), settings)
     assert out.count() == M.parse_state_messages(spark, sf001).count()
+
+
+@pytest.mark.parametrize(
+    "name", ["refresh_live_snapshot", "stream_live_flights", "ingest_from_latest", "upsert_live_positions"]
+)
+def test_matches_sql(spark, sf001, tmp_path, name):
+    out = getattr(S, name)(spark, sf001, settings=Settings(root=str(tmp_path)))
+    assert_same_rows(out, duck(sf001), getattr(S, name.upper() + "_SQL"))
