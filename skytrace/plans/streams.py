@@ -87,6 +87,14 @@ def ensure_history_table(spark: SparkSession, data_dir: str, settings: Settings
     return H.history_columns(spark, settings)
 
 
+ENSURE_HISTORY_TABLE_SQL = (
+    "SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' "
+    "WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'INTEGER' THEN 'int' "
+    "WHEN 'TIMESTAMP' THEN 'timestamp_ntz' END AS data_type, column_name = 'origin_country' AS is_partition "
+    "FROM (DESCRIBE flight_states)"
+)
+
+
 # -- ingest -------------------------------------------------------------------
 
 def run_ingest(spark: SparkSession, messages: DataFrame, settings: Settings, available_now: bool = True) -> DataFrame:

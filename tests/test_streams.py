@@ -49,6 +49,7 @@ def test_ensure_history_table_is_idempotent(spark, sf001, tmp_path):
     again = rows(S.ensure_history_table(spark, sf001, settings))
     assert again == first
     assert spark.read.parquet(settings.history_path).count() == 1
+    assert_same_rows(S.ensure_history_table(spark, sf001, settings), duck(sf001), S.ENSURE_HISTORY_TABLE_SQL)
 
 
 def test_ingest_exactly_once(spark, sf001, tmp_path):
