@@ -13,9 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.functions.display import country_text, ground_status, label, whole, with_unit
+from skytrace.functions.display import country_text, ground_status, knots, label, whole, with_unit
 from skytrace.functions.display import fixed as fixed_text
-from skytrace.functions.display import knots
 from skytrace.functions.times import iso_utc, wall_clock
 from skytrace.operators import latest as L
 from skytrace.operators import view as V
