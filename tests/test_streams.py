@@ -223,3 +223,18 @@ def test_ingest_reads_the_stream_named_in_settings(spark, sf001, tmp_path):
 def test_matches_sql(spark, sf001, tmp_path, name):
     out = getattr(S, name)(spark, sf001, settings=Settings(root=str(tmp_path)))
     assert_same_rows(out, duck(sf001), getattr(S, name.upper() + "_SQL"))
+
+
+def test_merging_a_batch_twice_changes_nothing(spark, sf001):
+    from skytrace.operators.upsert import merge_latest
+
+    states = history(spark, sf001)
+    cut = F.lit("2026-03-05 00:00:00").cast("timestamp_ntz")
+    target = latest_per_aircraft(states.where(F.col("ingest_ts") < cut))
+    batch = states.where(F.col("ingest_ts") >= cut)
+    once = merge_latest(target, batch)
+    twice = merge_latest(once, batch)
+    assert rows(twice, HISTORY_NAMES) == rows(once, HISTORY_NAMES)
+    # A late, older copy of a row never replaces the newer winner.
+    older = states.withColumn("time_position", F.col("time_position") - F.lit(10**6))
+    assert rows(merge_latest(once, older), HISTORY_NAMES) == rows(once, HISTORY_NAMES)
