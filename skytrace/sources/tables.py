@@ -32,8 +32,13 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     also keeps the row-level checks that follow on the spread side of the
     exchange instead of next to the single-split scan.
     """
-    cores = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if not df.isStreaming and df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = None if df.isStreaming else df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits is not None and splits >= cores:
         return df
     name = f"rows_read_{uuid.uuid4().hex[:8]}"
     return df.repartition(cores).observe(name, F.count(F.lit(1)).alias("rows"))
