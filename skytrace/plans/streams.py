@@ -203,6 +203,13 @@ def stream_map_updates(spark: SparkSession, data_dir: str, settings: Settings |
     return LV.read_updates(spark, settings.live_root)
 
 
+# The registered run reads one landed file, so it runs one micro-batch (0),
+# in which every aircraft of the streamed view is new.
+STREAM_MAP_UPDATES_SQL = (
+    f"SELECT CAST(0 AS BIGINT) AS batch_id, icao24, 'added' AS change, lat, lon FROM ({STREAM_LIVE_FLIGHTS_SQL})"
+)
+
+
 def stream_refresh_status(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The status record after each trigger of the streamed view."""
     settings = settings or run_settings(spark, "status-stream", data_dir)

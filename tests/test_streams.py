@@ -218,7 +218,8 @@ def test_ingest_reads_the_stream_named_in_settings(spark, sf001, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["refresh_live_snapshot", "stream_live_flights", "ingest_from_latest", "upsert_live_positions"]
+    "name",
+    ["refresh_live_snapshot", "stream_live_flights", "ingest_from_latest", "upsert_live_positions", "stream_map_updates"],
 )
 def test_matches_sql(spark, sf001, tmp_path, name):
     out = getattr(S, name)(spark, sf001, settings=Settings(root=str(tmp_path)))
