@@ -182,3 +182,24 @@ def test_keyed_sink_round_trip(spark, sf001, tmp_path):
     write_messages(msgs, target, "json")
     back = read_messages(spark, target, "json").select("snapshot_id", "pos", "key", "value")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, msgs.collect()))
+
+
+def test_landed_files_as_a_stream(spark, tmp_path):
+    from skytrace.streaming.publish import start_publish
+
+    # Made-up landed responses, one file each.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.json").write_text('{"time":7,"states":[["a1",null,null,1,1,127.0,37.0],["a2",null,null,1,1,1.0,1.0]]}')
+    (landing / "b.json").write_text('{"time":8,"states":[["b1",null,null,1,1,127.5,37.5]]}')
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "ck")
+
+    def run():
+        stream = SN.read_landed_files(spark, str(landing), streaming=True)
+        query = start_publish(stream, sink, checkpoint, available_now=True)
+        query.awaitTermination()
+        return sorted(json.loads(r.value)["icao24"] for r in spark.read.parquet(sink).collect())
+
+    assert run() == ["a1", "b1"]
+    (landing / "c.json").write_text('{"time":9,"states":[["c1",null,null,1,1,127.1,37.1]]}')
+    assert run() == ["a1", "b1", "c1"]
