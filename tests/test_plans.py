@@ -59,3 +59,12 @@ def test_changes_turn_before_into_after(spark, sf001):
     updated = {k for k, c in changes.items() if c == "updated"}
     assert (before - removed) | added == after
     assert updated == before & after
+
+
+def test_moment_key_and_country_filters_reach_the_scan(spark, sf001):
+    as_of = _plan(P.live_view_as_of(spark, sf001))
+    assert "LessThanOrEqual(ingest_ts," in as_of.split("PushedFilters: ")[1].split("]")[0]
+    track = _plan(P.aircraft_track(spark, sf001))
+    assert "EqualTo(icao24,e3a5c1)" in track
+    country = _plan(P.live_flights_for_country(spark, sf001))
+    assert "EqualTo(origin_country,Japan)" in country
