@@ -177,11 +177,12 @@ def snapshot_quality(
 ) -> DataFrame:
     """Validate each landed response; unparsable bodies go to a quarantine folder."""
     raw = landed(spark, data_dir)
-    env = SN.envelopes(raw, now)
-    result = quality(env, raw)
+    env = SN.envelopes(raw, now, keep=["landed_at", "source_file", "body"])
+    result = quality(env.drop("landed_at", "source_file", "body"), raw)
     target = quarantine or fresh_dir(spark, "quarantine-snapshots")
-    bad = raw.join(env.where(~F.col("parsed")).select("snapshot_id"), "snapshot_id", "left_semi")
-    bad.write.mode("append").parquet(target)
+    env.where(~F.col("parsed")).select("snapshot_id", "landed_at", "source_file", "body").write.mode(
+        "append"
+    ).parquet(target)
     return result
 
 

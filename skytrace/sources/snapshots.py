@@ -51,9 +51,12 @@ def is_vector(v: Column) -> Column:
     return F.coalesce(F.size(as_array(v)) > 0, F.lit(False))
 
 
-def envelopes(landed: DataFrame, now: int = DEFAULT_NOW) -> DataFrame:
+def envelopes(landed: DataFrame, now: int = DEFAULT_NOW, keep: list[str] | None = None) -> DataFrame:
     """Validate each response and collect its accepted vectors in an array.
 
+    ``keep`` carries further columns of the landed rows along (such as the
+    body, for quarantining unparsable responses without a second read).
+
     Columns: ``snapshot_id``, ``parsed``, ``has_time``, ``request_time``,
     ``elements`` (raw array of the ``states`` elements, null when ``states``
     is missing or not an array) and ``vectors`` (accepted vectors in feed
@@ -71,6 +74,7 @@ def envelopes(landed: DataFrame, now: int = DEFAULT_NOW) -> DataFrame:
     vectors = F.filter(indexed, lambda e: F.coalesce(F.size(e["items"]) > 0, F.lit(False)))
     return landed.select(
         "snapshot_id",
+        *(keep or []),
         ok.alias("parsed"),
         (ok & time_v.isNotNull()).alias("has_time"),
         request_time.alias("request_time"),

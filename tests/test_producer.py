@@ -203,3 +203,13 @@ def test_landed_files_as_a_stream(spark, tmp_path):
     assert run() == ["a1", "b1"]
     (landing / "c.json").write_text('{"time":9,"states":[["c1",null,null,1,1,127.1,37.1]]}')
     assert run() == ["a1", "b1", "c1"]
+
+
+def test_quarantine_holds_unparsable_bodies(spark, sf001, tmp_path):
+    target = str(tmp_path / "quarantine")
+    result = P.snapshot_quality(spark, sf001, quarantine=target)
+    unparsed = {r.snapshot_id for r in result.where("NOT parsed").collect()}
+    held = spark.read.parquet(target)
+    assert {r.snapshot_id for r in held.collect()} == unparsed
+    bodies = {r.snapshot_id: r.body for r in P.landed(spark, sf001).collect()}
+    assert all(bodies[r.snapshot_id] == r.body for r in held.collect())
