@@ -3,8 +3,9 @@
 Each aircraft keeps the one row that ranks highest by :data:`RANK_ORDER`,
 every column descending with nulls last.  The ranking is a single
 ``max(struct(...))`` per key: Spark's struct ordering compares field by field
-with nulls lowest, which is exactly "descending, nulls last" for a maximum.
-Being an ordinary aggregate it gets a map-side partial aggregation, so a hot
+with nulls lowest, which is exactly "descending, nulls last" for a maximum
+(a NaN measure sorts above every number, as in SQL engines that order NaN
+last ascending).  Being an ordinary aggregate it gets a map-side partial aggregation, so a hot
 aircraft (say a ground transmitter with a third of all rows) is reduced to one
 row per input partition before the shuffle instead of landing whole on one
 task, and the same expression runs unchanged as a streaming aggregation.
