@@ -21,7 +21,8 @@ from skytrace.llm.rows import quoted
 
 SCHEMA = "bucket int, kind int, block binary"
 ROWS = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("block", pa.binary())])
-_PACKED = pa.ipc.IpcWriteOptions(compression="zstd")
+#: zstandard level of the blocks; a higher one saves shuffle bytes for more time
+LEVEL = 6
 
 
 def bucket_count(docs: DataFrame, text: str, bytes_each: int) -> int:
@@ -39,13 +40,14 @@ def deal(
         return
     order = np.argsort(bucket, kind="stable")
     table = pa.RecordBatch.from_pydict(columns(order))
+    packed = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=LEVEL))
     ordered = bucket[order]
     cuts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])).tolist()
     blocks = []
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
         sink = pa.BufferOutputStream()
         part = pa.Table.from_batches([table.slice(low, high - low)]).take(np.arange(high - low))
-        with pa.ipc.new_stream(sink, part.schema, options=_PACKED) as writer:
+        with pa.ipc.new_stream(sink, part.schema, options=packed) as writer:
             writer.write_table(part)
         blocks.append(sink.getvalue().to_pybytes())
     kinds = np.full(len(blocks), kind, dtype=np.int32)

@@ -4,16 +4,15 @@ A text is the set of its runs of five words.  Two texts link when the sets
 overlap by at least ``percent`` of their union, and linked texts form classes.
 
 All sets are sorted in one order, rare shingles first.  Similar sets must then
-share ``need`` shingles among the first few of each, the *prefix*, which has
-``need - 1`` shingles more than the shortest one that works.  Texts whose prefix
-would meet many others get a longer prefix and need more shared shingles.  The
-order comes from counts of all shingles in a table of fixed size: it steers the
+share some of the first few shingles of each, the *prefix*.  Texts whose prefix
+would meet many others get a longer one, and the longer both prefixes are, the
+more shingles they must share before the texts are compared.  The order comes from counts of all shingles in a table of fixed size: it steers the
 cost only, so shingles that share a counter do no harm.
 
 Copies with equal sets are one entry from the start.  A shingle's entries are
-first compared with just one of them.  Pairs are then listed only between
-entries that this has not brought into one class, so a large group of copies
-never turns into all its pairs.
+first compared with just one of them.  Then only sets that this has not brought
+into one class are counted against each other, in blocks of bounded size, and
+only pairs that share enough prefix shingles are listed and compared.
 """
 
 from __future__ import annotations
@@ -40,8 +39,10 @@ COUNTER_BITS = 22
 CHUNK_BITS = 16
 #: steps of the counters' logarithm: eight for each doubling
 STEPS = 8
-#: mean number of texts a prefix shingle is in, from which one more match is needed
-COSTS = (64, 1024, 16384)
+#: a prefix is costly when its shingles are in this many times the mean number of texts
+COSTLY = 8
+#: sets of one group of candidates that are counted against each other in one task
+BLOCK = 4096
 ENTRIES, ROWS = range(2)
 
 
@@ -94,35 +95,35 @@ def shingle_counts(rows: DataFrame, words: int) -> np.ndarray:
     return out.reshape(-1)
 
 
-def prefixes(sets: Sets, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the prefix shingles of all sets, and the matches each text needs."""
+def prefixes(sets: Sets, counts: np.ndarray, mean: float, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the prefix shingles of all sets, and how many shingles each set has beyond."""
     steps = counts[(sets.hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
     order = np.argsort(steps, kind="stable")
     order = order[np.argsort(sets.text[order], kind="stable")]
     place = np.arange(len(order)) - np.repeat(sets.first[:-1], sets.sizes)
+    # a similar set has at least this share of the shingles
     shortest = sets.sizes - (percent * sets.sizes + 99) // 100 + 1
-    text = sets.text
-    base = place < shortest[text]
-    met = np.bincount(text[base], weights=np.exp2(steps[order][base] / STEPS), minlength=len(sets.sizes))
-    need = 1 + np.searchsorted(COSTS, met / np.maximum(shortest, 1), "right")
-    # no pair can share more than the smallest overlap that links
-    need = np.minimum(need, np.maximum(1, (percent * sets.sizes + 99) // 100))
-    return order[place < (shortest + need - 1)[text]], need
+    base = place < shortest[sets.text]
+    met = np.bincount(sets.text[base], np.exp2(steps[order][base] / STEPS), len(sets.sizes))
+    cost = np.log2(np.maximum(1, met / np.maximum(shortest, 1) / (COSTLY * mean)))
+    length = np.minimum(sets.sizes, shortest + (sets.sizes * cost / 32).astype(np.int64))
+    return order[place < length[sets.text]], sets.sizes - length
 
 
 def deal_prefixes(
     batches: Iterator[pa.RecordBatch], buckets: int, counts: np.ndarray, words: int, percent: int
 ) -> Iterator[pa.RecordBatch]:
+    mean = float(np.exp2(counts / STEPS, dtype=np.float32).mean())
     for batch in batches:
         for low, high, texts in slices(batch.column(1), 2 << 20):
             sets = Sets(texts, words)
-            at, need = prefixes(sets, counts, percent)
+            at, rest = prefixes(sets, counts, mean, percent)
             ids = batch.column(0).slice(low, high - low)
             yield from dealing.deal(
                 (sets.keys.view(np.uint64) % np.uint64(buckets)).astype(np.int64),
                 ROWS,
-                lambda o, sets=sets, ids=ids, need=need: {
-                    "id": ids.take(pa.array(o)), "key": sets.keys[o], "size": sets.sizes[o], "need": need[o],
+                lambda o, sets=sets, ids=ids, rest=rest: {
+                    "id": ids.take(pa.array(o)), "key": sets.keys[o], "size": sets.sizes[o], "rest": rest[o],
                 },
             )
             # of copies in the slice, one travels
@@ -138,9 +139,9 @@ def deal_prefixes(
             )
 
 
-FOUND = "kind int, id bigint, key bigint, token bigint, first bigint, size bigint, need bigint"
+FOUND = "kind int, id bigint, key bigint, token bigint, first bigint, size bigint, rest bigint"
 FOUND_TYPES = pa.schema(
-    [("kind", pa.int32()), *((n, pa.int64()) for n in ("id", "key", "token", "first", "size", "need"))]
+    [("kind", pa.int32()), *((n, pa.int64()) for n in ("id", "key", "token", "first", "size", "rest"))]
 )
 
 
@@ -158,7 +159,7 @@ def found_rows(kind: int, count: int, **columns: object) -> pa.RecordBatch:
 def shared_tokens(group: pa.Table) -> Iterator[pa.RecordBatch]:
     """The rows of a bucket, and its prefix shingles that several sets have."""
     for table in dealing.opened(group, ROWS):
-        columns = {n: table.column(n).combine_chunks() for n in ("id", "key", "size", "need")}
+        columns = {n: table.column(n).combine_chunks() for n in ("id", "key", "size", "rest")}
         yield found_rows(ROWS, table.num_rows, **columns)
     entries = dealing.joined(dealing.opened(group, ENTRIES), ["token", "key"])
     order = np.argsort(entries["token"])
@@ -224,25 +225,87 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a bigint, b bigint")
 
 
-PAIR_TYPES = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("matches", pa.int64())])
+PAIR_TYPES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def pairs_between(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets that share a shingle but no class, with the shingles they share."""
-    token, key, label, size = (group.column(n).to_numpy() for n in ("token", "key", "label", "size"))
-    order = np.argsort(token)
-    token, key, label, size = token[order], key[order], label[order], size[order]
+def likely_pairs(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets of different classes that share enough prefix shingles.
+
+    Shingles that two sets share beyond one of the prefixes are at most the
+    rest of that set, so the others must be among the prefixes' shared ones.
+    """
+    key, label, size, rest, part, other, block = (
+        group.column(n).to_numpy() for n in ("key", "label", "size", "rest", "part", "other", "block")
+    )
+    tokens = group.column("tokens").combine_chunks()
+    counts = tokens.value_lengths().to_numpy()
+    owner = np.repeat(np.arange(len(key)), counts)
+    # a set is in several blocks of its group, and each block is counted by itself
+    token = mix(tokens.flatten().to_numpy().view(np.uint64)) ^ mix(block[owner].view(np.uint64))
+    order = np.lexsort((owner, token))
+    token, owner = token[order], owner[order]
     ends = np.searchsorted(token, token, "right")
-    left, right = [], []
-    for i, end in enumerate(ends.tolist()):
-        other = slice(i + 1, end)
-        fits = (label[other] != label[i]) & (100 * np.minimum(size[other], size[i]) >= percent * np.maximum(size[other], size[i]))
-        found = key[other][fits]
-        left.append(np.minimum(found, key[i]))
-        right.append(np.maximum(found, key[i]))
-    pairs = np.stack([np.concatenate(left), np.concatenate(right)])
-    pairs, matches = np.unique(pairs, axis=1, return_counts=True)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(matches)], schema=PAIR_TYPES)
+    mine = np.argsort(owner, kind="stable")
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    for i in range(len(key)):
+        places = mine[bounds[i] : bounds[i + 1]]
+        lengths = ends[places] - places - 1
+        if not lengths.any():
+            continue
+        starts = np.cumsum(lengths) - lengths
+        met, shared = np.unique(
+            owner[np.repeat(places + 1 - starts, lengths) + np.arange(lengths.sum())], return_counts=True
+        )
+        least = -(-percent * (size[i] + size[met]) // (100 + percent))
+        good = (
+            (label[met] != label[i])
+            & ((part[met] != part[i]) | (part[i] == other[i]))
+            & (np.minimum(size[met], size[i]) >= least)
+            & (shared + np.maximum(rest[met], rest[i]) >= least)
+        )
+        if good.any():
+            found = key[met[good]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(found, key[i])), pa.array(np.maximum(found, key[i]))], schema=PAIR_TYPES
+            )
+
+
+def open_pairs(
+    entries: DataFrame, near: DataFrame, labels: DataFrame, sets: DataFrame, buckets: int, percent: int
+) -> DataFrame:
+    """Pairs that may link and that no class holds yet.
+
+    Sets that share a prefix shingle, directly or over others, form a group.
+    Groups of one class are done.  The others are cut into parts of about
+    ``BLOCK`` sets, and each pair of parts is counted in a task of its own.
+    """
+    groups = components(near).select(F.col("node").alias("key"), F.col("label").alias("group"))
+    marked = groups.join(labels.select(F.col("node").alias("key"), "label"), "key", "left").select(
+        "key", "group", F.coalesce("label", "key").alias("label")
+    )
+    mixed = (
+        marked.groupBy("group")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"))
+        .where("low <> high")
+        .select("group", F.ceil(F.col("members") / BLOCK).cast("long").alias("parts"))
+    )
+    prefix = entries.groupBy("key").agg(F.collect_set("token").alias("tokens"))
+    part, other = F.col("part"), F.col("with")
+    dealt = (
+        marked.join(mixed, "group")
+        .join(sets, "key")
+        .join(prefix, "key")
+        .withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("block", F.xxhash64("group", F.least(part, other), F.greatest(part, other)))
+        .withColumn("other", other)
+    )
+    pairs = dealt.groupBy(F.pmod("block", F.lit(buckets))).applyInArrow(
+        lambda group: pa.Table.from_batches(list(likely_pairs(group, percent)), schema=PAIR_TYPES),
+        "a bigint, b bigint",
+    )
+    done = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.distinct().join(done, ["a", "b"], "left_anti")
 
 
 def near_duplicates(
@@ -267,36 +330,17 @@ def near_duplicates(
     found = dealt.groupBy("bucket").applyInArrow(
         lambda group: pa.Table.from_batches(list(shared_tokens(group)), schema=FOUND_TYPES), FOUND
     ).checkpoint()
-    every = found.where(F.col("kind") == ROWS).select("id", "key", "size", "need")
-    sets = every.groupBy("key").agg(F.max("size").alias("size"), F.max("need").alias("need"))
+    every = found.where(F.col("kind") == ROWS).select("id", "key", "size", "rest")
+    sets = every.groupBy("key").agg(F.max("size").alias("size"), F.max("rest").alias("rest"))
     entries = found.where(F.col("kind") == ENTRIES).select("token", "key", "first")
 
     involved = entries.select("key").distinct()
     texts = set_texts(rows, words).join(involved, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")).checkpoint()
-    near = entries.where("key <> first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct()
+    near = entries.where("key <> first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct().checkpoint()
     links = linked(near, texts, words, percent).checkpoint()
     labels = components(links)
 
-    marked = entries.join(labels, F.col("key") == F.col("node"), "left").select(
-        "token", "key", F.coalesce("label", "key").alias("label")
-    )
-    mixed = marked.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    open_ = marked.join(mixed.select("token"), "token", "left_semi").join(sets, "key")
-    # ids of sets compared already, so that no pair is read twice
-    between = (
-        open_.groupBy(F.pmod("token", F.lit(buckets)))
-        .applyInArrow(
-            lambda group: pa.Table.from_batches(list(pairs_between(group, percent)), schema=PAIR_TYPES),
-            "a bigint, b bigint, matches bigint",
-        )
-        .groupBy("a", "b")
-        .agg(F.sum("matches").alias("matches"))
-        .join(sets.select(F.col("key").alias("a"), F.col("need").alias("need_a")), "a")
-        .join(sets.select(F.col("key").alias("b"), F.col("need").alias("need_b")), "b")
-        .where(F.col("matches") >= F.least("need_a", "need_b"))
-        .select("a", "b")
-        .join(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    )
+    between = open_pairs(entries, near, labels, sets, buckets, percent)
     more = linked(between, texts, words, percent).checkpoint()
     if not more.isEmpty():
         labels = components(links.unionAll(more))

@@ -98,9 +98,14 @@ def deal_rows(key: np.ndarray, buckets: int) -> np.ndarray:
     return (key % np.uint64(buckets)).astype(np.int64)
 
 
-def row_keys(texts: Texts, owner: np.ndarray) -> np.ndarray:
+def marks(texts: Texts) -> np.ndarray:
+    """Tells apart the texts of rows that have the same id."""
+    return (texts.hashes(texts.starts[:-1], texts.starts[1:]) >> np.uint64(32)).astype(np.uint32)
+
+
+def row_keys(owner: np.ndarray, mark: np.ndarray) -> np.ndarray:
     """Tells rows apart; rows equal in id and text share a key and a result."""
-    return mix(texts.hashes(texts.starts[:-1], texts.starts[1:]) ^ mix(owner.astype(np.uint64)))
+    return mix(mix(owner.astype(np.uint64)) ^ mark)
 
 
 def cuts_to(buckets: int, row: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -125,19 +130,20 @@ def deal_pieces(batches: Iterator[pa.RecordBatch], buckets: int, length: int) ->
             if not len(begin):
                 continue
             ids = owners(batch.column(0).slice(low, high - low))
-            rows = row_keys(texts, ids)
+            mark = marks(texts)
+            rows = row_keys(ids, mark)
             text = np.searchsorted(texts.starts, begin, "right") - 1
             later = settle_equal(texts.hashes(begin, end), ids[text])
             shift = texts.starts[text]
             yield from cuts_to(buckets, rows[text[later]], (begin - shift)[later], (end - shift)[later])
             kept = np.flatnonzero(~later)
 
-            def columns(order: np.ndarray, kept=kept, texts=texts, begin=begin, end=end, anchor=anchor, text=text, ids=ids, rows=rows, shift=shift) -> dict:
+            def columns(order: np.ndarray, kept=kept, texts=texts, begin=begin, end=end, anchor=anchor, text=text, ids=ids, mark=mark, shift=shift) -> dict:
                 at = kept[order]
                 return {
                     "owner": ids[text[at]],
-                    "row": rows[text[at]],
-                    "begin": (begin - shift)[at].astype(np.uint32),
+                    "mark": mark[text[at]],
+                    "begin": (begin - shift)[at],
                     "anchor": (anchor - begin)[at].astype(np.uint16),
                     "text": binary(*gathered(texts.data, begin[at], end[at])),
                 }
@@ -204,7 +210,8 @@ def settle_pieces(group: pa.Table, buckets: int, length: int) -> Iterator[pa.Rec
     parts: list[dict[str, np.ndarray]] = []
     blocks = list(dealing.opened(group, PIECES))
     for table in blocks:
-        part = dealing.joined([table], ["owner", "row", "begin", "anchor"])
+        part = dealing.joined([table], ["owner", "mark", "begin", "anchor"])
+        part["row"] = row_keys(part["owner"], part.pop("mark"))
         texts = of_bytes(table)
         start, stop = texts.starts[:-1], texts.starts[1:]
         anchor = start + part["anchor"]
@@ -220,7 +227,7 @@ def settle_pieces(group: pa.Table, buckets: int, length: int) -> Iterator[pa.Rec
         return
     every = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
     later = settle_equal(every["hash"], every["owner"])
-    begin = every["begin"].astype(np.int64)
+    begin = every["begin"]
     yield from cuts_to(buckets, every["row"][later], begin[later], (begin + every["size"])[later])
     open_ = np.flatnonzero(~later)
     owner = every["owner"]
@@ -270,7 +277,7 @@ def settle_partly(text: pa.ChunkedArray, piece: dict, buckets: int, length: int)
     within = np.arange(len(number)) - np.repeat(np.cumsum(counts) - counts, counts)
     match = earlier_matches(texts.data, texts.starts[number] + within, piece["owner"][number], length)
     hit = match >= length
-    begin = piece["begin"].astype(np.int64)[number[hit]] + within[hit]
+    begin = piece["begin"][number[hit]] + within[hit]
     yield from cuts_to(buckets, piece["row"][number[hit]], begin, begin + length)
 
 
@@ -285,7 +292,7 @@ def deal_texts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.R
     for batch in batches:
         for low, high, texts in slices(batch.column(1), SLICE):
             column = batch.column(0).slice(low, high - low).cast(pa.int64())
-            rows = row_keys(texts, owners(column))
+            rows = row_keys(owners(column), marks(texts))
             yield from dealing.deal(
                 deal_rows(rows, buckets),
                 TEXTS,
