@@ -21,16 +21,24 @@ _DIGIT_START = ["-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9"]
 JSON_SPACE = "[ \\t\\n\\r]*"
 
 
+# A JSON string: no raw control characters, quotes only as escapes.
+JSON_STRING = r'"(?:[^"\\\x00-\x1F]|\\.)*+"'
+# What a JSON object may hold besides strings, from its opening brace on.
+JSON_REST = r"^[ \t\n\r]*\{[ \t\n\r{}\[\]:,0-9.eE+\-truefalsn]*$"
+
+
 def is_single_object(text: Column) -> Column:
     """Whether the whole text (JSON white space aside) is one JSON object.
 
-    A byte-order mark, truncation, trailing text, arrays, scalars and empty
-    text are not.  Appending ",0]" after "[" + text yields a two-element
-    array only when the text is one complete JSON value with nothing after it.
+    A byte-order mark, truncation, trailing text, arrays, scalars, empty text,
+    single-quoted strings and raw control characters in strings are not.
+    Between "[" and "]" one complete value makes a one-element array, and with
+    ",0" after it one of two; text after the value breaks one of these.
     """
-    starts_object = F.regexp_like(text, F.lit(f"^{JSON_SPACE}\\{{"))
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == F.lit(2)
-    return F.coalesce(starts_object & single, F.lit(False))
+    strict = F.regexp_like(F.regexp_replace(text, JSON_STRING, "0"), F.lit(JSON_REST))
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == F.lit(2)
+    return F.coalesce(strict & one & two, F.lit(False))
 
 
 def parse_with_schema(text: Column, schema: T.StructType) -> tuple[Column, Column]:

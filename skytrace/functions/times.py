@@ -10,8 +10,14 @@ ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """An instant (TIMESTAMP) as its UTC wall clock (TIMESTAMP_NTZ)."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """An instant (TIMESTAMP) as its UTC wall clock (TIMESTAMP_NTZ).
+
+    Counted from the epoch: the session's own wall clock shows an hour twice
+    when clocks go back.
+    """
+    seconds = F.unix_micros(ts).cast("decimal(38,6)") / F.lit(1_000_000).cast("decimal(7,0)")
+    passed = F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + passed).cast("timestamp_ntz")
 
 
 def ingest_time(now: Column | None = None) -> Column:

@@ -197,17 +197,9 @@ def live_flights_for_country(
 ) -> DataFrame:
     """Live aircraft whose latest row names ``country`` ('' also selects null).
 
-    The country partition gives the candidate aircraft cheaply (a pruned
-    scan); only their rows are then ranked, and the latest row decides.
+    An aircraft's newest row may name another country, so the view comes first.
     """
-    states = history(spark, data_dir)
-    if country == "":
-        partition = states.where(F.col("origin_country").isNull() | (F.col("origin_country") == ""))
-    else:
-        partition = states.where(F.col("origin_country") == F.lit(country))
-    candidates = partition.select("icao24").distinct()
-    rows = states.join(candidates, states["icao24"].eqNullSafe(candidates["icao24"]), "left_semi")
-    return L.live_flights(rows).where(F.col("origin_country") == F.lit(country))
+    return L.live_flights(history(spark, data_dir)).where(F.col("origin_country") == F.lit(country))
 
 
 LIVE_FLIGHTS_FOR_COUNTRY_SQL = f"SELECT * FROM ({S.LIVE}) WHERE origin_country = '{DEFAULT_COUNTRY}'"

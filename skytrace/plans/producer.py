@@ -15,7 +15,7 @@ from skytrace.operators import latest as L
 from skytrace.functions.jsonvalues import as_array
 from skytrace.functions.records import message_key
 from skytrace.operators import producer as PR
-from skytrace.settings import DEFAULT_BATCH, DEFAULT_BOX, DEFAULT_CAP, DEFAULT_NOW, fresh_dir
+from skytrace.settings import DEFAULT_BATCH, DEFAULT_BOX, DEFAULT_CAP, DEFAULT_NOW, fresh_dir, qualified
 from skytrace.sources import snapshots as SN
 from skytrace.sources.sinks import read_messages, write_messages
 from skytrace.sources.tables import read_table, spread
@@ -222,7 +222,7 @@ def deliver_message_batches(
     """Send each response's messages in fixed-size batches; one receipt per batch."""
     folder = sink or fresh_dir(spark, "delivered")
     batches = snapshot_batches(landed(spark, data_dir), batch_size, now=now)
-    sender = PR.FolderSender(folder)
+    sender = PR.FolderSender(qualified(spark, folder))
     return delivered(PR.deliver(batches, lambda: sender))
 
 

@@ -9,6 +9,7 @@ all live there, and the result returned is a batch read of what the job wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,12 @@ from skytrace.sources import history as H
 from skytrace.sources import published as P
 from skytrace.sources.messages import parse_messages
 from skytrace.sources.snapshots import LANDED_SCHEMA, decode_snapshots
-from skytrace.sources.tables import history, spread
+from skytrace.sources.tables import history, spread, spread_setting
 from skytrace.streaming import ingest as I
 from skytrace.streaming import live as LV
 from skytrace.streaming import publish as PB
 from skytrace.streaming.refresh import refresh_snapshot
-from skytrace.streaming.sources import MESSAGE_TABLE_SCHEMA, message_stream, stream_table
+from skytrace.streaming.sources import MESSAGE_TABLE_SCHEMA, message_stream, stream_table, table_options
 
 DEFAULT_START = dt.datetime(2026, 3, 5, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_CUT = dt.datetime(2026, 3, 5, 0, 0, 0)
@@ -39,23 +40,29 @@ def run_settings(spark: SparkSession, name: str, data_dir: str | None = None) ->
     """Settings of one run, rooted in a fresh folder under the work folder.
 
     With ``data_dir``, the message stream is the landed ``state_messages``
-    table there.  The landed tables are single files, read as one partition
-    per micro-batch, so each batch is spread over the session's cores.
+    table there.  Each run has a history table of its own.
     """
-    stream = {"path": data_dir, "pathGlobFilter": "state_messages.parquet"} if data_dir else {}
+    root = fresh_dir(spark, name)
     return Settings(
-        root=fresh_dir(spark, name),
-        stream_options=stream,
-        source_partitions=spark.sparkContext.defaultParallelism,
+        root=root,
+        table=f"flight_states_{root.rsplit('-', 1)[-1]}",
+        stream_options=table_options(spark, data_dir, "state_messages") if data_dir else {},
+        source_partitions=spread_setting(spark),
     )
 
 
-def _messages(spark: SparkSession, settings: Settings, data_dir: str) -> DataFrame:
-    """The settings' message stream, or the landed table when they name none."""
+def _messages(
+    spark: SparkSession, settings: Settings, data_dir: str, chosen: Callable[[DataFrame], DataFrame] = lambda s: s
+) -> DataFrame:
+    """The settings' message stream, or the landed table when they name none.
+
+    ``chosen`` filters the stream next to its source.
+    """
     if settings.stream_format == "kafka" or settings.stream_options.get("path"):
         stream = message_stream(spark, settings)
     else:
         stream = stream_table(spark, data_dir, "state_messages", MESSAGE_TABLE_SCHEMA)
+    stream = chosen(stream)
     return spread(stream, settings.source_partitions) if settings.source_partitions else stream
 
 
@@ -97,15 +104,18 @@ ENSURE_HISTORY_TABLE_SQL = (
 # -- ingest -------------------------------------------------------------------
 
 def run_ingest(spark: SparkSession, messages: DataFrame, settings: Settings, available_now: bool = True) -> DataFrame:
-    """Set up the table, then append the message stream to it; returns the table."""
+    """Set up the table if missing, then append the message stream to it; returns the table.
+
+    An existing table is appended to where it lies.
+    """
     H.ensure_history(spark, settings, location=settings.history_path)
     query = I.start_ingest(
-        messages, settings.history_path, settings.checkpoint("ingest"),
+        messages, H.table_location(spark, settings), settings.checkpoint("ingest"),
         interval=settings.checkpoint_interval, available_now=available_now,
     )
     if available_now:
         _await(query)
-    return H.read_history(spark, settings.history_path)
+    return H.table_rows(spark, settings)
 
 
 def ingest_state_stream(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -124,7 +134,7 @@ def ingest_from_latest(
     """
     settings = settings or run_settings(spark, "from-latest", data_dir)
     begin = I.start_position(spark, settings.checkpoint("from-latest") + "-start", start)
-    messages = I.from_position(_messages(spark, settings, data_dir), begin)
+    messages = _messages(spark, settings, data_dir, lambda stream: I.from_position(stream, begin))
     sink = settings.sink("from-latest")
     query = (
         parse_messages(messages, keep=["msg_seq"])
@@ -153,16 +163,10 @@ def ingest_snapshots_to_history(
     H.ensure_history(spark, settings, location=settings.history_path)
     landed = _source(spark, data_dir, "landed_snapshots", LANDED_SCHEMA, settings)
     rows = H.to_history(decode_snapshots(landed, now, box=box, cap=cap)).select(*HISTORY_NAMES)
-    query = (
-        rows.writeStream.format("parquet")
-        .partitionBy(H.PARTITION_COLUMN)
-        .option("path", settings.history_path)
-        .option("checkpointLocation", settings.checkpoint("snapshots-ingest"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    location, checkpoint = H.table_location(spark, settings), settings.checkpoint("snapshots-ingest")
+    query = I.start_append(rows, location, checkpoint, available_now=True)
     _await(query)
-    return H.read_history(spark, settings.history_path)
+    return H.table_rows(spark, settings)
 
 
 # -- live view ----------------------------------------------------------------

@@ -91,6 +91,13 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or root
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme that Spark would give it, for code outside of Spark."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(found).toString()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared work folder."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

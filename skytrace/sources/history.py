@@ -2,13 +2,16 @@
 
 The table holds the 18 state fields and ``ingest_ts``, partitioned by
 ``origin_country``.  Its files live at a path (Parquet); the catalog entry is
-created for SQL users.  Streaming appends go through Spark's file sink, whose
-``_spark_metadata`` log makes them exactly-once for readers of the path, so
-batch appends and compaction never write into a streaming sink's folder.
+what jobs and SQL users read.  Streams append to the same folders as batch jobs
+and compaction (:func:`append_once`).  Spark's own file sink would hide all
+files but its own from every reader.
 """
 
 from __future__ import annotations
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ def ensure_history(spark: SparkSession, settings: Settings, location: str | None
     if not exists:
         if location:
             _mkdirs(spark, location)
-        where = f" LOCATION '{location}'" if location else ""
+        where = f" LOCATION {_literal(location)}" if location else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {settings.qualified_table} ({ddl(HISTORY_SCHEMA)}) "
             f"USING parquet PARTITIONED BY (`{PARTITION_COLUMN}`){where}"
@@ -36,6 +39,12 @@ def ensure_history(spark: SparkSession, settings: Settings, location: str | None
     return not exists
 
 
+def _literal(text: str) -> str:
+    """The text as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _mkdirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -81,9 +90,14 @@ def scan_history(spark: SparkSession, settings: Settings) -> DataFrame:
     An empty table gives an empty result.  Readers that must honour a
     streaming sink's commit log read the folder with :func:`read_history`.
     """
+    return table_rows(spark, settings).select(*LIVE_COLUMNS)
+
+
+def table_rows(spark: SparkSession, settings: Settings) -> DataFrame:
+    """All rows of the catalog table, streamed, appended and compacted ones alike."""
     spark.sql(f"MSCK REPAIR TABLE {settings.qualified_table}")
     spark.catalog.refreshTable(f"{settings.database}.{settings.table}")
-    return spark.table(f"{settings.database}.{settings.table}").select(*LIVE_COLUMNS)
+    return spark.table(f"{settings.database}.{settings.table}").select(*HISTORY_NAMES)
 
 
 def to_history(states: DataFrame, now: Column | None = None) -> DataFrame:
@@ -103,6 +117,31 @@ def append_history(rows: DataFrame, path: str, max_records_per_file: int | None
     writer.parquet(path)
 
 
+def append_once(rows: DataFrame, batch_id: int, path: str, job: str) -> None:
+    """Append a micro-batch of the stream ``job``; repeating it adds nothing.
+
+    The batch is first written as a whole beside the table, where readers do
+    not look.  Its files then move into the table one by one.  A repeated batch
+    finds the files written before and moves those that are left.
+    """
+    spark = rows.sparkSession
+    mark = hashlib.sha256(job.encode()).hexdigest()[:16]
+    staged = f"{path}/_staged/{mark}/{batch_id:012d}"
+    jvm = spark.sparkContext._jvm
+    to_path = jvm.org.apache.hadoop.fs.Path
+    folder = to_path(staged)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(to_path(folder, "_SUCCESS")):
+        rows.select(*HISTORY_NAMES).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staged)
+    for country in files.listStatus(folder):
+        if country.isDirectory():
+            target = to_path(to_path(path), country.getPath().getName())
+            files.mkdirs(target)
+            for file in files.listStatus(country.getPath()):
+                if not files.rename(file.getPath(), to_path(target, file.getPath().getName())):
+                    raise OSError(f"{file.getPath()} could not be moved to {target}")
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history rows at ``path`` in table column order.
 
@@ -125,16 +164,16 @@ def compact_table(spark: SparkSession, settings: Settings, new_location: str) ->
     ``new_location``: range-partitioned by ``(origin_country, ingest_ts)`` so a
     large country is spread over several tasks and a small one shares a task,
     with about ``target_file_bytes`` of input per task and a row cap per file.
-    Then the table is pointed at the new folder in one catalog operation, so
-    readers see either the old files or the new ones, never a mix.  The old
-    files are left in place.  Rows are neither added, dropped nor
-    de-duplicated.
+    Then the table and each country's partition are pointed at the new
+    folder, so readers see either the old files of a country or the new ones,
+    never both.  The old files are left in place.  Rows are neither added,
+    dropped nor de-duplicated.
 
-    A table that a streaming ingest is still appending to must have that
-    ingest stopped and restarted against the new location.
+    Stop a streaming ingest before and start it again after: it goes on from
+    its checkpoint and appends to the table's new location.
     """
     old = table_location(spark, settings)
-    rows = read_history(spark, old)
+    rows = table_rows(spark, settings)
     total = _folder_bytes(spark, old)
     count = rows.count()
     parts = max(1, -(-total // settings.target_file_bytes))
@@ -147,6 +186,12 @@ def compact_table(spark: SparkSession, settings: Settings, new_location: str) ->
         .partitionBy(PARTITION_COLUMN)
         .parquet(new_location)
     )
-    spark.sql(f"ALTER TABLE {settings.qualified_table} SET LOCATION '{new_location}'")
+    spark.sql(f"ALTER TABLE {settings.qualified_table} SET LOCATION {_literal(new_location)}")
+    for row in spark.sql(f"SHOW PARTITIONS {settings.qualified_table}").collect():
+        name = unquote(row.partition.partition("=")[2])
+        spark.sql(
+            f"ALTER TABLE {settings.qualified_table} PARTITION (`{PARTITION_COLUMN}` = {_literal(name)}) "
+            f"SET LOCATION {_literal(f'{new_location}/{row.partition}')}"
+        )
     spark.sql(f"REFRESH TABLE {settings.qualified_table}")
     return new_location

@@ -29,6 +29,7 @@ STATUS_RECORD = T.StructType(
         T.StructField("count", T.LongType(), True),
         T.StructField("pull_interval", T.IntegerType(), True),
         T.StructField("error", T.StringType(), True),
+        T.StructField("base", T.StringType(), True),
     ]
 )
 
@@ -105,14 +106,28 @@ def current_status(spark: SparkSession, root: str) -> dict | None:
 
 
 def append_status(spark: SparkSession, root: str, record: dict) -> None:
-    """Record a refresh: append it to the history, then move the pointer."""
-    spark.createDataFrame([record], STATUS_RECORD).coalesce(1).write.mode("append").parquet(_status_path(root))
+    """Record a refresh: add it to the history, then move the pointer.
+
+    A refresh that is repeated under its number replaces its own record.
+    """
+    record = {"base": None, **record}
+    path = f"{_status_path(root)}/refresh={record['seq']:020d}"
+    spark.createDataFrame([record], STATUS_RECORD).coalesce(1).write.mode("overwrite").parquet(path)
     _write_pointer(spark, root, record)
 
 
+def read_served(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
+    """Rows and status of one and the same refresh, from one look at the pointer."""
+    status = current_status(spark, root) or {"seq": 0, "version": None, "updated_at": None, "count": 0, "error": None}
+    return _rows_of(spark, root, status), status
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the snapshot the newest status record points to."""
-    status = current_status(spark, root)
+    return _rows_of(spark, root, current_status(spark, root))
+
+
+def _rows_of(spark: SparkSession, root: str, status: dict | None) -> DataFrame:
     if status is None or status["version"] is None:
         return spark.createDataFrame([], FLIGHT_SCHEMA)
     return spark.read.schema(FLIGHT_SCHEMA).parquet(version_path(root, status["version"]))
@@ -124,6 +139,7 @@ def status_view(spark: SparkSession, root: str, pull_interval: int = 30) -> Data
     Before any refresh: no time, count 0, no error.
     """
     status = current_status(spark, root) or {
-        "seq": 0, "version": None, "updated_at": None, "count": 0, "pull_interval": pull_interval, "error": None
+        "seq": 0, "version": None, "updated_at": None, "count": 0, "pull_interval": pull_interval, "error": None,
+        "base": None,
     }
     return spark.createDataFrame([status], STATUS_RECORD).select("updated_at", "count", "pull_interval", "error")

@@ -2,7 +2,7 @@
 
 Messages are parsed leniently (malformed ones are skipped and never stop the
 job), stamped with the micro-batch's processing time, and appended through
-the file sink: every state lands exactly once, duplicates sent by the
+a staging folder: every state lands exactly once, duplicates sent by the
 producer included, and a restart resumes from the checkpoint.
 """
 
@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytrace.functions.times import utc_wall_clock, wall_clock
-from skytrace.schema import HISTORY_NAMES, PARTITION_COLUMN
-from skytrace.sources.history import to_history
+from skytrace.schema import HISTORY_NAMES
+from skytrace.sources.history import append_once, to_history
 from skytrace.sources.messages import parse_messages
 
 
@@ -33,13 +32,15 @@ def start_ingest(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start appending parsed messages to the history folder."""
-    writer = (
-        ingest_rows(messages)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(PARTITION_COLUMN)
-        .option("path", history_path)
-        .option("checkpointLocation", checkpoint)
+    return start_append(ingest_rows(messages), history_path, checkpoint, interval, available_now)
+
+
+def start_append(
+    rows: DataFrame, history_path: str, checkpoint: str, interval: str = "60 seconds", available_now: bool = False
+) -> StreamingQuery:
+    """Start appending a stream of history rows to the history folder, each exactly once."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: append_once(batch, batch_id, history_path, checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -64,5 +65,6 @@ def start_position(spark: SparkSession, marker: str, default: dt.datetime) -> dt
 
 def from_position(messages: DataFrame, start: dt.datetime) -> DataFrame:
     """Messages that arrived strictly after ``start`` (a UTC moment)."""
-    moment = wall_clock(start)
-    return messages.where(utc_wall_clock(F.col("arrived_at")) > moment)
+    aware = start if start.tzinfo else start.replace(tzinfo=dt.timezone.utc)
+    micros = (aware - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return messages.where(F.col("arrived_at") > F.timestamp_micros(F.lit(micros)))

@@ -14,7 +14,7 @@ the micro-batch id, so a replayed batch rewrites the same version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,11 +35,15 @@ def map_updates(before: DataFrame, after: DataFrame) -> DataFrame:
     """Aircraft added, removed or moved between two snapshots of the view.
 
     Aircraft are matched on their displayed key; one that kept its position
-    is not reported.
+    is not reported.  A null and an empty key are displayed alike; rows with
+    the same key are matched in the order of their fields.
     """
-    b = before.select(F.col("icao24").alias("_k"), F.col("lat").alias("_blat"), F.col("lon").alias("_blon"))
-    a = after.select(F.col("icao24").alias("_k2"), "lat", "lon")
-    joined = b.join(a, F.col("_k") == F.col("_k2"), "full_outer")
+    number = F.row_number().over(Window.partitionBy("icao24").orderBy("lat", "lon", "time_position"))
+    b = before.select(
+        F.col("icao24").alias("_k"), F.col("lat").alias("_blat"), F.col("lon").alias("_blon"), number.alias("_n")
+    )
+    a = after.select(F.col("icao24").alias("_k2"), "lat", "lon", number.alias("_n2"))
+    joined = b.join(a, (F.col("_k") == F.col("_k2")) & (F.col("_n") == F.col("_n2")), "full_outer")
     change = (
         F.when(F.col("_k").isNull(), F.lit("added"))
         .when(F.col("_k2").isNull(), F.lit("removed"))
@@ -57,12 +61,15 @@ def publish_batch(root: str, pull_interval: int):
         spark = batch.sparkSession
         previous = P.current_status(spark, root)
         version = f"{batch_id:020d}"
+        # a repeated batch is compared with what it was compared with before
+        repeated = previous is not None and previous["seq"] == batch_id
+        base = previous["base"] if repeated else previous["version"] if previous else None
         try:
             flights = to_flights(batch).select(*FLIGHT_NAMES)
             flights.write.mode("overwrite").parquet(P.version_path(root, version))
             current = spark.read.schema(FLIGHT_SCHEMA).parquet(P.version_path(root, version))
-            if previous is not None and previous["version"] not in (None, version):
-                before = spark.read.schema(FLIGHT_SCHEMA).parquet(P.version_path(root, previous["version"]))
+            if base is not None:
+                before = spark.read.schema(FLIGHT_SCHEMA).parquet(P.version_path(root, base))
             else:
                 before = spark.createDataFrame([], FLIGHT_SCHEMA)
             map_updates(before, current).write.mode("overwrite").parquet(
@@ -72,7 +79,7 @@ def publish_batch(root: str, pull_interval: int):
                 spark,
                 root,
                 {"seq": batch_id, "version": version, "updated_at": P.iso_now(), "count": current.count(),
-                 "pull_interval": pull_interval, "error": None},
+                 "pull_interval": pull_interval, "error": None, "base": base},
             )
         except Exception as exc:
             P.append_status(
@@ -85,6 +92,7 @@ def publish_batch(root: str, pull_interval: int):
                     "count": previous["count"] if previous else 0,
                     "pull_interval": pull_interval,
                     "error": str(exc),
+                    "base": base,
                 },
             )
             # Stop the query; a restart replays this batch id.

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skytrace.sources.tables import table_path
+
 # The keyed message stream as landed: sequence, shard, key, arrival, text.
 MESSAGE_TABLE_SCHEMA = T.StructType(
     [
@@ -37,9 +39,26 @@ def stream_parquet(
     return reader.parquet(folder)
 
 
+def table_options(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """Source options that stream one table of ``data_dir``, a file or a folder of files.
+
+    A stream reads folders only, so a table that is one file is picked by its
+    name.  A missing table is an error, not an empty stream.
+    """
+    path = table_path(data_dir, name)
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(found):
+        raise FileNotFoundError(path)
+    if files.getFileStatus(found).isDirectory():
+        return {"path": path}
+    return {"path": data_dir, "pathGlobFilter": f"{name}.parquet"}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """One landed table of ``data_dir`` (``<name>.parquet``) read as a stream."""
-    return stream_parquet(spark, data_dir, schema, name_glob=f"{name}.parquet")
+    options = table_options(spark, data_dir, name)
+    return stream_parquet(spark, options["path"], schema, options.get("pathGlobFilter"))
 
 
 def kafka_messages(spark: SparkSession, options: dict, starting: str = "latest") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def rows(df, cols=None):
     return sorted((tuple(r) for r in (df.select(*cols) if cols else df).collect()), key=str)
 
 
+def own_settings(tmp_path, **names):
+    """Settings with a folder and a history table that no other test uses."""
+    return Settings(root=str(tmp_path), table=f"states_{uuid.uuid4().hex[:8]}", **names)
+
+
 def country_as_stored(df):
     """An empty country partition reads back as null; compare them alike."""
     return df.withColumn(
@@ -53,7 +59,7 @@ def test_ensure_history_table_is_idempotent(spark, sf001, tmp_path):
 
 
 def test_ingest_exactly_once(spark, sf001, tmp_path):
-    settings = Settings(root=str(tmp_path))
+    settings = own_settings(tmp_path)
     out = S.ingest_state_stream(spark, sf001, settings)
     parsed = M.parse_state_messages(spark, sf001)
     assert rows(out, STATE_NAMES) == rows(country_as_stored(parsed), STATE_NAMES)
@@ -63,7 +69,7 @@ def test_ingest_exactly_once(spark, sf001, tmp_path):
 
 
 def test_ingest_from_latest_keeps_start(spark, sf001, tmp_path):
-    settings = Settings(root=str(tmp_path))
+    settings = own_settings(tmp_path)
     out = S.ingest_from_latest(spark, sf001, settings=settings)
     msgs = M.state_messages(spark, sf001).where(F.col("arrived_at") > F.lit("2026-03-05 00:00:00").cast("timestamp"))
     expected = parse_messages(msgs, keep=["msg_seq"])
@@ -74,7 +80,7 @@ def test_ingest_from_latest_keeps_start(spark, sf001, tmp_path):
 
 
 def test_snapshot_ingest_equals_capped_states(spark, sf001, tmp_path):
-    settings = Settings(root=str(tmp_path))
+    settings = own_settings(tmp_path)
     out = S.ingest_snapshots_to_history(spark, sf001, settings)
     capped = PR.capped_states(spark, sf001)
     norm = [F.when(F.col("origin_country") == "", None).otherwise(F.col("origin_country")).alias("origin_country")]
@@ -84,7 +90,7 @@ def test_snapshot_ingest_equals_capped_states(spark, sf001, tmp_path):
 
 
 def test_streamed_live_view_equals_batch(spark, sf001, tmp_path):
-    settings = Settings(root=str(tmp_path))
+    settings = own_settings(tmp_path)
     streamed = S.stream_live_flights(spark, sf001, settings)
     batch = live_flights(M.parse_state_messages(spark, sf001).drop("msg_seq"))
     assert rows(streamed) == rows(batch)
@@ -141,7 +147,7 @@ def test_stream_restart_late_rows_and_duplicates(spark, tmp_path):
 
 
 def test_refresh_live_snapshot(spark, sf001, tmp_path):
-    settings = Settings(root=str(tmp_path))
+    settings = own_settings(tmp_path)
     assert P.current_status(spark, settings.live_root) is None
     out = S.refresh_live_snapshot(spark, sf001, settings)
     assert rows(out) == rows(live_flights(history(spark, sf001)).select(*FLIGHT_NAMES))
@@ -150,7 +156,7 @@ def test_refresh_live_snapshot(spark, sf001, tmp_path):
 
 
 def test_stream_publish_equals_batch(spark, sf001, tmp_path):
-    settings = Settings(root=str(tmp_path))
+    settings = own_settings(tmp_path)
     out = S.stream_publish_snapshots(spark, sf001, settings)
     batch = PR.publish_snapshot_messages(spark, sf001)
     def parse(df):
@@ -164,7 +170,7 @@ def test_stream_publish_equals_batch(spark, sf001, tmp_path):
 
 
 def test_upsert_equals_full_recompute(spark, sf001, tmp_path):
-    settings = Settings(root=str(tmp_path))
+    settings = own_settings(tmp_path)
     out = S.upsert_live_positions(spark, sf001, settings=settings)
     full = latest_per_aircraft(history(spark, sf001))
     assert rows(out, HISTORY_NAMES) == rows(full, HISTORY_NAMES)
@@ -210,8 +216,8 @@ def test_stream_equals_batch_for_any_split(spark, sf001, tmp_path):
 
 
 def test_ingest_reads_the_stream_named_in_settings(spark, sf001, tmp_path):
-    settings = Settings(
-        root=str(tmp_path), stream_options={"path": sf001, "pathGlobFilter": "state_messages.parquet"}
+    settings = own_settings(
+        tmp_path, stream_options={"path": sf001, "pathGlobFilter": "state_messages.parquet"}
     )
     out = S.ingest_state_stream(spark, str(tmp_path / "no-such-folder"), settings)
     assert out.count() == M.parse_state_messages(spark, sf001).count()
@@ -222,7 +228,7 @@ def test_ingest_reads_the_stream_named_in_settings(spark, sf001, tmp_path):
     ["refresh_live_snapshot", "stream_live_flights", "ingest_from_latest", "upsert_live_positions", "stream_map_updates"],
 )
 def test_matches_sql(spark, sf001, tmp_path, name):
-    out = getattr(S, name)(spark, sf001, settings=Settings(root=str(tmp_path)))
+    out = getattr(S, name)(spark, sf001, settings=own_settings(tmp_path))
     assert_same_rows(out, duck(sf001), getattr(S, name.upper() + "_SQL"))
 
 
@@ -239,3 +245,97 @@ def test_merging_a_batch_twice_changes_nothing(spark, sf001):
     # A late, older copy of a row never replaces the newer winner.
     older = states.withColumn("time_position", F.col("time_position") - F.lit(10**6))
     assert rows(merge_latest(once, older), HISTORY_NAMES) == rows(once, HISTORY_NAMES)
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf001, tmp_path_factory):
+    """The landed tables as folders of several files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in ("state_messages", "landed_snapshots"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_streams_read_tables_of_several_files(spark, sf001, folder_tables, tmp_path):
+    columns = {
+        "ingest_state_stream": STATE_NAMES,
+        "ingest_from_latest": None,
+        "ingest_snapshots_to_history": STATE_NAMES,
+        "stream_live_flights": None,
+        "stream_publish_snapshots": ["snapshot_id", "pos", "key"],
+        "stream_map_updates": ["icao24", "change", "lat", "lon"],
+        "stream_refresh_status": ["count", "error"],
+    }
+    for name, chosen in columns.items():
+        one, several = (
+            rows(getattr(S, name)(spark, folder, settings=own_settings(tmp_path / name / str(i))), chosen)
+            for i, folder in enumerate((sf001, folder_tables))
+        )
+        assert one and one == several, name
+    with pytest.raises(FileNotFoundError):
+        S.ingest_state_stream(spark, str(tmp_path), own_settings(tmp_path))
+
+
+def test_ingest_compact_restart_keeps_every_row(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    settings = own_settings(tmp_path / "run")
+    elsewhere = str(tmp_path / "elsewhere" / "it's here")
+    S.H.ensure_history(spark, settings, location=elsewhere)
+
+    def ingest():
+        stream = stream_parquet(spark, landing + "/*", MESSAGE_TABLE_SCHEMA)
+        S.run_ingest(spark, stream, settings)
+        return sorted(r.icao24 for r in spark.table(f"{settings.database}.{settings.table}").collect())
+
+    _write_messages(spark, landing, "m1", [("a", 5), ("b", 6)], 0)
+    assert ingest() == ["a", "b"]
+    S.H.append_history(S.H.table_rows(spark, settings).withColumn("origin_country", F.lit("Cote d'Azur/%")), elsewhere)
+    assert S.H.table_rows(spark, settings).count() == 4
+    S.H.compact_table(spark, settings, str(tmp_path / "compacted"))
+    assert S.H.table_rows(spark, settings).count() == 4
+    assert all("compacted" in name for name in S.H.table_rows(spark, settings).inputFiles())
+    _write_messages(spark, landing, "m2", [("c", 7)], 2)
+    assert ingest() == ["a", "a", "b", "b", "c"]
+    assert ingest() == ["a", "a", "b", "b", "c"]
+
+
+def _state(spark, places):
+    """Made-up latest rows: key and latitude."""
+    from skytrace.operators.latest import KEY, RANK_ORDER
+
+    types = {f.name: f.dataType.simpleString() for f in S.H.HISTORY_SCHEMA.fields}
+    frame = spark.createDataFrame(places, "icao24 string, latitude double")
+    given = {"latitude": F.col("latitude"), "longitude": F.lit(1.0), "time_position": F.lit(1)}
+    return frame.select(KEY, *[given.get(n, F.lit(None)).cast(types[n]).alias(n) for n in RANK_ORDER])
+
+
+def test_repeated_batch_changes_nothing(spark, tmp_path):
+    root = str(tmp_path / "live")
+    publish = LV.publish_batch(root, 30)
+    first = _state(spark, [("a", 1.0), (None, 2.0), ("", 3.0)])
+    publish(first, 0)
+    publish(first, 1)
+    assert LV.read_updates(spark, root).where("batch_id = 1").isEmpty()
+    moved = _state(spark, [("a", 5.0), (None, 2.0), ("", 3.0)])
+    for _ in range(2):
+        publish(moved, 2)
+        assert [tuple(r)[1:3] for r in LV.read_updates(spark, root).where("batch_id = 2").collect()] == [("a", "moved")]
+        assert sorted(r.seq for r in P.status_records(spark, root).collect()) == [0, 1, 2]
+    served, status = P.read_served(spark, root)
+    assert served.count() == status["count"] == 3 and status["error"] is None
+
+
+def test_failed_batch_keeps_the_view_and_is_recorded_once(spark, tmp_path):
+    root = str(tmp_path / "live")
+    publish = LV.publish_batch(root, 30)
+    publish(_state(spark, [("a", 1.0)]), 0)
+    with pytest.raises(Exception, match="latitude"):
+        publish(_state(spark, [("a", 2.0)]).drop("latitude"), 1)
+    served, status = P.read_served(spark, root)
+    assert [r.lat for r in served.collect()] == [1.0] and status["error"] and status["count"] == 1
+    publish(_state(spark, [("a", 2.0)]), 1)
+    served, status = P.read_served(spark, root)
+    assert [r.lat for r in served.collect()] == [2.0] and status["error"] is None
+    assert P.status_records(spark, root).count() == 2
+    assert [r.change for r in LV.read_updates(spark, root).where("batch_id = 1").collect()] == ["moved"]
