@@ -44,11 +44,11 @@ class Rules:
     level: int = 3
     bands: tuple[Band, ...] = (
         Band(0, 0.0, 9.0),
-        Band(200, 0.38, 0.95),
-        Band(1000, 0.42, 0.80),
-        Band(4000, 0.39, 0.75),
-        Band(16000, 0.37, 0.70),
-        Band(64000, 0.30, 0.70),
+        Band(200, 0.38, 0.92),
+        Band(1000, 0.42, 0.70),
+        Band(4000, 0.39, 0.62),
+        Band(16000, 0.37, 0.60),
+        Band(64000, 0.30, 0.60),
     )
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -122,41 +123,47 @@ class Member:
 
 
 def starts_record(part: bytes) -> bool:
+    """Whether a candidate unpacks to a record header, as far as it goes."""
+    unpacker = zlib.decompressobj(31)
     try:
-        return zlib.decompressobj(31).decompress(part[:PROBE], 5) == b"WARC/"
+        found = unpacker.decompress(part[:PROBE], 5)
     except zlib.error:
         return False
+    return b"WARC/".startswith(found) and not (unpacker.eof and len(found) < 5)
 
 
 def members(parts: Iterator[bytes], first: bool) -> Iterator[tuple[str, bytes]]:
     """The records in a range, given its parts that each start like a gzip member.
 
     Gives ("record", data) for whole ones.  Unless the range is the ``first`` of
-    its file, what comes before its first record is a ("rest", raw) of an
-    earlier range's member, and a member without an end is ("rest", raw) too.
+    its file, what comes before its first whole record may be the ("rest", raw) of an
+    earlier range's member.  A member without an end is ("rest", raw) too.
     """
     current: Member | None = None
     before = not first
     for part in parts:
-        if current is not None:
-            try:
-                if current.add(part):
-                    yield "record", b"".join(current.data)
-                    current = None
+        for fresh in (False, True):
+            if fresh:
+                if not starts_record(part):
+                    if before and part != EMPTY:
+                        yield "rest", part
+                    break
+                current = Member()
+            if current is None:
                 continue
-            except zlib.error:
-                current = None
-        if starts_record(part):
-            before = False
-            current = Member()
             try:
                 if current.add(part):
                     yield "record", b"".join(current.data)
-                    current = None
+                    current, before = None, False
+                break
             except zlib.error:
+                # it was no member, or a broken one; this part may start the next
+                current.raw.pop()
+                if before and current.raw:
+                    yield "rest", b"".join(current.raw)
+                if before and fresh:
+                    yield "rest", part
                 current = None
-        elif before and part != EMPTY:
-            yield "rest", part
     if current is not None:
         yield "rest", b"".join(current.raw)
 
@@ -167,21 +174,26 @@ SCHEMA = (
 )
 
 
+def page_number(name: str | None) -> int | None:
+    """The page id in a record's name, if it is one of ``write_pages``."""
+    found = re.fullmatch(r"<urn:page:(-?[0-9]+)>", name or "")
+    return int(found[1]) if found else None
+
+
 def fields_of(data: bytes) -> dict[str, object]:
     """The columns of ``SCHEMA`` from one record."""
     head, _, block = data.partition(BREAK * 2)
     named = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[: int(named["Content-Length"])].partition(BREAK * 2)
-    number = lambda name: int(n) if (n := named.get(name, "").strip("<>").rpartition(":")[2]).isdecimal() or n[:1] == "-" else None  # noqa
     lengths = [line.split(b":")[1] for line in http.split(BREAK) if line.lower().startswith(b"content-length:")]
     whole = named["WARC-Type"] != "revisit"
     return {
-        "page_id": number("WARC-Record-ID"),
+        "page_id": page_number(named.get("WARC-Record-ID")),
         "record_type": named["WARC-Type"],
         "url": named.get("WARC-Target-URI"),
         "payload_bytes": len(payload) if whole or not lengths else int(lengths[0]),
         "payload_digest": digest_of(payload) if whole else named.get("WARC-Payload-Digest", "").removeprefix("sha1:"),
-        "refers_to": number("WARC-Refers-To"),
+        "refers_to": page_number(named.get("WARC-Refers-To")),
         "payload": payload if whole else None,
     }
 
