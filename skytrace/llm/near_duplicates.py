@@ -271,7 +271,13 @@ def likely_pairs(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
 
 
 def open_pairs(
-    entries: DataFrame, near: DataFrame, labels: DataFrame, sets: DataFrame, buckets: int, percent: int
+    entries: DataFrame,
+    touching: DataFrame,
+    near: DataFrame,
+    labels: DataFrame,
+    sets: DataFrame,
+    buckets: int,
+    percent: int,
 ) -> DataFrame:
     """Pairs that may link and that no class holds yet.
 
@@ -279,7 +285,7 @@ def open_pairs(
     Groups of one class are done.  The others are cut into parts of about
     ``BLOCK`` sets, and each pair of parts is counted in a task of its own.
     """
-    groups = components(near).select(F.col("node").alias("key"), F.col("label").alias("group"))
+    groups = components(touching).select(F.col("node").alias("key"), F.col("label").alias("group"))
     marked = groups.join(labels.select(F.col("node").alias("key"), "label"), "key", "left").select(
         "key", "group", F.coalesce("label", "key").alias("label")
     )
@@ -336,11 +342,19 @@ def near_duplicates(
 
     involved = entries.select("key").distinct()
     texts = set_texts(rows, words).join(involved, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")).checkpoint()
-    near = entries.where("key <> first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct().checkpoint()
+    touching = entries.where("key <> first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct().checkpoint()
+    # sets that differ much in size cannot overlap enough
+    near = (
+        touching.join(sets.select(F.col("key").alias("a"), F.col("size").alias("size_a")), "a")
+        .join(sets.select(F.col("key").alias("b"), F.col("size").alias("size_b")), "b")
+        .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+        .select("a", "b")
+        .checkpoint()
+    )
     links = linked(near, texts, words, percent).checkpoint()
     labels = components(links)
 
-    between = open_pairs(entries, near, labels, sets, buckets, percent)
+    between = open_pairs(entries, touching, near, labels, sets, buckets, percent)
     more = linked(between, texts, words, percent).checkpoint()
     if not more.isEmpty():
         labels = components(links.unionAll(more))
