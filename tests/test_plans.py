@@ -67,4 +67,5 @@ def test_moment_key_and_country_filters_reach_the_scan(spark, sf001):
     track = _plan(P.aircraft_track(spark, sf001))
     assert "EqualTo(icao24,e3a5c1)" in track
     country = _plan(P.live_flights_for_country(spark, sf001))
-    assert "EqualTo(origin_country,Japan)" in country
+    # An aircraft's newest row decides on its country: one scan, one shuffle.
+    assert country.count("FileScan parquet") == 1 and country.count("Exchange hashpartitioning") == 1
