@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytrace.llm.rows import stored
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -36,13 +38,13 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has whole numbers ``a`` and ``b`` without nulls; a link of a node
     with itself counts for nothing.  Links are redrawn as stars around ever
     smaller nodes until nothing changes, in few rounds even for long chains.
-    Each round is written to the checkpoint folder, and only a count and a sum
+    Each round is written to the shared work folder, and only a count and a sum
     reach the driver.
     """
-    links = links.where("a <> b").select("a", "b").distinct().checkpoint()
+    links = stored(links.where("a <> b").select("a", "b").distinct())
     before = None
     while True:
-        links = _stars(_stars(links, True), False).checkpoint()
+        links = stored(_stars(_stars(links, True), False))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("label")).unionAll(

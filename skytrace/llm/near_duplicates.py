@@ -6,13 +6,14 @@ overlap by at least ``percent`` of their union, and linked texts form classes.
 All sets are sorted in one order, rare shingles first.  Similar sets must then
 share some of the first few shingles of each, the *prefix*.  Texts whose prefix
 would meet many others get a longer one, and the longer both prefixes are, the
-more shingles they must share before the texts are compared.  The order comes from counts of all shingles in a table of fixed size: it steers the
-cost only, so shingles that share a counter do no harm.
+more shingles they must share before the texts are compared.  The order comes
+from counts of all shingles in a table of fixed size: it steers the cost only, so
+shingles that share a counter do no harm.
 
 Copies with equal sets are one entry from the start.  A shingle's entries are
 first compared with just one of them.  Then only sets that this has not brought
-into one class are counted against each other, in blocks of bounded size, and
-only pairs that share enough prefix shingles are listed and compared.
+into one class are counted against each other, shingle by shingle and in blocks
+of bounded size, and only pairs that share enough prefix shingles are compared.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from skytrace.llm import dealing
 from skytrace.llm.components import components
-from skytrace.llm.rows import quoted
+from skytrace.llm.rows import quoted, stored
 from skytrace.llm.textbytes import SPACED_WORDS, Texts, mix, shingles, slices
 from skytrace.settings import ship_code
 from skytrace.sources.tables import read_table
@@ -41,8 +42,10 @@ CHUNK_BITS = 16
 STEPS = 8
 #: a prefix is costly when its shingles are in this many times the mean number of texts
 COSTLY = 8
-#: sets of one group of candidates that are counted against each other in one task
+#: entries of one shingle that are counted against each other at a time
 BLOCK = 4096
+#: pairs held at a time while counting
+PAIRS = 1 << 20
 ENTRIES, ROWS = range(2)
 
 
@@ -225,93 +228,87 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a bigint, b bigint")
 
 
-PAIR_TYPES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+COUNTED = "a bigint, b bigint, shared bigint, needed bigint"
+COUNTED_TYPES = pa.schema([(n, pa.int64()) for n in ("a", "b", "shared", "needed")])
 
 
-def likely_pairs(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets of different classes that share enough prefix shingles.
+def shared_counts(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """How many of the group's shingles each pair of sets shares, and how many it must share in all.
 
     Shingles that two sets share beyond one of the prefixes are at most the
     rest of that set, so the others must be among the prefixes' shared ones.
+    Pairs of one class and pairs of too different sizes are left out.
     """
-    key, label, size, rest, part, other, block = (
-        group.column(n).to_numpy() for n in ("key", "label", "size", "rest", "part", "other", "block")
-    )
-    tokens = group.column("tokens").combine_chunks()
-    counts = tokens.value_lengths().to_numpy()
-    owner = np.repeat(np.arange(len(key)), counts)
-    # a set is in several blocks of its group, and each block is counted by itself
-    token = mix(tokens.flatten().to_numpy().view(np.uint64)) ^ mix(block[owner].view(np.uint64))
-    order = np.lexsort((owner, token))
-    token, owner = token[order], owner[order]
-    ends = np.searchsorted(token, token, "right")
-    mine = np.argsort(owner, kind="stable")
-    bounds = np.concatenate([[0], np.cumsum(counts)])
-    for i in range(len(key)):
-        places = mine[bounds[i] : bounds[i + 1]]
-        lengths = ends[places] - places - 1
-        if not lengths.any():
+    names = ("block", "size", "key", "label", "rest", "part", "low", "high")
+    block, size, key, label, rest, part, low, high = (group.column(n).to_numpy() for n in names)
+    order = np.lexsort((size, block))
+    block, size, key, label, rest = (v[order] for v in (block, size, key, label, rest))
+    part, one_part = part[order], (low == high)[order]
+    # partners of an entry are those after it, up to the largest size that can overlap enough
+    number = np.cumsum(np.concatenate([[0], block[1:] != block[:-1]]))
+    span = int(size.max()) + 2
+    largest = np.minimum(size * 100 // percent, span - 1)
+    lengths = np.searchsorted(number * span + size, number * span + largest, "right") - np.arange(len(key)) - 1
+    ends = np.cumsum(lengths)
+    begin = 0
+    while begin < len(key):
+        before = ends[begin] - lengths[begin]
+        end = max(begin + 1, int(np.searchsorted(ends, before + PAIRS, "right")))
+        some = lengths[begin:end]
+        i = np.repeat(np.arange(begin, end), some)
+        j = i + 1 + np.arange(len(i)) - np.repeat(ends[begin:end] - some - before, some)
+        begin = end
+        # entries of one part meet in the block of that part alone
+        good = (label[i] != label[j]) & ((part[i] != part[j]) | one_part[i])
+        i, j = i[good], j[good]
+        if not len(i):
             continue
-        starts = np.cumsum(lengths) - lengths
-        met, shared = np.unique(
-            owner[np.repeat(places + 1 - starts, lengths) + np.arange(lengths.sum())], return_counts=True
-        )
-        least = -(-percent * (size[i] + size[met]) // (100 + percent))
-        good = (
-            (label[met] != label[i])
-            & ((part[met] != part[i]) | (part[i] == other[i]))
-            & (np.minimum(size[met], size[i]) >= least)
-            & (shared + np.maximum(rest[met], rest[i]) >= least)
+        a, b = np.minimum(key[i], key[j]), np.maximum(key[i], key[j])
+        order = np.lexsort((b, a))
+        a, b, i, j = a[order], b[order], i[order], j[order]
+        first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+        i, j = i[first], j[first]
+        needed = -(-percent * (size[i] + size[j]) // (100 + percent)) - np.maximum(rest[i], rest[j])
+        shared = np.diff(np.concatenate([first, [len(a)]]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(v, pa.int64()) for v in (a[first], b[first], shared, needed)], schema=COUNTED_TYPES
         )
-        if good.any():
-            found = key[met[good]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(found, key[i])), pa.array(np.maximum(found, key[i]))], schema=PAIR_TYPES
-            )
 
 
 def open_pairs(
-    entries: DataFrame,
-    touching: DataFrame,
-    near: DataFrame,
-    labels: DataFrame,
-    sets: DataFrame,
-    buckets: int,
-    percent: int,
+    entries: DataFrame, near: DataFrame, labels: DataFrame, sets: DataFrame, buckets: int, percent: int
 ) -> DataFrame:
     """Pairs that may link and that no class holds yet.
 
-    Sets that share a prefix shingle, directly or over others, form a group.
-    Groups of one class are done.  The others are cut into parts of about
-    ``BLOCK`` sets, and each pair of parts is counted in a task of its own.
+    Only shingles whose sets are of several classes matter.  A shingle of many
+    sets is cut into parts of about ``BLOCK`` sets, and each pair of parts is a
+    block of its own, so that no task holds a common shingle whole.
     """
-    groups = components(touching).select(F.col("node").alias("key"), F.col("label").alias("group"))
-    marked = groups.join(labels.select(F.col("node").alias("key"), "label"), "key", "left").select(
-        "key", "group", F.coalesce("label", "key").alias("label")
+    marked = entries.join(labels.select(F.col("node").alias("key"), "label"), "key", "left").select(
+        "token", "key", F.coalesce("label", "key").alias("label")
     )
     mixed = (
-        marked.groupBy("group")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"))
-        .where("low <> high")
-        .select("group", F.ceil(F.col("members") / BLOCK).cast("long").alias("parts"))
+        marked.groupBy("token")
+        .agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("members"))
+        .where("least <> most")
+        .select("token", F.ceil(F.col("members") / BLOCK).cast("long").alias("parts"))
     )
-    prefix = entries.groupBy("key").agg(F.collect_set("token").alias("tokens"))
-    part, other = F.col("part"), F.col("with")
     dealt = (
-        marked.join(mixed, "group")
+        marked.join(mixed, "token")
         .join(sets, "key")
-        .join(prefix, "key")
         .withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .withColumn("block", F.xxhash64("group", F.least(part, other), F.greatest(part, other)))
-        .withColumn("other", other)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("low", F.least("part", "other"))
+        .withColumn("high", F.greatest("part", "other"))
+        .withColumn("block", F.xxhash64("token", "low", "high"))
+        .select("block", "size", "key", "label", "rest", "part", "low", "high")
     )
-    pairs = dealt.groupBy(F.pmod("block", F.lit(buckets))).applyInArrow(
-        lambda group: pa.Table.from_batches(list(likely_pairs(group, percent)), schema=PAIR_TYPES),
-        "a bigint, b bigint",
+    counted = dealt.groupBy(F.pmod("block", F.lit(buckets))).applyInArrow(
+        lambda group: pa.Table.from_batches(list(shared_counts(group, percent)), schema=COUNTED_TYPES), COUNTED
     )
+    pairs = counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed"))
     done = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return pairs.distinct().join(done, ["a", "b"], "left_anti")
+    return pairs.where("shared >= needed").select("a", "b").join(done, ["a", "b"], "left_anti")
 
 
 def near_duplicates(
@@ -333,31 +330,39 @@ def near_duplicates(
     dealt = rows.mapInArrow(
         lambda batches: deal_prefixes(batches, buckets, counts.value, words, percent), dealing.SCHEMA
     )
-    found = dealt.groupBy("bucket").applyInArrow(
-        lambda group: pa.Table.from_batches(list(shared_tokens(group)), schema=FOUND_TYPES), FOUND
-    ).checkpoint()
+    found = stored(
+        dealt.groupBy("bucket").applyInArrow(
+            lambda group: pa.Table.from_batches(list(shared_tokens(group)), schema=FOUND_TYPES), FOUND
+        )
+    )
     every = found.where(F.col("kind") == ROWS).select("id", "key", "size", "rest")
-    sets = every.groupBy("key").agg(F.max("size").alias("size"), F.max("rest").alias("rest"))
     entries = found.where(F.col("kind") == ENTRIES).select("token", "key", "first")
-
     involved = entries.select("key").distinct()
-    texts = set_texts(rows, words).join(involved, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")).checkpoint()
-    touching = entries.where("key <> first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct().checkpoint()
-    # sets that differ much in size cannot overlap enough
-    near = (
-        touching.join(sets.select(F.col("key").alias("a"), F.col("size").alias("size_a")), "a")
-        .join(sets.select(F.col("key").alias("b"), F.col("size").alias("size_b")), "b")
-        .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+    sets = stored(
+        every.join(involved, "key", "left_semi")
+        .groupBy("key")
+        .agg(F.max("size").alias("size"), F.max("rest").alias("rest"))
+    )
+    texts = stored(
+        set_texts(rows, words).join(sets, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    )
+
+    # the pairs with a shingle's first set that its firsts alone show to share enough; others come later
+    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    near = stored(
+        entries.where("key <> first")
+        .groupBy(F.col("first").alias("a"), F.col("key").alias("b"))
+        .agg(F.count("*").alias("shared"))
+        .join(sets.select(*(F.col(n).alias(m) for n, m in (("key", "a"), ("size", "size_a"), ("rest", "rest_a")))), "a")
+        .join(sets.select(*(F.col(n).alias(m) for n, m in (("key", "b"), ("size", "size_b"), ("rest", "rest_b")))), "b")
+        .where((F.least("size_a", "size_b") >= least) & (F.col("shared") + F.greatest("rest_a", "rest_b") >= least))
         .select("a", "b")
-        .checkpoint()
     )
-    links = linked(near, texts, words, percent).checkpoint()
-    labels = components(links)
+    labels = components(linked(near, texts, words, percent))
 
-    between = open_pairs(entries, touching, near, labels, sets, buckets, percent)
-    more = linked(between, texts, words, percent).checkpoint()
+    more = stored(linked(open_pairs(entries, near, labels, sets, buckets, percent), texts, words, percent))
     if not more.isEmpty():
-        labels = components(links.unionAll(more))
+        labels = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionAll(more))
 
     labelled = every.where("size > 0").join(labels, F.col("key") == F.col("node"), "left").select(
         "id", "size", F.coalesce("label", "key").alias("label")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from skytrace.llm.textbytes import Texts, slices
-from skytrace.settings import ship_code
+from skytrace.settings import fresh_dir, ship_code
 
 #: values of the added columns, in any form that ``pyarrow.array`` takes
 Columns = Mapping[str, object]
@@ -19,6 +19,16 @@ def quoted(names: list[str]) -> list[str]:
     return [f"`{name.replace('`', '``')}`" for name in names]
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """The same rows read from a table in the shared work folder.
+
+    Written once and compressed, it outlives lost executors, and joins know its size.
+    """
+    path = fresh_dir(frame.sparkSession, "corpus")
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def with_columns(
     docs: DataFrame,
     text: str,
