@@ -11,9 +11,9 @@ from counts of all shingles in a table of fixed size: it steers the cost only, s
 shingles that share a counter do no harm.
 
 Copies with equal sets are one entry from the start.  A shingle's entries are
-first compared with just one of them.  Then only sets that this has not brought
-into one class are counted against each other, shingle by shingle and in blocks
-of bounded size, and only pairs that share enough prefix shingles are compared.
+first compared with just a few of them.  Then only sets that this has not brought
+into one class are counted against each other, in blocks of bounded size, and
+only pairs that share enough prefix shingles are compared.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +43,15 @@ CHUNK_BITS = 16
 STEPS = 8
 #: a prefix is costly when its shingles are in this many times the mean number of texts
 COSTLY = 8
-#: entries of one shingle that are counted against each other at a time
-BLOCK = 4096
+#: sets of one group that are counted against each other at a time
+BLOCK = 2048
+#: pairs of texts that are unpacked at a time
+UNPACKED = 256
 #: pairs held at a time while counting
 PAIRS = 1 << 20
-ENTRIES, ROWS = range(2)
+#: sets of each shingle that all its others are compared with at first
+HUBS = 4
+ENTRIES, ROWS, SPOKES = range(3)
 
 
 class Sets:
@@ -142,9 +147,9 @@ def deal_prefixes(
             )
 
 
-FOUND = "kind int, id bigint, key bigint, token bigint, first bigint, size bigint, rest bigint"
+FOUND = "kind int, id bigint, key bigint, token bigint, hub bigint, size bigint, rest bigint"
 FOUND_TYPES = pa.schema(
-    [("kind", pa.int32()), *((n, pa.int64()) for n in ("id", "key", "token", "first", "size", "rest"))]
+    [("kind", pa.int32()), *((n, pa.int64()) for n in ("id", "key", "token", "hub", "size", "rest"))]
 )
 
 
@@ -160,7 +165,7 @@ def found_rows(kind: int, count: int, **columns: object) -> pa.RecordBatch:
 
 
 def shared_tokens(group: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The rows of a bucket, and its prefix shingles that several sets have."""
+    """The rows of a bucket, its prefix shingles that several sets have, and pairs of these sets with hubs."""
     for table in dealing.opened(group, ROWS):
         columns = {n: table.column(n).combine_chunks() for n in ("id", "key", "size", "rest")}
         yield found_rows(ROWS, table.num_rows, **columns)
@@ -181,23 +186,41 @@ def shared_tokens(group: pa.Table) -> Iterator[pa.RecordBatch]:
     token, key = token[new], key[new]
     firsts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
     sizes = np.diff(np.concatenate([firsts, [len(token)]]))
-    first = np.repeat(key[firsts], sizes)
     kept = np.repeat(sizes, sizes) > 1
-    yield found_rows(ENTRIES, int(kept.sum()), token=token[kept], key=key[kept], first=first[kept])
+    spokes = []
+    for turn in range(HUBS):
+        # the same few sets come first for most shingles of a group, so pairs repeat and are few
+        order = np.lexsort((mix(key.view(np.uint64) ^ np.uint64(turn)), token))
+        hub = np.repeat(key[order][firsts], sizes)
+        if turn == 0:
+            yield found_rows(ENTRIES, int(kept.sum()), token=token[kept], key=key[kept], hub=hub[kept])
+        apart = hub != key
+        spokes.append(np.stack([np.minimum(hub, key)[apart], np.maximum(hub, key)[apart]]))
+    hub, key = np.concatenate(spokes, axis=1)
+    order = np.lexsort((key, hub))
+    hub, key = hub[order], key[order]
+    new = np.ones(len(hub), dtype=bool)
+    new[1:] = (hub[1:] != hub[:-1]) | (key[1:] != key[:-1])
+    yield found_rows(SPOKES, int(new.sum()), hub=hub[new], key=key[new])
 
 
 def set_texts(rows: DataFrame, words: int) -> DataFrame:
-    """The key of each text's set beside the text."""
+    """The key of each text's set beside the text, which is packed as it will travel."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
             for low, high, texts in slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(Sets(texts, words).keys), batch.column(0).slice(low, high - low)],
-                    names=["key", "text"],
-                )
+                plain = batch.column(0).slice(low, high - low).to_pylist()
+                packed = pa.array([pack((text or "").encode()) for text in plain], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(Sets(texts, words).keys), packed], names=["key", "text"])
+
+    return rows.select("text").mapInArrow(keyed, "key bigint, text binary")
+
 
-    return rows.select("text").mapInArrow(keyed, "key bigint, text string")
+def unpacked(packed: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(text) for text in packed.to_pylist()], pa.binary()).cast(pa.string())
 
 
 def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -205,24 +228,28 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     named = [texts.select(F.col("key").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab"]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high, texts in slices(batch.column("text_a")):
-                part = batch.slice(low, high - low)
-                left = Sets(texts, words)
-                at = 0
-                for begin, end, others in slices(part.column("text_b")):
-                    right = Sets(others, words)
-                    chosen = slice(left.first[begin], left.first[end])
-                    mine = mix(left.text[chosen].astype(np.uint64)) ^ left.hashes[chosen]
-                    other = mix(right.text.astype(np.uint64) + np.uint64(begin)) ^ right.hashes
-                    common = left.text[chosen][np.isin(mine, other)] - begin
-                    shared = np.bincount(common, minlength=end - begin)
-                    union = left.sizes[begin:end] + right.sizes - shared
-                    good = np.flatnonzero(100 * shared >= percent * union) + begin
-                    at = pa.array(good)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("a").take(at), part.column("b").take(at)], names=["a", "b"]
-                    )
+        for whole in batches:
+            for start in range(0, whole.num_rows, UNPACKED):
+                yield from overlapping(whole.slice(start, UNPACKED))
+
+    def overlapping(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        text_b = unpacked(batch.column("text_b"))
+        for low, high, texts in slices(unpacked(batch.column("text_a"))):
+            part = batch.slice(low, high - low)
+            left = Sets(texts, words)
+            for begin, end, others in slices(text_b.slice(low, high - low)):
+                right = Sets(others, words)
+                chosen = slice(left.first[begin], left.first[end])
+                mine = mix(left.text[chosen].astype(np.uint64)) ^ left.hashes[chosen]
+                other = mix(right.text.astype(np.uint64) + np.uint64(begin)) ^ right.hashes
+                common = left.text[chosen][np.isin(mine, other)] - begin
+                shared = np.bincount(common, minlength=end - begin)
+                union = left.sizes[begin:end] + right.sizes - shared
+                good = np.flatnonzero(100 * shared >= percent * union) + begin
+                at = pa.array(good)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a").take(at), part.column("b").take(at)], names=["a", "b"]
+                )
 
     both = pairs.join(named[0], "a").join(named[1], "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a bigint, b bigint")
@@ -233,45 +260,50 @@ COUNTED_TYPES = pa.schema([(n, pa.int64()) for n in ("a", "b", "shared", "needed
 
 
 def shared_counts(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
-    """How many of the group's shingles each pair of sets shares, and how many it must share in all.
+    """How many shingles of its block each pair of sets shares, and how many it must share in all.
 
     Shingles that two sets share beyond one of the prefixes are at most the
     rest of that set, so the others must be among the prefixes' shared ones.
-    Pairs of one class and pairs of too different sizes are left out.
+    Pairs that cannot get there with all their shingles in other blocks are left
+    out, as are pairs of one class and pairs of too different sizes.
     """
-    names = ("block", "size", "key", "label", "rest", "part", "low", "high")
-    block, size, key, label, rest, part, low, high = (group.column(n).to_numpy() for n in names)
-    order = np.lexsort((size, block))
-    block, size, key, label, rest = (v[order] for v in (block, size, key, label, rest))
-    part, one_part = part[order], (low == high)[order]
-    # partners of an entry are those after it, up to the largest size that can overlap enough
-    number = np.cumsum(np.concatenate([[0], block[1:] != block[:-1]]))
-    span = int(size.max()) + 2
-    largest = np.minimum(size * 100 // percent, span - 1)
-    lengths = np.searchsorted(number * span + size, number * span + largest, "right") - np.arange(len(key)) - 1
-    ends = np.cumsum(lengths)
+    names = ("block", "token", "key", "size", "label", "rest", "entries", "part", "low", "high")
+    columns = [group.column(n).to_numpy() for n in names]
+    order = np.lexsort((columns[2], columns[1], columns[0]))
+    block, token, key, size, label, rest, entries, part, low, high = (column[order] for column in columns)
+    one_part = low == high
+    last = np.flatnonzero(np.concatenate([(block[1:] != block[:-1]) | (token[1:] != token[:-1]), [True]]))
+    partners = last[np.searchsorted(last, np.arange(len(key)))] - np.arange(len(key))
+
+    # entries of one set in one block follow each other, and are counted at one time
+    by_set = np.lexsort((key, block))
+    new = (block[by_set][1:] != block[by_set][:-1]) | (key[by_set][1:] != key[by_set][:-1])
+    bounds = np.flatnonzero(np.concatenate([[True], new, [True]]))
+    number = np.empty(len(key), np.int64)
+    number[by_set] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    elsewhere = entries - np.diff(bounds)[number]
+    ends = np.concatenate([[0], np.cumsum(partners[by_set])])[bounds]
     begin = 0
-    while begin < len(key):
-        before = ends[begin] - lengths[begin]
-        end = max(begin + 1, int(np.searchsorted(ends, before + PAIRS, "right")))
-        some = lengths[begin:end]
-        i = np.repeat(np.arange(begin, end), some)
-        j = i + 1 + np.arange(len(i)) - np.repeat(ends[begin:end] - some - before, some)
+    while begin < len(bounds) - 1:
+        end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + PAIRS, "right")) - 1)
+        some = by_set[bounds[begin] : bounds[end]]
         begin = end
-        # entries of one part meet in the block of that part alone
-        good = (label[i] != label[j]) & ((part[i] != part[j]) | one_part[i])
+        lengths = partners[some]
+        i = np.repeat(some, lengths)
+        j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        # sets of one part meet in the block of that part alone
+        good = (
+            (label[i] != label[j])
+            & ((part[i] != part[j]) | one_part[i])
+            & (np.minimum(size[i], size[j]) * 100 >= np.maximum(size[i], size[j]) * percent)
+        )
         i, j = i[good], j[good]
-        if not len(i):
-            continue
-        a, b = np.minimum(key[i], key[j]), np.maximum(key[i], key[j])
-        order = np.lexsort((b, a))
-        a, b, i, j = a[order], b[order], i[order], j[order]
-        first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+        _, first, shared = np.unique(number[i] * len(bounds) + number[j], return_index=True, return_counts=True)
         i, j = i[first], j[first]
         needed = -(-percent * (size[i] + size[j]) // (100 + percent)) - np.maximum(rest[i], rest[j])
-        shared = np.diff(np.concatenate([first, [len(a)]]))
+        likely = shared + np.minimum(elsewhere[i], elsewhere[j]) >= needed
         yield pa.RecordBatch.from_arrays(
-            [pa.array(v, pa.int64()) for v in (a[first], b[first], shared, needed)], schema=COUNTED_TYPES
+            [pa.array(v[likely], pa.int64()) for v in (key[i], key[j], shared, needed)], schema=COUNTED_TYPES
         )
 
 
@@ -280,35 +312,34 @@ def open_pairs(
 ) -> DataFrame:
     """Pairs that may link and that no class holds yet.
 
-    Only shingles whose sets are of several classes matter.  A shingle of many
-    sets is cut into parts of about ``BLOCK`` sets, and each pair of parts is a
-    block of its own, so that no task holds a common shingle whole.
+    Only shingles whose sets are of several classes matter.  Those with the
+    same hub form a group.  A group of many sets is cut into parts of about
+    ``BLOCK`` sets, and each pair of parts is a block of its own.
     """
     marked = entries.join(labels.select(F.col("node").alias("key"), "label"), "key", "left").select(
-        "token", "key", F.coalesce("label", "key").alias("label")
+        "token", "hub", "key", F.coalesce("label", "key").alias("label")
     )
     mixed = (
-        marked.groupBy("token")
-        .agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("members"))
-        .where("least <> most")
-        .select("token", F.ceil(F.col("members") / BLOCK).cast("long").alias("parts"))
+        marked.groupBy("token").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
     )
+    held = stored(marked.join(mixed.select("token"), "token", "left_semi"))
+    parts = held.groupBy("hub").agg(F.ceil(F.count_distinct("key") / BLOCK).cast("long").alias("parts"))
     dealt = (
-        marked.join(mixed, "token")
+        held.join(parts, "hub")
+        .join(held.groupBy("key").agg(F.count("*").alias("entries")), "key")
         .join(sets, "key")
         .withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .withColumn("low", F.least("part", "other"))
         .withColumn("high", F.greatest("part", "other"))
-        .withColumn("block", F.xxhash64("token", "low", "high"))
-        .select("block", "size", "key", "label", "rest", "part", "low", "high")
+        .withColumn("block", F.xxhash64("hub", "low", "high"))
+        .select("block", "token", "key", "size", "label", "rest", "entries", "part", "low", "high")
     )
     counted = dealt.groupBy(F.pmod("block", F.lit(buckets))).applyInArrow(
         lambda group: pa.Table.from_batches(list(shared_counts(group, percent)), schema=COUNTED_TYPES), COUNTED
     )
     pairs = counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed"))
-    done = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return pairs.where("shared >= needed").select("a", "b").join(done, ["a", "b"], "left_anti")
+    return pairs.where("shared >= needed").select("a", "b").join(near, ["a", "b"], "left_anti")
 
 
 def near_duplicates(
@@ -336,7 +367,7 @@ def near_duplicates(
         )
     )
     every = found.where(F.col("kind") == ROWS).select("id", "key", "size", "rest")
-    entries = found.where(F.col("kind") == ENTRIES).select("token", "key", "first")
+    entries = found.where(F.col("kind") == ENTRIES).select("token", "hub", "key")
     involved = entries.select("key").distinct()
     sets = stored(
         every.join(involved, "key", "left_semi")
@@ -347,20 +378,21 @@ def near_duplicates(
         set_texts(rows, words).join(sets, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
     )
 
-    # the pairs with a shingle's first set that its firsts alone show to share enough; others come later
-    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    # sets that differ much in size cannot overlap enough
+    size_a, size_b = (sets.select(F.col("key").alias(n), F.col("size").alias(f"size_{n}")) for n in "ab")
     near = stored(
-        entries.where("key <> first")
-        .groupBy(F.col("first").alias("a"), F.col("key").alias("b"))
-        .agg(F.count("*").alias("shared"))
-        .join(sets.select(*(F.col(n).alias(m) for n, m in (("key", "a"), ("size", "size_a"), ("rest", "rest_a")))), "a")
-        .join(sets.select(*(F.col(n).alias(m) for n, m in (("key", "b"), ("size", "size_b"), ("rest", "rest_b")))), "b")
-        .where((F.least("size_a", "size_b") >= least) & (F.col("shared") + F.greatest("rest_a", "rest_b") >= least))
+        found.where(F.col("kind") == SPOKES)
+        .select(F.col("hub").alias("a"), F.col("key").alias("b"))
+        .distinct()
+        .join(size_a, "a")
+        .join(size_b, "b")
+        .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
         .select("a", "b")
     )
     labels = components(linked(near, texts, words, percent))
 
-    more = stored(linked(open_pairs(entries, near, labels, sets, buckets, percent), texts, words, percent))
+    between = stored(open_pairs(entries, near, labels, sets, buckets, percent))
+    more = stored(linked(between, texts, words, percent))
     if not more.isEmpty():
         labels = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionAll(more))
 
