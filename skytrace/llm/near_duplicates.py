@@ -10,10 +10,12 @@ more shingles they must share before the texts are compared.  The order comes
 from counts of all shingles in a table of fixed size: it steers the cost only, so
 shingles that share a counter do no harm.
 
-Copies with equal sets are one entry from the start.  A shingle's entries are
-first compared with just a few of them.  Then only sets that this has not brought
-into one class are counted against each other, in blocks of bounded size, and
-only pairs that share enough prefix shingles are compared.
+Copies with equal sets are one entry from the start.  A shingle's entries first
+meet just a few *hubs* among them; half of these are the sets with the most
+widespread shingles, as edited copies resemble their common source more than each
+other.  Then only sets that this has not brought into one class are counted against
+each other, in blocks of bounded size.  Either way only pairs that share enough
+prefix shingles are compared.
 """
 
 from __future__ import annotations
@@ -103,8 +105,10 @@ def shingle_counts(rows: DataFrame, words: int) -> np.ndarray:
     return out.reshape(-1)
 
 
-def prefixes(sets: Sets, counts: np.ndarray, mean: float, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the prefix shingles of all sets, and how many shingles each set has beyond."""
+def prefixes(
+    sets: Sets, counts: np.ndarray, mean: float, percent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the prefix shingles of all sets; per set, how many shingles lie beyond and how widespread it is."""
     steps = counts[(sets.hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
     order = np.argsort(steps, kind="stable")
     order = order[np.argsort(sets.text[order], kind="stable")]
@@ -115,7 +119,8 @@ def prefixes(sets: Sets, counts: np.ndarray, mean: float, percent: int) -> tuple
     met = np.bincount(sets.text[base], np.exp2(steps[order][base] / STEPS), len(sets.sizes))
     cost = np.log2(np.maximum(1, met / np.maximum(shortest, 1) / (COSTLY * mean)))
     length = np.minimum(sets.sizes, shortest + (sets.sizes * cost / 32).astype(np.int64))
-    return order[place < length[sets.text]], sets.sizes - length
+    spread = np.bincount(sets.text[base], steps[order][base], len(sets.sizes)) / np.maximum(shortest, 1)
+    return order[place < length[sets.text]], sets.sizes - length, spread.astype(np.uint8)
 
 
 def deal_prefixes(
@@ -125,7 +130,7 @@ def deal_prefixes(
     for batch in batches:
         for low, high, texts in slices(batch.column(1), 2 << 20):
             sets = Sets(texts, words)
-            at, rest = prefixes(sets, counts, mean, percent)
+            at, rest, spread = prefixes(sets, counts, mean, percent)
             ids = batch.column(0).slice(low, high - low)
             yield from dealing.deal(
                 (sets.keys.view(np.uint64) % np.uint64(buckets)).astype(np.int64),
@@ -139,11 +144,13 @@ def deal_prefixes(
             single = np.zeros(len(texts), dtype=bool)
             single[lone] = True
             at = at[single[sets.text[at]]]
-            token, key = sets.hashes[at], sets.keys[sets.text[at]]
+            token, key, wide = sets.hashes[at], sets.keys[sets.text[at]], spread[sets.text[at]]
             yield from dealing.deal(
                 (token % np.uint64(buckets)).astype(np.int64),
                 ENTRIES,
-                lambda o, token=token, key=key: {"token": token[o].view(np.int64), "key": key[o]},
+                lambda o, token=token, key=key, wide=wide: {
+                    "token": token[o].view(np.int64), "key": key[o], "spread": wide[o],
+                },
             )
 
 
@@ -165,43 +172,51 @@ def found_rows(kind: int, count: int, **columns: object) -> pa.RecordBatch:
 
 
 def shared_tokens(group: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The rows of a bucket, its prefix shingles that several sets have, and pairs of these sets with hubs."""
+    """The rows of a bucket, its prefix shingles that several sets have, and pairs of these sets with hubs.
+
+    A pair's ``size`` is the number of shingles at which the two met.
+    """
     for table in dealing.opened(group, ROWS):
         columns = {n: table.column(n).combine_chunks() for n in ("id", "key", "size", "rest")}
         yield found_rows(ROWS, table.num_rows, **columns)
-    entries = dealing.joined(dealing.opened(group, ENTRIES), ["token", "key"])
+    entries = dealing.joined(dealing.opened(group, ENTRIES), ["token", "key", "spread"])
     order = np.argsort(entries["token"])
-    token, key = entries["token"][order], entries["key"][order]
+    token, key, spread = (entries[n][order] for n in ("token", "key", "spread"))
     again = token[1:] == token[:-1]
     several = np.zeros(len(token), dtype=bool)
     several[1:] |= again
     several[:-1] |= again
-    token, key = token[several], key[several]
+    token, key, spread = token[several], key[several], spread[several].astype(np.int64)
     if not len(token):
         return
     order = np.lexsort((key, token))
-    token, key = token[order], key[order]
+    token, key, spread = token[order], key[order], spread[order]
     new = np.ones(len(token), dtype=bool)
     new[1:] = (token[1:] != token[:-1]) | (key[1:] != key[:-1])
-    token, key = token[new], key[new]
+    token, key, spread = token[new], key[new], spread[new]
     firsts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
     sizes = np.diff(np.concatenate([firsts, [len(token)]]))
     kept = np.repeat(sizes, sizes) > 1
+    place = np.repeat(np.arange(len(sizes)), sizes)
     spokes = []
     for turn in range(HUBS):
         # the same few sets come first for most shingles of a group, so pairs repeat and are few
-        order = np.lexsort((mix(key.view(np.uint64) ^ np.uint64(turn)), token))
+        rank = -spread if turn < HUBS // 2 else np.zeros_like(spread)
+        order = np.lexsort((mix(key.view(np.uint64) ^ np.uint64(turn)), rank, token))
         hub = np.repeat(key[order][firsts], sizes)
         if turn == 0:
             yield found_rows(ENTRIES, int(kept.sum()), token=token[kept], key=key[kept], hub=hub[kept])
         apart = hub != key
-        spokes.append(np.stack([np.minimum(hub, key)[apart], np.maximum(hub, key)[apart]]))
-    hub, key = np.concatenate(spokes, axis=1)
-    order = np.lexsort((key, hub))
-    hub, key = hub[order], key[order]
-    new = np.ones(len(hub), dtype=bool)
-    new[1:] = (hub[1:] != hub[:-1]) | (key[1:] != key[:-1])
-    yield found_rows(SPOKES, int(new.sum()), hub=hub[new], key=key[new])
+        spokes.append(np.stack([np.minimum(hub, key)[apart], np.maximum(hub, key)[apart], place[apart]]))
+    hub, key, place = np.concatenate(spokes, axis=1)
+    order = np.lexsort((place, key, hub))
+    hub, key, place = hub[order], key[order], place[order]
+    pair = np.ones(len(hub), dtype=bool)
+    pair[1:] = (hub[1:] != hub[:-1]) | (key[1:] != key[:-1])
+    met = pair.copy()
+    met[1:] |= place[1:] != place[:-1]
+    times = np.bincount(np.cumsum(pair)[met] - 1, minlength=int(pair.sum()))
+    yield found_rows(SPOKES, int(pair.sum()), hub=hub[pair], key=key[pair], size=times)
 
 
 def set_texts(rows: DataFrame, words: int) -> DataFrame:
@@ -223,8 +238,12 @@ def unpacked(packed: pa.Array) -> pa.Array:
     return pa.array([unpack(text) for text in packed.to_pylist()], pa.binary()).cast(pa.string())
 
 
-def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs ``a``, ``b`` whose sets overlap enough."""
+def linked(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs ``a``, ``b`` whose sets overlap enough.  Only texts that occur in pairs travel."""
+    paired = pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")).distinct()
+    texts = stored(
+        set_texts(rows, words).join(paired, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    )
     named = [texts.select(F.col("key").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab"]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -374,26 +393,29 @@ def near_duplicates(
         .groupBy("key")
         .agg(F.max("size").alias("size"), F.max("rest").alias("rest"))
     )
-    texts = stored(
-        set_texts(rows, words).join(sets, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    side_a, side_b = (
+        sets.select(F.col("key").alias(n), F.col("size").alias(f"size_{n}"), F.col("rest").alias(f"rest_{n}"))
+        for n in "ab"
     )
-
-    # sets that differ much in size cannot overlap enough
-    size_a, size_b = (sets.select(F.col("key").alias(n), F.col("size").alias(f"size_{n}")) for n in "ab")
+    # pairs that met at too few hubs' shingles are left to the full count below
     near = stored(
         found.where(F.col("kind") == SPOKES)
-        .select(F.col("hub").alias("a"), F.col("key").alias("b"))
-        .distinct()
-        .join(size_a, "a")
-        .join(size_b, "b")
+        .groupBy(F.col("hub").alias("a"), F.col("key").alias("b"))
+        .agg(F.sum("size").alias("shared"))
+        .join(side_a, "a")
+        .join(side_b, "b")
         .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+        .where(
+            (F.col("shared") + F.greatest("rest_a", "rest_b")) * (100 + percent)
+            >= (F.col("size_a") + F.col("size_b")) * percent
+        )
         .select("a", "b")
     )
-    labels = components(linked(near, texts, words, percent))
+    labels = components(linked(near, rows, words, percent))
 
     between = stored(open_pairs(entries, near, labels, sets, buckets, percent))
-    more = stored(linked(between, texts, words, percent))
-    if not more.isEmpty():
+    if not between.isEmpty():
+        more = linked(between, rows, words, percent)
         labels = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionAll(more))
 
     labelled = every.where("size > 0").join(labels, F.col("key") == F.col("node"), "left").select(
