@@ -53,6 +53,10 @@ UNPACKED = 256
 PAIRS = 1 << 20
 #: sets of each shingle that all its others are compared with at first
 HUBS = 4
+#: bits of the sieve that holds back texts without a partner; sent to all tasks
+SIEVE_BITS = 25
+#: bits in one value of Spark's bitmap functions
+BITMAP_BITS = 15
 ENTRIES, ROWS, SPOKES = range(3)
 
 
@@ -219,18 +223,43 @@ def shared_tokens(group: pa.Table) -> Iterator[pa.RecordBatch]:
     yield found_rows(SPOKES, int(pair.sum()), hub=hub[pair], key=key[pair], size=times)
 
 
-def set_texts(rows: DataFrame, words: int) -> DataFrame:
-    """The key of each text's set beside the text, which is packed as it will travel."""
+def sieve(keys: DataFrame) -> np.ndarray:
+    """Bytes of a bit table of fixed size in which the bit of each given ``key`` is set."""
+    place = F.pmod("key", F.lit(1 << SIEVE_BITS)) + 1
+    maps = keys.groupBy(F.bitmap_bucket_number(place).alias("chunk")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    out = np.zeros((1 << SIEVE_BITS - BITMAP_BITS, 1 << BITMAP_BITS - 3), dtype=np.uint8)
+    for row in maps.toLocalIterator():
+        out[row.chunk - 1] = np.frombuffer(row.bits, np.uint8)
+    return out.reshape(-1)
+
+
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & ((1 << SIEVE_BITS) - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def set_texts(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """One text for each ``key`` of a set in ``wanted``, packed as it will travel.
+
+    The sieve keeps most other texts from being shuffled.  The more keys are
+    wanted the more it lets through; the join then drops the rest.
+    """
+    bits = rows.sparkSession.sparkContext.broadcast(sieve(wanted))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor().compress
         for batch in batches:
             for low, high, texts in slices(batch.column(0)):
-                plain = batch.column(0).slice(low, high - low).to_pylist()
+                keys = Sets(texts, words).keys
+                at = pa.array(np.flatnonzero(passes(bits.value, keys)))
+                plain = batch.column(0).slice(low, high - low).take(at).to_pylist()
                 packed = pa.array([pack((text or "").encode()) for text in plain], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(Sets(texts, words).keys), packed], names=["key", "text"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys).take(at), packed], names=["key", "text"])
 
-    return rows.select("text").mapInArrow(keyed, "key bigint, text binary")
+    found = rows.select("text").mapInArrow(keyed, "key bigint, text binary")
+    return found.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
 
 
 def unpacked(packed: pa.Array) -> pa.Array:
@@ -241,9 +270,7 @@ def unpacked(packed: pa.Array) -> pa.Array:
 def linked(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Those pairs ``a``, ``b`` whose sets overlap enough.  Only texts that occur in pairs travel."""
     paired = pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")).distinct()
-    texts = stored(
-        set_texts(rows, words).join(paired, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    )
+    texts = stored(set_texts(rows, paired, words))
     named = [texts.select(F.col("key").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab"]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
