@@ -4,6 +4,10 @@ Repetitive text compresses far better than prose and random text hardly at
 all.  Each text is compressed whole and in fixed chunks with zstandard; a text
 is rejected when its ratio (compressed by plain bytes) leaves the band for its
 length.  Short texts compress less, so each length has limits of its own.
+
+The lower limits only catch repetition: they lie under the ratios of real prose
+in scripts of one, two and three bytes a letter, and above most texts that say
+every word five times.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ class Band:
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the rules; the defaults suit prose in Latin scripts."""
+    """Limits of the rules."""
 
     min_words: int = 10
     window: int = 5
@@ -44,11 +48,11 @@ class Rules:
     level: int = 3
     bands: tuple[Band, ...] = (
         Band(0, 0.0, 9.0),
-        Band(200, 0.38, 0.92),
-        Band(1000, 0.42, 0.70),
-        Band(4000, 0.39, 0.62),
-        Band(16000, 0.37, 0.60),
-        Band(64000, 0.30, 0.60),
+        Band(200, 0.33, 0.92),
+        Band(1000, 0.20, 0.70),
+        Band(4000, 0.18, 0.62),
+        Band(16000, 0.16, 0.60),
+        Band(64000, 0.14, 0.60),
     )
 
 

@@ -35,6 +35,29 @@ def test_quality_rules(spark, docs):
     assert not quality_rules.judge(spark.createDataFrame([(1, " ".join(re.findall(".{9}", random_text)))], SCHEMA)).first().kept
 
 
+REAL_TEXTS = [
+    *(f"/usr/share/common-licenses/{name}" for name in ("GPL-3", "LGPL-2.1", "Apache-2.0")),
+    "/usr/share/gnupg/help.ru.txt",
+    "/usr/share/vim/vim90/tutor/tutor.uk.utf-8",
+]
+
+
+@pytest.mark.parametrize("path", REAL_TEXTS)
+def test_real_prose_passes_the_quality_rules(spark, path):
+    if not os.path.exists(path):
+        pytest.skip(f"no {path}")
+    with open(path, encoding="utf-8") as file:
+        text = file.read()
+    assert quality_rules.judge(spark.createDataFrame([(1, text)], SCHEMA)).first().kept
+
+
+def test_texts_that_repeat_every_word_fail(spark):
+    # made-up repetition that no window of words shows twice
+    rows = [(size, " ".join(" ".join([word] * 5) for word in prose(size, size).split())) for size in (20, 60, 300, 1200)]
+    found = quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not any(r.base_failed or r.kept for r in found)
+
+
 ITEMS = [(1, prose(50, 30)), (2, prose(51, 12)), (3, "Short item"), (4, prose(50, 30)), (5, ""), (6, None), (None, prose(52, 20)), (7, "lone")]
 
 
