@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm import decontamination, disclosure, near_duplicates, packing, quality_rules
+from skytrace.llm.rows import stored
 from skytrace.settings import fresh_dir
 from skytrace.sources.tables import read_table
 
@@ -26,10 +27,28 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each class of near duplicates the document with the smallest id."""
-    classes = near_duplicates.near_duplicates(docs)
-    first = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Of each class of near duplicates one row, that with the smallest id; null ids come last.
+
+    Ids can be null or repeated, so rows are told apart by id and text.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = (
+        near_duplicates.near_duplicates(keyed, "_row")
+        .groupBy("_row")
+        .agg(F.first("component_id").alias("component_id"), F.count("*").alias("copies"))
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "copies")
+    chosen = stored(
+        classes.join(keyed.select("_row", "doc_id").distinct(), "_row")
+        .groupBy("component_id")
+        .agg(F.min(order).alias("best"))
+        .select("best._row", "best.copies")
+    )
+    single = keyed.join(chosen.where("copies = 1"), "_row", "left_semi")
+    repeated = chosen.where("copies > 1")
+    if not repeated.isEmpty():
+        single = single.unionAll(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return single.select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

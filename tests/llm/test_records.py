@@ -94,12 +94,26 @@ def test_template_is_reversible(spark):
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
-    rows = [(i, text, "en", "s", len(text or "")) for i, text in odd_documents() if i is not None]
-    documents = spark.createDataFrame(rows, f"{SCHEMA}, lang string, source string, n_chars bigint").distinct()
+    rows = [(i, text, "en", "s", len(text or "")) for i, text in [*odd_documents(), (None, prose(800, 60))]]
+    documents = spark.createDataFrame(rows, f"{SCHEMA}, lang string, source string, n_chars bigint")
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     item = prose(305 + 500, 30)
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    pieces = [(r.doc_id, r.piece) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert len(pieces) == len(set(pieces)) and (None, 0) in pieces
+    packed = {doc_id for doc_id, _ in pieces if doc_id is not None}
     assert set(range(30)) | {100, 300, 305, 311} <= packed
     assert not packed & {200, 201, 400, 401, 402, 405, 407}
     assert json.dumps(sorted(packed))
+
+
+def test_pipeline_keeps_one_row_of_each_class(spark):
+    import corpus_pipeline
+
+    copied, again, other = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(None, prose(4, 60)), (None, prose(5, 60)), (None, copied), (7, copied), (3, copied), (3, copied)]
+    rows += [(None, again), (None, again), (3, other), (9, None), (None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    found = [tuple(row) for row in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    kept = [rows[i] for i in (0, 1, 4, 6, 8, 9, 10)]
+    assert sorted(found, key=str) == sorted(kept, key=str)
