@@ -258,15 +258,13 @@ def without_items(
     docs: DataFrame,
     items: DataFrame,
     text: str = "text",
-    max_span: int = WINDOW - 1,
     max_coverage: float = 0.5,
 ) -> DataFrame:
     """``docs`` without the passages of test items, same columns.
 
-    Cuts every hit range of more than ``max_span`` words out of the text (a
-    space takes its place) and drops the texts of which items cover more than
-    ``max_coverage``.  Shorter hits, from whole items of fewer words, stay
-    unless they exceed the coverage.  Other texts are left as they are.
+    Cuts every hit range out of the text, also short items found whole (a space
+    takes its place), and drops the texts of which items cover more than
+    ``max_coverage``.  Other texts are left as they are.
     """
     found = find_items(docs.withColumn("_kept_text", F.col(text)), items, "_kept_text")
     found = found.withColumn(
@@ -284,9 +282,8 @@ def without_items(
             low, start = int(words.first[i]), int(part.starts[i])
             whole, kept, at = out[i].encode(), [], 0
             for hit in hits[i].as_py():
-                if hit["end"] - hit["begin"] > max_span:
-                    kept.append(whole[at : words.begin[low + hit["begin"]] - start])
-                    at = int(words.end[low + hit["end"] - 1]) - start
+                kept.append(whole[at : words.begin[low + hit["begin"]] - start])
+                at = int(words.end[low + hit["end"] - 1]) - start
             out[i] = b" ".join([*kept, whole[at:]]).decode()
         return {text: out}
 

@@ -88,6 +88,7 @@ def test_benchmark_items_are_found(spark, block_bytes):
     assert clean[0] == texts[0] and clean[3] is None and clean[4] == ""
     assert brute_hits(clean[1])[1] == 0 and clean[1].startswith(prose(61, 20)) and clean[1].endswith(prose(62, 9))
     assert 6 not in clean
+    assert clean[2].split() == ["a", "here"]
     assert decontamination.find_items(rows, items.limit(0)).where(F.size("hits") > 0).isEmpty()
 
 
