@@ -1,7 +1,7 @@
 """Personal data: finding it, and the terms around it that give it away.
 
 E-mail, network, card and phone numbers are found by patterns.  Removing them is
-not enough where a nearby term always comes with the same person.  A term
+not enough where another term in the text always comes with the same person.  A term
 *discloses* a protected value when seeing it yields most of the information
 that the value itself carries: when their pointwise mutual information over the
 corpus reaches ``share`` of the value's information content.  Such terms are
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm.rows import quoted
+from skytrace.llm.rows import quoted, stored
 from skytrace.sources.tables import read_table
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
@@ -41,7 +41,7 @@ SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 class Disclosure:
     """When a term gives a protected value away."""
 
-    #: characters on both sides of a value in which terms are looked for
+    #: characters on both sides of a value that are its surroundings
     reach: int = 48
     #: different surroundings that must show the value and the term together
     support: int = 3
@@ -101,75 +101,98 @@ def with_base_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.withColumn("base", F.array_sort(F.concat(*spans))).drop(*(f"_{kind}" for kind in PATTERNS))
 
 
-def surroundings(docs: DataFrame, text: str, reach: int) -> DataFrame:
-    """One row per protected value: row key, value, surroundings and the terms in them."""
-    number = len(PATTERNS)
-    around = F.concat(F.col("before"), F.lit(" "), F.col("after"))
-    mentions = (
+def mentions(docs: DataFrame, text: str, reach: int) -> DataFrame:
+    """One row per text and protected value in it: text key, value and a hash of its surroundings."""
+    body = quoted([text])[0]
+    first = F.element_at("base", F.array_position("values", F.col("value")).cast("int"))
+    return (
         docs.where(F.size("base") > 0)
-        .select("_row", F.col(quoted([text])[0]).alias("text"), F.explode("base").alias("span"))
+        .select("_text", body, "base", F.transform("base", lambda span: F.lower(span["value"])).alias("values"))
+        .select("*", F.explode(F.array_distinct("values")).alias("value"))
+        .withColumn("at", first)
+        .withColumn("low", F.greatest(F.col("at.start") - reach, F.lit(0)))
         .select(
-            "_row",
-            F.lower("span.value").alias("value"),
-            F.greatest(F.col("span.start") - reach, F.lit(0)).alias("low"),
-            F.col("span.start").alias("start"),
-            F.col("span.end").alias("end"),
-            "text",
+            "_text",
+            "value",
+            F.xxhash64(
+                F.substring(body, (F.col("low") + 1).cast("int"), (F.col("at.start") - F.col("low")).cast("int")),
+                F.substring(body, (F.col("at.end") + 1).cast("int"), F.lit(reach)),
+            ).alias("place"),
         )
-        .withColumn("before", F.expr("substring(text, int(low + 1), int(start - low))"))
-        .withColumn("after", F.expr(f"substring(text, int(end + 1), {reach})"))
-        .drop("text")
-    )
-    # a word that the edge of the surroundings cuts is no term
-    mentions = mentions.withColumn(
-        "before", F.when(F.col("low") > 0, F.regexp_replace("before", r"^[\p{L}\p{N}]+", "")).otherwise(F.col("before"))
-    ).withColumn("after", F.regexp_replace("after", r"[\p{L}\p{N}]+$", ""))
-    mentions = mentions.withColumn("_b", F.regexp_extract_all("before", F.lit(TERM), F.lit(0))).withColumn(
-        "_a", F.regexp_extract_all("after", F.lit(TERM), F.lit(0))
+        .groupBy("_text", "value")
+        .agg(F.min("place").alias("place"))
     )
 
-    def placed(part: str, found: str, origin: Column) -> Column:
-        return F.transform(
-            located(F.col(part), TERM, F.col(found), number),
-            lambda t: F.struct(
-                (t["start"] + origin).alias("start"), t["kind"].alias("kind"),
-                (t["end"] + origin).alias("end"), F.lower(t["value"]).alias("value"),
-            ),
-        )
 
-    first = F.col("start") - F.char_length("before")
-    return mentions.select(
-        "_row",
-        "value",
-        F.xxhash64(around).alias("place"),
-        F.concat(placed("before", "_b", first), placed("after", "_a", F.col("end"))).alias("terms"),
-    )
+def terms_of(text: str) -> Column:
+    """The different terms of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.col(quoted([text])[0])), F.lit(TERM), F.lit(0)))
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame, text: str, how: Disclosure) -> DataFrame:
-    """Pairs of a protected ``value`` and a ``term`` that gives it away."""
-    pairs = near.select("value", "place", F.explode("terms.value").alias("term"))
-    both = (
-        pairs.distinct().groupBy("value", "term").agg(F.count("*").alias("together"))
-        .where(F.col("together") >= how.support)
-        .checkpoint()
+def disclosing_terms(docs: DataFrame, text: str, how: Disclosure) -> DataFrame | None:
+    """Per text key, the ``terms`` in the text that give away a value in it; None if there are none.
+
+    All counts are of different texts: each of ``copies`` equal ones adds its share.
+    """
+    found = stored(mentions(with_base_spans(docs, text), text, how.reach))
+    values = stored(
+        found.groupBy("value")
+        .agg(F.count("*").alias("value_count"), F.count_distinct("place").alias("places"))
+        .where(F.col("places") >= how.support)
+        .select("value", "value_count")
     )
-    if both.isEmpty():
-        return both.select("value", "term")
-    alone = near.select("value", "place").distinct().groupBy("value").agg(F.count("*").alias("value_count"))
-    terms = both.select("term").distinct()
-    words = docs.select(
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(quoted([text])[0])), F.lit(TERM), F.lit(0)))).alias("term")
+    if values.isEmpty():
+        return None
+    copies = stored(docs.groupBy("_text").agg(F.count("*").alias("copies")).where("copies > 1"))
+    total = docs.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    share = F.sum(1 / F.coalesce("copies", F.lit(1)))
+    held = stored(found.join(values, "value").select("_text", "value", "place"))
+    inside = docs.select("_text", quoted([text])[0]).join(held, "_text").select(
+        "_text", "value", "place", F.explode(terms_of(text)).alias("term")
     )
+    both = stored(
+        inside.join(copies, "_text", "left")
+        .groupBy("value", "term")
+        .agg(F.round(share).alias("together"), F.count_distinct("place").alias("places"))
+        .where(F.col("places") >= how.support)
+    )
+    terms = both.select("term").distinct()
+    words = docs.join(copies, "_text", "left").select("copies", F.explode(terms_of(text)).alias("term"))
     if terms.count() <= SENT_ROWS:
         words = words.join(F.broadcast(terms), "term")
     # beyond that size the words are counted before they meet the terms
-    counts = words.groupBy("term").agg(F.count("*").alias("term_count"))
-    total = docs.count()
-    known = both.join(counts, "term").join(alone, "value")
+    counts = words.groupBy("term").agg(F.round(share).alias("term_count"))
     information = F.log2(F.lit(float(total)) / F.col("value_count"))
     mutual = F.log2(F.col("together") * float(total) / (F.col("value_count") * F.col("term_count")))
-    return known.where((information > 0) & (mutual >= how.share * information)).select("value", "term").checkpoint()
+    pairs = stored(
+        both.join(counts, "term").join(values, "value")
+        .where((information > 0) & (mutual >= how.share * information))
+        .select("value", "term")
+    )
+    if pairs.isEmpty():
+        return None
+    return stored(inside.join(pairs, ["value", "term"]).groupBy("_text").agg(F.collect_set("term").alias("terms")))
+
+
+def places_of(text: Column, terms: Column) -> Column:
+    """Spans of all places of the ``terms`` in the text."""
+    found = F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
+    step = F.zip_with(
+        F.slice(F.split(text, TERM, -1), 1, F.size(found)),
+        found,
+        lambda gap, match: F.struct(F.char_length(gap).cast("long").alias("gap"), match.alias("match")),
+    )
+    none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+
+    def add(state: Column, item: Column) -> Column:
+        start = state["at"] + item["gap"]
+        end = start + F.char_length(item["match"])
+        value = F.lower(item["match"])
+        span = F.struct(start.alias("start"), F.lit(len(PATTERNS)).alias("kind"), end.alias("end"), value.alias("value"))
+        spans = F.when(F.array_contains(terms, value), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
+
+    return F.when(terms.isNotNull(), F.aggregate(step, none, add)["spans"]).otherwise(F.array().cast(SPANS))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", how: Disclosure | None = None) -> DataFrame:
@@ -177,29 +200,23 @@ def find_personal_data(docs: DataFrame, text: str = "text", how: Disclosure | No
 
     Spans have ``start``, ``kind`` (a number in the order of ``PATTERNS``; one
     more for disclosing terms), ``end`` and ``value``.  ``spans`` holds the base
-    spans and those of terms that disclose one of them.  A null text has none.
-    Rows equal in all columns give equal results; copies of a text count as one
-    when terms are weighed.
+    spans and every place of the terms that disclose one of them, wherever in
+    the text they stand.  A null text has none.  Copies of a text give equal
+    results and count as one when terms are weighed.
     """
     how = how or Disclosure()
-    names = docs.columns
-    marked = with_base_spans(docs.withColumn("_row", F.xxhash64(*quoted(names))), text)
-    near = surroundings(marked, text, how.reach)
-    pairs = disclosing_terms(docs, near, text, how)
-    if pairs.isEmpty():
-        return marked.withColumn("spans", F.col("base")).drop("_row")
-    terms = near.select("_row", F.col("value").alias("of"), F.explode("terms").alias("span"))
-    added = (
-        terms.join(pairs, (F.col("of") == pairs["value"]) & (F.col("span.value") == F.col("term")))
-        .groupBy("_row")
-        .agg(F.collect_set("span").alias("added"))
-    )
+    keyed = docs.withColumn("_text", F.xxhash64(*quoted([text])))
+    terms = disclosing_terms(keyed, text, how)
+    marked = with_base_spans(keyed, text)
+    if terms is None:
+        return marked.withColumn("spans", F.col("base")).drop("_text")
     # a term can lie inside another protected value, which is removed anyway
     free = F.filter(
-        F.coalesce("added", F.array().cast(SPANS)),
+        places_of(F.col(quoted([text])[0]), F.col("_terms")),
         lambda term: ~F.exists("base", lambda b: (b["start"] < term["end"]) & (term["start"] < b["end"])),
     )
-    return marked.join(added, "_row", "left").withColumn("spans", F.array_sort(F.concat("base", free))).drop("_row", "added")
+    joined = marked.join(terms.withColumnRenamed("terms", "_terms"), "_text", "left")
+    return joined.withColumn("spans", F.array_sort(F.concat("base", free))).drop("_text", "_terms")
 
 
 def sanitise(docs: DataFrame, text: str = "text", how: Disclosure | None = None) -> DataFrame:

@@ -119,6 +119,18 @@ def test_terms_that_disclose(spark):
     assert all("office [EMAIL]" in found[10 + i].text and "[TERM]" not in found[10 + i].text for i in range(40))
 
 
+def test_terms_far_from_the_value_and_in_copied_texts(spark):
+    # made-up people: "Zanzibar" stands only in texts with one address, far from it, and one text has many copies
+    rows = [(i, f"Zanzibar {prose(i, 40)} ann@mail.example.com {prose(40 + i, 40)} ZANZIBAR") for i in range(5)]
+    rows += [(100 + i, rows[0][1]) for i in range(60)]
+    rows += [(200 + i, f"{prose(300 + i, 12)} p{i}@mail.example.com") for i in range(60)]
+    found = {r.doc_id: r.text for r in disclosure.sanitise(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(found) == len(rows)
+    for i in (*range(5), *range(100, 160)):
+        assert found[i].startswith("[TERM] ") and found[i].endswith(" [TERM]") and "[EMAIL]" in found[i]
+    assert not any("[TERM]" in found[200 + i] for i in range(60))
+
+
 def test_packing(spark, docs):
     packed = packing.pack(docs).toPandas()
     ends = {}
