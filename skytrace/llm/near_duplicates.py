@@ -10,6 +10,11 @@ more shingles they must share before the texts are compared.  The order comes
 from counts of all shingles in a table of fixed size: it steers the cost only, so
 shingles that share a counter do no harm.
 
+The smaller of two similar sets must meet the other within a still shorter part of
+its prefix, the *core*.  So a shingle that lies in no set's core is dropped, and
+others only bring those sets that have it there together with the rest.  Pages made
+from one template, which share less than similar texts do, meet in no core.
+
 Copies with equal sets are one entry from the start.  A shingle's entries first
 meet just a few *hubs* among them; half of these are the sets with the most
 widespread shingles, as edited copies resemble their common source more than each
@@ -37,7 +42,7 @@ from skytrace.sources.tables import read_table
 
 WORDS = 5
 PERCENT = 80
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 #: counters of shingles; one byte each is sent to all tasks
 COUNTER_BITS = 22
 CHUNK_BITS = 16
@@ -50,7 +55,7 @@ BLOCK = 2048
 #: pairs of texts that are unpacked at a time
 UNPACKED = 256
 #: pairs held at a time while counting
-PAIRS = 1 << 20
+PAIRS = 1 << 18
 #: sets of each shingle that all its others are compared with at first
 HUBS = 4
 #: bits of the sieve that holds back texts without a partner; sent to all tasks
@@ -111,20 +116,29 @@ def shingle_counts(rows: DataFrame, words: int) -> np.ndarray:
 
 def prefixes(
     sets: Sets, counts: np.ndarray, mean: float, percent: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the prefix shingles of all sets; per set, how many shingles lie beyond and how widespread it is."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Prefix shingles of all sets.
+
+    Gives their places and whether each is in the core; and per set, how many shingles
+    lie beyond the prefix, how many beyond the core, and how widespread it is.
+    """
     steps = counts[(sets.hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
     order = np.argsort(steps, kind="stable")
     order = order[np.argsort(sets.text[order], kind="stable")]
     place = np.arange(len(order)) - np.repeat(sets.first[:-1], sets.sizes)
     # a similar set has at least this share of the shingles
     shortest = sets.sizes - (percent * sets.sizes + 99) // 100 + 1
-    base = place < shortest[sets.text]
-    met = np.bincount(sets.text[base], np.exp2(steps[order][base] / STEPS), len(sets.sizes))
-    cost = np.log2(np.maximum(1, met / np.maximum(shortest, 1) / (COSTLY * mean)))
-    length = np.minimum(sets.sizes, shortest + (sets.sizes * cost / 32).astype(np.int64))
+    # and one that is no smaller has at least this share of them
+    core = sets.sizes - -(-2 * percent * sets.sizes // (100 + percent)) + 1
+    base, inner = place < shortest[sets.text], place < core[sets.text]
+    met = np.bincount(sets.text[inner], np.exp2(steps[order][inner] / STEPS), len(sets.sizes))
+    cost = np.log2(np.maximum(1, met / np.maximum(core, 1) / (COSTLY * mean)))
+    more = (sets.sizes * cost / 32).astype(np.int64)
+    length, core = np.minimum(sets.sizes, shortest + more), np.minimum(sets.sizes, core + more)
     spread = np.bincount(sets.text[base], steps[order][base], len(sets.sizes)) / np.maximum(shortest, 1)
-    return order[place < length[sets.text]], sets.sizes - length, spread.astype(np.uint8)
+    chosen = place < length[sets.text]
+    inner = (place < core[sets.text])[chosen]
+    return order[chosen], inner, sets.sizes - length, sets.sizes - core, spread.astype(np.uint8)
 
 
 def deal_prefixes(
@@ -132,35 +146,40 @@ def deal_prefixes(
 ) -> Iterator[pa.RecordBatch]:
     mean = float(np.exp2(counts / STEPS, dtype=np.float32).mean())
     for batch in batches:
-        for low, high, texts in slices(batch.column(1), 2 << 20):
+        for low, high, texts in slices(batch.column(1)):
             sets = Sets(texts, words)
-            at, rest, spread = prefixes(sets, counts, mean, percent)
+            at, inner, rest, outside, spread = prefixes(sets, counts, mean, percent)
             ids = batch.column(0).slice(low, high - low)
             yield from dealing.deal(
                 (sets.keys.view(np.uint64) % np.uint64(buckets)).astype(np.int64),
                 ROWS,
-                lambda o, sets=sets, ids=ids, rest=rest: {
-                    "id": ids.take(pa.array(o)), "key": sets.keys[o], "size": sets.sizes[o], "rest": rest[o],
+                lambda o, sets=sets, ids=ids, rest=rest, outside=outside: {
+                    "id": ids.take(pa.array(o)),
+                    "key": sets.keys[o],
+                    "size": sets.sizes[o],
+                    "rest": rest[o],
+                    "outside": outside[o],
                 },
             )
             # of copies in the slice, one travels
             _, lone = np.unique(sets.keys, return_index=True)
             single = np.zeros(len(texts), dtype=bool)
             single[lone] = True
-            at = at[single[sets.text[at]]]
+            lone = single[sets.text[at]]
+            at, inner = at[lone], inner[lone]
             token, key, wide = sets.hashes[at], sets.keys[sets.text[at]], spread[sets.text[at]]
             yield from dealing.deal(
                 (token % np.uint64(buckets)).astype(np.int64),
                 ENTRIES,
-                lambda o, token=token, key=key, wide=wide: {
-                    "token": token[o].view(np.int64), "key": key[o], "spread": wide[o],
+                lambda o, token=token, key=key, wide=wide, inner=inner: {
+                    "token": token[o].view(np.int64), "key": key[o], "spread": wide[o], "core": inner[o].view(np.int8),
                 },
             )
 
 
-FOUND = "kind int, id bigint, key bigint, token bigint, hub bigint, size bigint, rest bigint"
+FOUND = "kind int, id bigint, key bigint, token bigint, hub bigint, size bigint, rest bigint, outside bigint"
 FOUND_TYPES = pa.schema(
-    [("kind", pa.int32()), *((n, pa.int64()) for n in ("id", "key", "token", "hub", "size", "rest"))]
+    [("kind", pa.int32()), *((n, pa.int64()) for n in ("id", "key", "token", "hub", "size", "rest", "outside"))]
 )
 
 
@@ -178,26 +197,32 @@ def found_rows(kind: int, count: int, **columns: object) -> pa.RecordBatch:
 def shared_tokens(group: pa.Table) -> Iterator[pa.RecordBatch]:
     """The rows of a bucket, its prefix shingles that several sets have, and pairs of these sets with hubs.
 
-    A pair's ``size`` is the number of shingles at which the two met.
+    A pair's ``size`` is the number of shingles at which the two met.  A shingle's
+    ``outside`` is 0 if it lies in the set's core.
     """
     for table in dealing.opened(group, ROWS):
-        columns = {n: table.column(n).combine_chunks() for n in ("id", "key", "size", "rest")}
+        columns = {n: table.column(n).combine_chunks() for n in ("id", "key", "size", "rest", "outside")}
         yield found_rows(ROWS, table.num_rows, **columns)
-    entries = dealing.joined(dealing.opened(group, ENTRIES), ["token", "key", "spread"])
+    entries = dealing.joined(dealing.opened(group, ENTRIES), ["token", "key", "spread", "core"])
     order = np.argsort(entries["token"])
-    token, key, spread = (entries[n][order] for n in ("token", "key", "spread"))
+    token, key, spread, core = (entries.pop(n)[order] for n in ("token", "key", "spread", "core"))
     again = token[1:] == token[:-1]
     several = np.zeros(len(token), dtype=bool)
     several[1:] |= again
     several[:-1] |= again
-    token, key, spread = token[several], key[several], spread[several].astype(np.int64)
+    if several.any():
+        # a shingle in no set's core brings nobody together
+        firsts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+        cores = np.add.reduceat(core.astype(np.int64), firsts)
+        several &= np.repeat(cores > 0, np.diff(np.append(firsts, len(token))))
+    token, key, spread, core = token[several], key[several], spread[several].astype(np.int64), core[several]
     if not len(token):
         return
     order = np.lexsort((key, token))
-    token, key, spread = token[order], key[order], spread[order]
+    token, key, spread, core = token[order], key[order], spread[order], core[order]
     new = np.ones(len(token), dtype=bool)
     new[1:] = (token[1:] != token[:-1]) | (key[1:] != key[:-1])
-    token, key, spread = token[new], key[new], spread[new]
+    token, key, spread, core = token[new], key[new], spread[new], core[new]
     firsts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
     sizes = np.diff(np.concatenate([firsts, [len(token)]]))
     kept = np.repeat(sizes, sizes) > 1
@@ -209,7 +234,7 @@ def shared_tokens(group: pa.Table) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((mix(key.view(np.uint64) ^ np.uint64(turn)), rank, token))
         hub = np.repeat(key[order][firsts], sizes)
         if turn == 0:
-            yield found_rows(ENTRIES, int(kept.sum()), token=token[kept], key=key[kept], hub=hub[kept])
+            yield found_rows(ENTRIES, int(kept.sum()), token=token[kept], key=key[kept], hub=hub[kept], outside=1 - core[kept])
         apart = hub != key
         spokes.append(np.stack([np.minimum(hub, key)[apart], np.maximum(hub, key)[apart], place[apart]]))
     hub, key, place = np.concatenate(spokes, axis=1)
@@ -305,21 +330,27 @@ COUNTED = "a bigint, b bigint, shared bigint, needed bigint"
 COUNTED_TYPES = pa.schema([(n, pa.int64()) for n in ("a", "b", "shared", "needed")])
 
 
+def before(size: np.ndarray, key: np.ndarray, other_size: np.ndarray, other_key: np.ndarray) -> np.ndarray:
+    """Whether each set is smaller than the other, or has the smaller key if they are equal in size."""
+    return (size < other_size) | ((size == other_size) & (key < other_key))
+
+
 def shared_counts(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     """How many shingles of its block each pair of sets shares, and how many it must share in all.
 
-    Shingles that two sets share beyond one of the prefixes are at most the
-    rest of that set, so the others must be among the prefixes' shared ones.
+    Shingles that two sets share beyond the smaller one's core or the other's prefix
+    are at most the rest of that set, so the others must be among those counted here.
     Pairs that cannot get there with all their shingles in other blocks are left
     out, as are pairs of one class and pairs of too different sizes.
     """
-    names = ("block", "token", "key", "size", "label", "rest", "entries", "part", "low", "high")
+    names = ("block", "token", "key", "size", "label", "rest", "entries", "part", "low", "high", "core", "edge")
     columns = [group.column(n).to_numpy() for n in names]
-    order = np.lexsort((columns[2], columns[1], columns[0]))
-    block, token, key, size, label, rest, entries, part, low, high = (column[order] for column in columns)
+    # sets with a shingle in their core come first and meet all that follow
+    order = np.lexsort((columns[2], columns[11], columns[1], columns[0]))
+    block, token, key, size, label, rest, entries, part, low, high, core, edge = (column[order] for column in columns)
     one_part = low == high
     last = np.flatnonzero(np.concatenate([(block[1:] != block[:-1]) | (token[1:] != token[:-1]), [True]]))
-    partners = last[np.searchsorted(last, np.arange(len(key)))] - np.arange(len(key))
+    partners = np.where(edge == 0, last[np.searchsorted(last, np.arange(len(key)))] - np.arange(len(key)), 0)
 
     # entries of one set in one block follow each other, and are counted at one time
     by_set = np.lexsort((key, block))
@@ -342,14 +373,21 @@ def shared_counts(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
             (label[i] != label[j])
             & ((part[i] != part[j]) | one_part[i])
             & (np.minimum(size[i], size[j]) * 100 >= np.maximum(size[i], size[j]) * percent)
+            & ((edge[j] == 0) | before(size[i], key[i], size[j], key[j]))
         )
         i, j = i[good], j[good]
+        # the smaller set first
+        swap = ~before(size[i], key[i], size[j], key[j])
+        i, j = np.where(swap, j, i), np.where(swap, i, j)
         _, first, shared = np.unique(number[i] * len(bounds) + number[j], return_index=True, return_counts=True)
         i, j = i[first], j[first]
-        needed = -(-percent * (size[i] + size[j]) // (100 + percent)) - np.maximum(rest[i], rest[j])
+        needed = -(-percent * (size[i] + size[j]) // (100 + percent)) - np.maximum(core[i], rest[j])
         likely = shared + np.minimum(elsewhere[i], elsewhere[j]) >= needed
         yield pa.RecordBatch.from_arrays(
-            [pa.array(v[likely], pa.int64()) for v in (key[i], key[j], shared, needed)], schema=COUNTED_TYPES
+            [
+                pa.array(v[likely], pa.int64())
+                for v in (np.minimum(key[i], key[j]), np.maximum(key[i], key[j]), shared, needed)
+            ], schema=COUNTED_TYPES
         )
 
 
@@ -363,7 +401,7 @@ def open_pairs(
     ``BLOCK`` sets, and each pair of parts is a block of its own.
     """
     marked = entries.join(labels.select(F.col("node").alias("key"), "label"), "key", "left").select(
-        "token", "hub", "key", F.coalesce("label", "key").alias("label")
+        "token", "hub", "key", "edge", F.coalesce("label", "key").alias("label")
     )
     mixed = (
         marked.groupBy("token").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
@@ -379,7 +417,7 @@ def open_pairs(
         .withColumn("low", F.least("part", "other"))
         .withColumn("high", F.greatest("part", "other"))
         .withColumn("block", F.xxhash64("hub", "low", "high"))
-        .select("block", "token", "key", "size", "label", "rest", "entries", "part", "low", "high")
+        .select("block", "token", "key", "size", "label", "rest", "entries", "part", "low", "high", "core", "edge")
     )
     counted = dealt.groupBy(F.pmod("block", F.lit(buckets))).applyInArrow(
         lambda group: pa.Table.from_batches(list(shared_counts(group, percent)), schema=COUNTED_TYPES), COUNTED
@@ -412,18 +450,20 @@ def near_duplicates(
             lambda group: pa.Table.from_batches(list(shared_tokens(group)), schema=FOUND_TYPES), FOUND
         )
     )
-    every = found.where(F.col("kind") == ROWS).select("id", "key", "size", "rest")
-    entries = found.where(F.col("kind") == ENTRIES).select("token", "hub", "key")
+    every = found.where(F.col("kind") == ROWS).select("id", "key", "size", "rest", "outside")
+    entries = found.where(F.col("kind") == ENTRIES).select("token", "hub", "key", F.col("outside").alias("edge"))
     involved = entries.select("key").distinct()
     sets = stored(
         every.join(involved, "key", "left_semi")
         .groupBy("key")
-        .agg(F.max("size").alias("size"), F.max("rest").alias("rest"))
+        .agg(F.max("size").alias("size"), F.max("rest").alias("rest"), F.max("outside").alias("core"))
     )
     side_a, side_b = (
-        sets.select(F.col("key").alias(n), F.col("size").alias(f"size_{n}"), F.col("rest").alias(f"rest_{n}"))
+        sets.select(F.col("key").alias(n), *(F.col(c).alias(f"{c}_{n}") for c in ("size", "rest", "core")))
         for n in "ab"
     )
+    smaller = F.col("size_a") < F.col("size_b")
+    beyond = F.when(smaller, F.greatest("core_a", "rest_b")).otherwise(F.greatest("core_b", "rest_a"))
     # pairs that met at too few hubs' shingles are left to the full count below
     near = stored(
         found.where(F.col("kind") == SPOKES)
@@ -433,7 +473,7 @@ def near_duplicates(
         .join(side_b, "b")
         .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
         .where(
-            (F.col("shared") + F.greatest("rest_a", "rest_b")) * (100 + percent)
+            (F.col("shared") + beyond) * (100 + percent)
             >= (F.col("size_a") + F.col("size_b")) * percent
         )
         .select("a", "b")

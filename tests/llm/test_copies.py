@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import skytrace.llm.near_duplicates as near_duplicates_module
 from skytrace.llm.components import components
 from skytrace.llm.near_duplicates import near_duplicates
 from skytrace.llm.repeats import earlier_matches, without_repeats
-from tests.llm.rows import SCHEMA, odd_documents
+from tests.llm.rows import SCHEMA, odd_documents, prose
 
 
 def shingle_set(text):
@@ -47,6 +48,20 @@ def test_near_duplicates(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pages_of_one_template_are_not_compared(spark, monkeypatch):
+    compared = []
+    linked = near_duplicates_module.linked
+    monkeypatch.setattr(
+        near_duplicates_module, "linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest)
+    )
+    # 85 % of each page is the template, which makes two pages similar by 74 %
+    page = prose(1, 170)
+    docs = spark.createDataFrame([(i, f"{page} {prose(50 + i, 30)}") for i in range(300)], SCHEMA).repartition(4)
+    found = near_duplicates_module.near_duplicates(docs).collect()
+    assert all(row.doc_id == row.component_id for row in found) and len(found) == 300
+    assert sum(compared) < 300
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (200, 200)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
