@@ -91,9 +91,9 @@ def count_shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa
         for _, _, texts in slices(batch.column(0)):
             places = (Sets(texts, words).hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
             np.add.at(counts, places, 1)
-    chunk = np.arange(1 << COUNTER_BITS) >> CHUNK_BITS
     if counts.any():
-        yield from dealing.deal(chunk, 0, lambda at: {"count": counts[at]})
+        for number, part in enumerate(counts.reshape(-1, 1 << CHUNK_BITS)):
+            yield from dealing.deal(np.full(len(part), number), 0, lambda at, part=part: {"count": part[at]})
 
 
 def add_counts(group: pa.Table) -> Iterator[pa.RecordBatch]:
