@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators import fixes
+from skytrace.operators import encounters, fixes
 from skytrace.plans import sqltext as S
 from skytrace.schema import STATE_NAMES
 from skytrace.settings import fresh_dir
@@ -79,3 +79,24 @@ HISTORY_WITHOUT_REPEATS_SQL = (
     f"SELECT {', '.join(STATE_NAMES)}, min(ingest_ts) AS ingest_ts, count(*) AS copies "
     f"FROM flight_states GROUP BY {', '.join(STATE_NAMES)}"
 )
+
+
+def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft that came closer to each other than the usual separation, over the whole history."""
+    return encounters.close_pairs(history(spark, data_dir))
+
+
+_AIRBORNE = (
+    "SELECT DISTINCT lower(icao24) AS icao24, time_position AS t, latitude AS lat, longitude AS lon, baro_altitude AS h "
+    f"FROM flight_states WHERE {S.POSITIONED} AND NOT coalesce(on_ground, false) AND latitude BETWEEN -90 AND 90 "
+    "AND isfinite(longitude) AND isfinite(baro_altitude) AND time_position IS NOT NULL AND icao24 <> ''"
+)
+
+CLOSE_ENCOUNTERS_SQL = (
+    f"WITH r AS ({_AIRBORNE}), p AS (SELECT a.icao24 AS icao24_a, b.icao24 AS icao24_b, a.t AS t_a, b.t AS t_b, "
+    "2 * 6371000 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2) "
+    "+ cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS apart "
+    "FROM r a JOIN r b ON b.t BETWEEN a.t - 10 AND a.t + 10 AND a.icao24 < b.icao24 AND abs(a.h - b.h) < 304.8) "
+    "SELECT icao24_a, icao24_b, min(least(t_a, t_b)) AS first_time, max(greatest(t_a, t_b)) AS last_time, "
+    "min(apart) AS min_distance_m FROM p WHERE apart < 9260 GROUP BY ALL"
+)

@@ -10,7 +10,7 @@ from skytrace.plans import tracks
 from skytrace.schema import HISTORY_SCHEMA
 from tests.conftest import assert_same_rows, duck
 
-NAMES = ["live_view_moves", "flight_legs", "history_without_repeats"]
+NAMES = ["live_view_moves", "flight_legs", "history_without_repeats", "close_encounters"]
 
 
 def compare(spark, name, data_dir):
@@ -19,6 +19,9 @@ def compare(spark, name, data_dir):
         # sines differ in their last digits between engines, so distances are compared to the metre
         got = got.withColumn("distance_m", F.round("distance_m"))
         sql = f"SELECT * REPLACE (round(distance_m) AS distance_m) FROM ({sql})"
+    if name == "close_encounters":
+        got = got.withColumn("min_distance_m", F.round("min_distance_m", 2))
+        sql = f"SELECT * REPLACE (round(min_distance_m, 2) AS min_distance_m) FROM ({sql})"
     assert_same_rows(got, duck(data_dir), sql)
 
 
