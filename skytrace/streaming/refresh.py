@@ -19,14 +19,15 @@ def refresh_snapshot(
     root: str,
     pull_interval: int = 30,
     seq: int | None = None,
+    updated_at: str | None = None,
 ) -> bool:
     """One refresh: live view of ``states()`` published as a new version.
 
     On success the rows, time and count are replaced together and the error
     is cleared.  On failure only the error is recorded and the previous
-    snapshot stays current.  Returns whether the refresh succeeded.
+    snapshot stays current.  Returns whether the refresh succeeded.  Its time is
+    the clock's unless ``updated_at`` names another one.
     """
-    previous = P.current_status(spark, root)
     order = seq if seq is not None else time.time_ns() // 1000
     try:
         version = f"{order:020d}-{uuid.uuid4().hex[:8]}"
@@ -36,26 +37,25 @@ def refresh_snapshot(
         P.append_status(
             spark,
             root,
-            {"seq": order, "version": version, "updated_at": P.iso_now(), "count": count,
+            {"seq": order, "version": version, "updated_at": updated_at or P.iso_now(), "count": count,
              "pull_interval": pull_interval, "error": None},
         )
         return True
     except Exception as exc:
-        P.append_status(
-            spark,
-            root,
-            {
-                "seq": order,
-                "version": previous["version"] if previous else None,
-                "updated_at": previous["updated_at"] if previous else None,
-                "count": previous["count"] if previous else 0,
-                "pull_interval": pull_interval,
-                "error": str(exc),
-            },
-        )
+        record_failure(spark, root, str(exc), pull_interval, order)
         return False
 
 
+def record_failure(
+    spark: SparkSession, root: str, error: str | None, pull_interval: int = 30, seq: int | None = None
+) -> None:
+    """Record a failed refresh: the last good rows, time and count stay, only the error is new."""
+    last = P.current_status(spark, root) or {"version": None, "updated_at": None, "count": 0}
+    kept = {name: last[name] for name in ("version", "updated_at", "count")}
+    order = seq if seq is not None else time.time_ns() // 1000
+    P.append_status(spark, root, {"seq": order, **kept, "pull_interval": pull_interval, "error": error})
+
+
 def refresh_forever(
     spark: SparkSession,
     states: Callable[[], DataFrame],
