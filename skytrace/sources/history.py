@@ -1,5 +1,8 @@
 """The append-only history table: set-up, appends, reads and compaction.
 
+New tables find their partitions in their folder, not in the catalog.  So a new
+country shows up by itself, and compaction switches a table by one change.
+
 The table holds the 18 state fields and ``ingest_ts``, partitioned by
 ``origin_country``.  Its files live at a path (Parquet); the catalog entry is
 what jobs and SQL users read.  Streams append to the same folders as batch jobs
@@ -20,11 +23,15 @@ from skytrace.schema import HISTORY_NAMES, HISTORY_SCHEMA, PARTITION_COLUMN, STA
 from skytrace.settings import Settings
 
 
+#: session setting that says whether the catalog holds the partitions of new tables
+TRACKED = "spark.sql.hive.manageFilesourcePartitions"
+
+
 def ensure_history(spark: SparkSession, settings: Settings, location: str | None = None) -> bool:
     """Create the database and the partitioned table when missing.
 
-    An existing table is left exactly as it is.  Returns whether the table
-    was created by this call.
+    An existing table is left exactly as it is.  A new one reads its partitions
+    from its folder.  Returns whether the table was created by this call.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{settings.database}`")
     exists = spark.catalog.tableExists(f"{settings.database}.{settings.table}")
@@ -32,10 +39,15 @@ def ensure_history(spark: SparkSession, settings: Settings, location: str | None
         if location:
             _mkdirs(spark, location)
         where = f" LOCATION {_literal(location)}" if location else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {settings.qualified_table} ({ddl(HISTORY_SCHEMA)}) "
-            f"USING parquet PARTITIONED BY (`{PARTITION_COLUMN}`){where}"
-        )
+        before = spark.conf.get(TRACKED)
+        spark.conf.set(TRACKED, "false")
+        try:
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {settings.qualified_table} ({ddl(HISTORY_SCHEMA)}) "
+                f"USING parquet PARTITIONED BY (`{PARTITION_COLUMN}`){where}"
+            )
+        finally:
+            spark.conf.set(TRACKED, before)
     return not exists
 
 
@@ -67,6 +79,12 @@ def history_columns(spark: SparkSession, settings: Settings) -> DataFrame:
     )
 
 
+def lists_partitions(spark: SparkSession, settings: Settings) -> bool:
+    """Whether the catalog holds the table's partitions, as for tables made elsewhere."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {settings.qualified_table}")
+    return not described.where("col_name = 'Partition Provider' AND data_type = 'Catalog'").isEmpty()
+
+
 def table_location(spark: SparkSession, settings: Settings) -> str:
     """Storage folder of the history table."""
     return spark.sql(f"DESCRIBE TABLE EXTENDED {settings.qualified_table}").where(
@@ -85,8 +103,8 @@ LIVE_COLUMNS = [
 def scan_history(spark: SparkSession, settings: Settings) -> DataFrame:
     """The catalog table's current rows, only the columns the live view needs.
 
-    The table's partitions are recovered and its file listing refreshed
-    first, so a re-read sees countries and files added since the last one.
+    The table's file listing is refreshed first, so a re-read sees countries and
+    files added since the last one.
     An empty table gives an empty result.  Readers that must honour a
     streaming sink's commit log read the folder with :func:`read_history`.
     """
@@ -95,7 +113,8 @@ def scan_history(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def table_rows(spark: SparkSession, settings: Settings) -> DataFrame:
     """All rows of the catalog table, streamed, appended and compacted ones alike."""
-    spark.sql(f"MSCK REPAIR TABLE {settings.qualified_table}")
+    if lists_partitions(spark, settings):
+        spark.sql(f"MSCK REPAIR TABLE {settings.qualified_table}")
     spark.catalog.refreshTable(f"{settings.database}.{settings.table}")
     return spark.table(f"{settings.database}.{settings.table}").select(*HISTORY_NAMES)
 
@@ -164,10 +183,10 @@ def compact_table(spark: SparkSession, settings: Settings, new_location: str) ->
     ``new_location``: range-partitioned by ``(origin_country, ingest_ts)`` so a
     large country is spread over several tasks and a small one shares a task,
     with about ``target_file_bytes`` of input per task and a row cap per file.
-    Then the table and each country's partition are pointed at the new
-    folder, so readers see either the old files of a country or the new ones,
-    never both.  The old files are left in place.  Rows are neither added,
-    dropped nor de-duplicated.
+    Then the table is pointed at the new folder by one change of the catalog, so
+    readers see either all old files or all new ones.  The old files are left in
+    place.  Rows are neither added, dropped nor de-duplicated.  If the catalog holds
+    the partitions, as of tables made elsewhere, they are moved country by country.
 
     Stop a streaming ingest before and start it again after: it goes on from
     its checkpoint and appends to the table's new location.
@@ -187,7 +206,8 @@ def compact_table(spark: SparkSession, settings: Settings, new_location: str) ->
         .parquet(new_location)
     )
     spark.sql(f"ALTER TABLE {settings.qualified_table} SET LOCATION {_literal(new_location)}")
-    for row in spark.sql(f"SHOW PARTITIONS {settings.qualified_table}").collect():
+    tracked = lists_partitions(spark, settings)
+    for row in spark.sql(f"SHOW PARTITIONS {settings.qualified_table}").collect() if tracked else ():
         name = unquote(row.partition.partition("=")[2])
         spark.sql(
             f"ALTER TABLE {settings.qualified_table} PARTITION (`{PARTITION_COLUMN}` = {_literal(name)}) "

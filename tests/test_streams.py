@@ -276,12 +276,18 @@ def test_streams_read_tables_of_several_files(spark, sf001, folder_tables, tmp_p
         S.ingest_state_stream(spark, str(tmp_path), own_settings(tmp_path))
 
 
-def test_ingest_compact_restart_keeps_every_row(spark, tmp_path):
+@pytest.mark.parametrize("listed", [False, True])
+def test_ingest_compact_restart_keeps_every_row(spark, tmp_path, monkeypatch, listed):
+    if listed:
+        # a table as made elsewhere, whose partitions the catalog holds
+        spark.conf.set("spark.skytrace.other", "x")
+        monkeypatch.setattr(S.H, "TRACKED", "spark.skytrace.other")
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
     settings = own_settings(tmp_path / "run")
     elsewhere = str(tmp_path / "elsewhere" / "it's here")
     S.H.ensure_history(spark, settings, location=elsewhere)
+    assert S.H.lists_partitions(spark, settings) == listed
 
     def ingest():
         stream = stream_parquet(spark, landing + "/*", MESSAGE_TABLE_SCHEMA)
