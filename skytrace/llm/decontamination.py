@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytrace.llm.rows import with_columns
+from skytrace.llm.rows import undisturbed, with_columns
 from skytrace.llm.textbytes import PLAIN_WORDS, Texts, mix, of_column
 from skytrace.sources.tables import read_table
 
@@ -210,12 +210,14 @@ def find_items(
     item_id: str = "item_id",
     window: int = WINDOW,
     block_bytes: int = BLOCK_BYTES,
+    rest: bool = False,
 ) -> DataFrame:
     """All columns of ``docs`` plus ``n_words``, ``hits`` and ``items``.
 
     ``hits`` holds the ranges of word numbers that lie in test items, ``items``
     the ids of those items, each once.  Null texts have no words.  Items without words or
-    with a null id are never found; items with equal texts are all reported.
+    with a null id are never found; items with equal texts are all reported.  With
+    ``rest`` there is also a column of that name: the text without the hits, null if it has none.
 
     The items are taken in blocks of about ``block_bytes``, each of which is
     one automaton sent to all tasks, so the memory needed does not grow with
@@ -235,18 +237,20 @@ def find_items(
             ItemIndex.build(table.column(item_id).to_pylist(), texts, window)
         )
 
-        def search(part: Texts, rows: pa.RecordBatch, index=index, later=number > 0) -> dict:
+        cut = rest and number + 1 == blocks
+        if cut:
+            kind = T.StructType([*kind.fields, T.StructField("rest", T.StringType())])
+
+        def search(part: Texts, rows: pa.RecordBatch, index=index, later=number > 0, cut=cut) -> dict:
             counts, spans, owners = index.value.search(part)
             if later:
                 before = zip(rows.column("hits").to_pylist(), rows.column("items").to_pylist(), strict=True)
                 for i, (hits, ids) in enumerate(before):
                     spans[i] += [(hit["begin"], hit["end"]) for hit in hits]
                     owners[i].update(ids)
-            return {
-                "n_words": counts,
-                "hits": [[{"begin": a, "end": b} for a, b in union(found)] for found in spans],
-                "items": [list(found) for found in owners],
-            }
+            hits = [[{"begin": a, "end": b} for a, b in union(found)] for found in spans]
+            columns = {"n_words": counts, "hits": hits, "items": [list(found) for found in owners]}
+            return columns | ({"rest": remainders(part, hits)} if cut else {})
 
         found = with_columns(found, text, kind, search)
         if number + 1 < blocks:
@@ -254,6 +258,23 @@ def find_items(
     return found
 
 
+def remainders(part: Texts, hits: list[list[dict]]) -> list[str | None]:
+    """Each text without the words of its hits, with a space in their place; null without any."""
+    out: list[str | None] = [None] * len(hits)
+    hit = [i for i, found in enumerate(hits) if found]
+    if not hit:
+        return out
+    words = part.lowered().words(PLAIN_WORDS)
+    for i in hit:
+        low, begin, end = int(words.first[i]), int(part.starts[i]), int(part.starts[i + 1])
+        kept = []
+        for found in hits[i]:
+            kept.append(part.data[begin : words.begin[low + found["begin"]]].tobytes())
+            begin = int(words.end[low + found["end"] - 1])
+        out[i] = b" ".join([*kept, part.data[begin:end].tobytes()]).decode()
+    return out
+
+
 def without_items(
     docs: DataFrame,
     items: DataFrame,
@@ -266,29 +287,13 @@ def without_items(
     takes its place), and drops the texts of which items cover more than
     ``max_coverage``.  Other texts are left as they are.
     """
-    found = find_items(docs.withColumn("_kept_text", F.col(text)), items, "_kept_text")
-    found = found.withColumn(
-        "n_hit", F.aggregate("hits", F.lit(0).cast("long"), lambda s, h: s + h["end"] - h["begin"])
-    ).where(F.col("n_hit") <= F.col("n_words") * max_coverage)
-
-    def cut(part: Texts, rows: pa.RecordBatch) -> dict:
-        column = rows.column("_kept_text")
-        hits = rows.column("hits")
-        out = column.to_pylist()
-        words = None
-        for i in np.flatnonzero(np.asarray(hits.value_lengths().fill_null(0))).tolist():
-            if words is None:
-                words = part.lowered().words(PLAIN_WORDS)
-            low, start = int(words.first[i]), int(part.starts[i])
-            whole, kept, at = out[i].encode(), [], 0
-            for hit in hits[i].as_py():
-                kept.append(whole[at : words.begin[low + hit["begin"]] - start])
-                at = int(words.end[low + hit["end"] - 1]) - start
-            out[i] = b" ".join([*kept, whole[at:]]).decode()
-        return {text: out}
-
-    kind = T.StructType([T.StructField(text, T.StringType())])
-    return with_columns(found, "_kept_text", kind, cut).select(*docs.columns)
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda s, h: s + h["end"] - h["begin"])
+
+    def clean(plain: DataFrame) -> DataFrame:
+        found = find_items(plain, items, rest=True).where(hit <= F.col("n_words") * max_coverage)
+        return found.withColumn("text", F.coalesce("rest", "text"))
+
+    return undisturbed(docs, text, clean)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm.rows import quoted, stored
+from skytrace.llm.rows import quoted, stored, undisturbed
 from skytrace.sources.tables import read_table
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
@@ -157,7 +157,7 @@ def disclosing_terms(docs: DataFrame, text: str, how: Disclosure) -> DataFrame |
         .where(F.col("places") >= how.support)
     )
     terms = both.select("term").distinct()
-    words = docs.join(copies, "_text", "left").select("copies", F.explode(terms_of(text)).alias("term"))
+    words = docs.select("_text", quoted([text])[0]).join(copies, "_text", "left").select("copies", F.explode(terms_of(text)).alias("term"))
     if terms.count() <= SENT_ROWS:
         words = words.join(F.broadcast(terms), "term")
     # beyond that size the words are counted before they meet the terms
@@ -221,9 +221,13 @@ def find_personal_data(docs: DataFrame, text: str = "text", how: Disclosure | No
 
 def sanitise(docs: DataFrame, text: str = "text", how: Disclosure | None = None) -> DataFrame:
     """``docs`` with personal data and disclosing terms replaced by general words, same columns."""
-    found = find_personal_data(docs, text, how)
+    return undisturbed(docs, text, lambda plain: with_general_words(plain, how))
+
+
+def with_general_words(docs: DataFrame, how: Disclosure | None) -> DataFrame:
+    found = find_personal_data(docs, "text", how)
     words = F.array(*(F.lit(f"[{kind.upper()}]") for kind in PATTERNS), F.lit("[TERM]"))
-    body = F.col(quoted([text])[0])
+    body = F.col("text")
     none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, span: Column) -> Column:
@@ -237,7 +241,7 @@ def sanitise(docs: DataFrame, text: str = "text", how: Disclosure | None = None)
     cut = F.aggregate("spans", none, step)
     rest = F.substring(body, (cut["at"] + 1).cast("int"), F.char_length(body))
     clean = F.when(F.size("spans") > 0, F.concat(F.array_join(cut["parts"], ""), rest)).otherwise(body)
-    return found.withColumn(text, clean).select(*quoted(docs.columns))
+    return found.withColumn("text", clean)
 
 
 def listed(spans: str) -> Column:

@@ -42,7 +42,7 @@ from skytrace.sources.tables import read_table
 
 WORDS = 5
 PERCENT = 80
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
 #: counters of shingles; one byte each is sent to all tasks
 COUNTER_BITS = 22
 CHUNK_BITS = 16
@@ -146,7 +146,7 @@ def deal_prefixes(
 ) -> Iterator[pa.RecordBatch]:
     mean = float(np.exp2(counts / STEPS, dtype=np.float32).mean())
     for batch in batches:
-        for low, high, texts in slices(batch.column(1)):
+        for low, high, texts in slices(batch.column(1), 1 << 20):
             sets = Sets(texts, words)
             at, inner, rest, outside, spread = prefixes(sets, counts, mean, percent)
             ids = batch.column(0).slice(low, high - low)

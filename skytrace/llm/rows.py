@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytrace.llm.textbytes import Texts, slices
@@ -19,6 +20,17 @@ def quoted(names: list[str]) -> list[str]:
     return [f"`{name.replace('`', '``')}`" for name in names]
 
 
+def undisturbed(docs: DataFrame, text: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``work`` returns for the texts, with the columns of ``docs`` and no others.
+
+    ``work`` gets the texts as column ``text``, which it may change.  The other columns have
+    names there that it doesn't use, so they come back as they were.
+    """
+    names = {name: "text" if name == text else f"_given_{number}" for number, name in enumerate(docs.columns)}
+    done = work(docs.select(*(F.col(quoted([name])[0]).alias(plain) for name, plain in names.items())))
+    return done.select(*(F.col(plain).alias(name) for name, plain in names.items()))
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """The same rows read from a table in the shared work folder.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _MASK = (1 << 64) - 1
 
 

@@ -117,3 +117,24 @@ def test_pipeline_keeps_one_row_of_each_class(spark):
     found = [tuple(row) for row in corpus_pipeline.one_of_each(spark, docs, "").collect()]
     kept = [rows[i] for i in (0, 1, 4, 6, 8, 9, 10)]
     assert sorted(found, key=str) == sorted(kept, key=str)
+
+
+def test_stages_leave_other_columns_as_they_are(spark, tmp_path):
+    import corpus_pipeline
+
+    item = prose(7, 30)
+    # made-up documents, one with an invented address and one with a benchmark passage
+    texts = [prose(1, 80), f"{prose(2, 60)} write to ann@mail.example now", f"{prose(3, 90)} {item} {prose(4, 90)}"]
+    clashing = ["ratio", "kept", "n_words", "hits", "rest", "base", "spans", "copies", "value", "_text"]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], f"{SCHEMA}, n_chars bigint")
+    docs = docs.withColumns({name: F.concat(F.lit(f"{name} "), "doc_id") for name in clashing})
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "n_chars", *clashing], name
+        rows = docs.collect()
+        assert len(rows) == 3
+        for row in rows:
+            assert [row[column] for column in clashing] == [f"{column} {row.doc_id}" for column in clashing]
+    found = {row.doc_id: row.text for row in rows}
+    assert found[0] == texts[0] and "@" not in found[1] and item not in found[2]
