@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm import decontamination, disclosure, near_duplicates, packing, quality_rules
-from skytrace.llm.rows import stored
+from skytrace.llm.rows import stored, undisturbed
 from skytrace.settings import fresh_dir
 from skytrace.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def counted(docs: DataFrame) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    return undisturbed(docs, "text", lambda plain: quality_rules.judge(plain).where("kept"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
