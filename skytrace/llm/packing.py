@@ -87,11 +87,13 @@ def best_fit(left: np.ndarray, capacity: int) -> Iterator[tuple[tuple[int, ...],
         for space in range(length, capacity):
             while count and open_.get(space):
                 held, repeats = open_[space].pop()
-                taken = min(count, repeats)
+                # as many of this length as fit go into the same space
+                each = min(space // length, count)
+                taken = min(count // each, repeats)
                 if repeats > taken:
                     open_[space].append((held, repeats - taken))
-                open_.setdefault(space - length, []).append(((*held, length), taken))
-                count -= taken
+                open_.setdefault(space - each * length, []).append(((*held, *(length,) * each), taken))
+                count -= taken * each
             if not count:
                 break
         # several of the same length can share a new sequence

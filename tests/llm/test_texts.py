@@ -181,3 +181,10 @@ def test_classifiers_on_odd_rows(spark, docs):
     assert {r.lang_pred for r in language.identify(docs, none).collect()} == {"und"}
     nothing = quality_model.learn_quality(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
     assert {r.score for r in quality_model.score_quality(docs, nothing).collect()} == {0.0}
+
+
+def test_spaces_take_several_pieces_of_one_length():
+    histogram = np.zeros(2049, dtype=np.int64)
+    histogram[[1048, 300]] = 100, 300
+    runs, sequences = packing.plan(histogram)
+    assert sequences == 100 and len(runs)
