@@ -226,6 +226,11 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         .select("conv_id", "formatted", F.col("loss.begin"), F.col("loss.end"))
     )
     names = [part.split()[0] for part in DIGESTS.split(", ")]
+    kinds = [pa.string() if "sha" in name else pa.int64() for name in names]
+
+    def batch_of(rows: list[list]) -> pa.RecordBatch:
+        columns = zip(zip(*rows, strict=True), kinds, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in columns], names)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = None, None
@@ -249,11 +254,10 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                     state[3].update(trained.encode())
                 state[4] += len(formatted)
             if done:
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*done, strict=True)], names)
+                yield batch_of(done)
                 done.clear()
         close()
         if done:
-            kinds = [pa.string() if "sha" in name else pa.int64() for name in names]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done, strict=True), kinds, strict=True)], names)
+            yield batch_of(done)
 
     return ordered.mapInArrow(digests, DIGESTS)

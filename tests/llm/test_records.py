@@ -138,3 +138,18 @@ def test_stages_leave_other_columns_as_they_are(spark, tmp_path):
             assert [row[column] for column in clashing] == [f"{column} {row.doc_id}" for column in clashing]
     found = {row.doc_id: row.text for row in rows}
     assert found[0] == texts[0] and "@" not in found[1] and item not in found[2]
+
+
+def test_digests_of_conversations_against_plain_python(spark):
+    # made-up turns; one conversation without an id before one that is longer than a batch of rows
+    rows = [(None, 0, "user", "a </turn>"), (None, 1, "assistant", None), (2, None, None, "x"), (2, 5, "assistant", "")]
+    rows += [(1, i, "assistant" if i % 2 else "user", f"\\<turn> é {i}") for i in range(12_000)]
+    frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(3)
+    found = {row.conv_id: row for row in chat.conversation_digests(frame).collect()}
+    assert len(found) == 3
+    for conv, row in found.items():
+        turns = [(role or "", text or "") for name, _, role, text in rows if name == conv]
+        trained = "".join(text for role, text in turns if role == "assistant")
+        assert row.n_turns == len(turns) and row.loss_chars == len(trained)
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
