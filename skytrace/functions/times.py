@@ -47,3 +47,14 @@ def wall_clock(moment) -> Column:
     if moment.tzinfo is not None:
         moment = moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def period(seconds: Column, length: int) -> Column:
+    """Number of the period of ``length`` seconds that an epoch time lies in, exact for every BIGINT."""
+    return F.call_function("div", seconds, F.lit(length)) - (seconds % length < 0).cast("bigint")
+
+
+def epoch_seconds(wall: Column) -> Column:
+    """A UTC wall clock (TIMESTAMP_NTZ) as epoch seconds, rounded down."""
+    passed = (wall - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("interval second")
+    return F.floor(passed.cast("decimal(18,6)"))

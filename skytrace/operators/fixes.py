@@ -27,6 +27,16 @@ def fixes(states: DataFrame) -> DataFrame:
     return best.select(KEY, "_best.*")
 
 
+def timed_fixes(states: DataFrame) -> DataFrame:
+    """The fixes that have a time and an address."""
+    return fixes(states.where(F.col(TIME).isNotNull() & (F.col(KEY) != "")))
+
+
+def close_in_time(earlier: Column, later: Column, max_gap: int) -> Column:
+    """Whether two fixes are at most ``max_gap`` seconds apart; false if one is missing."""
+    return F.coalesce(F.try_subtract(later, earlier) <= max_gap, F.lit(False))
+
+
 def on_sphere(lat: Column, lon: Column) -> Column:
     return lat.between(-90, 90) & (F.abs(lon) < float("inf"))
 
@@ -78,10 +88,9 @@ def legs(states: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     flight is on the ground and as close in time.  Fixes without a time or an
     address belong to no flight.
     """
-    timed = states.where(F.col(TIME).isNotNull() & (F.col(KEY) != ""))
-    points = fixes(timed).select(KEY, TIME, "latitude", "longitude", flag_or_false("on_ground").alias("_ground"))
+    points = timed_fixes(states).select(KEY, TIME, "latitude", "longitude", flag_or_false("on_ground").alias("_ground"))
     paired = running(points, [KEY], [TIME], [RunningLast("_before", F.struct(TIME, "_ground"), inclusive=False)])
-    close = F.coalesce(F.col(TIME) - F.col(f"_before.{TIME}") <= max_gap, F.lit(False))
+    close = close_in_time(F.col(f"_before.{TIME}"), F.col(TIME), max_gap)
     after_ground = F.coalesce(F.col("_before._ground"), F.lit(False))
     marked = paired.select(
         KEY, TIME, "latitude", "longitude", "_ground",

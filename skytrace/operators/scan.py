@@ -7,7 +7,8 @@ across many partitions.  Each partition computes its running values locally,
 and the values carried in from earlier partitions of the same key come from a
 small summary table (one row per partition and key).  This is the usual
 parallel prefix scan, so it needs associative steps: sums, maxima and the
-latest non-null value so far.
+latest non-null value so far.  The row just after comes from the next
+partition in the same way.
 
 With a constant key the same code gives a running total over one global
 order, spread over all partitions instead of one task.
@@ -50,6 +51,14 @@ class RunningMax:
     inclusive: bool = True
 
 
+@dataclass(frozen=True)
+class Following:
+    """``value`` of the row just after, null behind the last row; ``value`` itself is never null."""
+
+    name: str
+    value: Column
+
+
 def running(
     df: DataFrame,
     key: list[str],
@@ -101,6 +110,9 @@ def running(
             frame = upto if s.inclusive else before
             local_cols.append(F.max(src).over(frame).alias(f"_loc{i}"))
             summary_aggs.append(F.max(src).alias(f"_tot{i}"))
+        elif isinstance(s, Following):
+            local_cols.append(F.lead(src).over(local_w).alias(f"_loc{i}"))
+            summary_aggs.append(F.min_by(src, F.struct(*[F.col(c) for c in order])).alias(f"_tot{i}"))
         else:
             frame = upto if s.inclusive else before
             local_cols.append(F.last(src, ignorenulls=True).over(frame).alias(f"_loc{i}"))
@@ -113,13 +125,16 @@ def running(
     # One row per (partition, key): what each partition adds to the running
     # state.  Its size is bounded by the number of partitions plus keys.
     summary = ranged.groupBy("_part", *key).agg(*summary_aggs)
-    carry_w = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts_w = Window.partitionBy(*key).orderBy("_part")
+    carry_w = parts_w.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for i, s in enumerate(steps):
         if isinstance(s, RunningSum):
             carry_cols.append(F.coalesce(F.sum(f"_tot{i}").over(carry_w), F.lit(0)).alias(f"_car{i}"))
         elif isinstance(s, RunningMax):
             carry_cols.append(F.max(f"_tot{i}").over(carry_w).alias(f"_car{i}"))
+        elif isinstance(s, Following):
+            carry_cols.append(F.lead(f"_tot{i}").over(parts_w).alias(f"_car{i}"))
         else:
             carry_cols.append(F.last(f"_tot{i}", ignorenulls=True).over(carry_w).alias(f"_car{i}"))
     carry = summary.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytrace.operators import areas as A
 from skytrace.operators import latest as L
+from skytrace.operators import visits as V
 from skytrace.plans import sqltext as S
 from skytrace.schema import FLIGHT_NAMES
 from skytrace.sources.tables import history, read_table
@@ -79,3 +80,24 @@ AREA_STATE_COUNTS_SQL = (
     "SELECT a.area_id, count(s.latitude) AS states, count(DISTINCT s.icao24) AS aircraft "
     f"FROM watch_areas a LEFT JOIN s ON {_BOX.format(lat='s.latitude', lon='s.longitude')} GROUP BY a.area_id"
 )
+
+
+def area_visits(spark: SparkSession, data_dir: str, max_gap: int = V.MAX_GAP_SECONDS) -> DataFrame:
+    """Every stay of every aircraft inside each area, and whether entry and exit were seen."""
+    return V.visits(history(spark, data_dir), watch_areas(spark, data_dir), max_gap)
+
+
+AREA_VISITS_SQL = (
+    f"WITH f AS (SELECT icao24, time_position AS t, latitude, longitude FROM ({S.FIXES}) "
+    "WHERE time_position IS NOT NULL AND icao24 <> ''), "
+    f"h AS (SELECT a.area_id, f.icao24, f.t, {_BOX.format(lat='f.latitude', lon='f.longitude')} AS held "
+    "FROM watch_areas a, f), "
+    "n AS (SELECT *, coalesce(t - lag(t) OVER w <= 7200, false) AS near, lag(held) OVER w AS was, "
+    "coalesce(lead(t) OVER w - t <= 7200, false) AS near_next, lead(held) OVER w AS next "
+    "FROM h WINDOW w AS (PARTITION BY area_id, icao24 ORDER BY t)), "
+    "v AS (SELECT *, sum(CASE WHEN near AND was THEN 0 ELSE 1 END) OVER (PARTITION BY area_id, icao24 ORDER BY t) "
+    "AS visit FROM n WHERE held) "
+    "SELECT area_id, icao24, min(t) AS first_time, max(t) AS last_time, count(*) AS fixes, "
+    "bool_or(near AND NOT was) AS entered, bool_or(near_next AND NOT next) AS left_area "
+    "FROM v GROUP BY area_id, icao24, visit"
+)

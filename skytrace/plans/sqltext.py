@@ -46,6 +46,14 @@ LATEST_ORDER = (
 )
 
 
+# The best row of each aircraft and position time.
+FIXES = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER ("
+    f"PARTITION BY icao24, time_position ORDER BY {LATEST_ORDER}) AS rn "
+    f"FROM flight_states WHERE {POSITIONED}) WHERE rn = 1"
+)
+
+
 # Tie-break among rows equal in all ranking columns: newest ingestion first.
 HISTORY_TIES = (
     "ingest_ts DESC NULLS LAST, sensors DESC NULLS LAST, squawk DESC NULLS LAST, "

@@ -26,6 +26,7 @@ from skytrace.sources import published as P
 from skytrace.sources.messages import parse_messages
 from skytrace.sources.snapshots import LANDED_SCHEMA, decode_snapshots
 from skytrace.sources.tables import history, spread, spread_setting
+from skytrace.streaming import alerts as AL
 from skytrace.streaming import ingest as I
 from skytrace.streaming import live as LV
 from skytrace.streaming import publish as PB
@@ -221,6 +222,34 @@ def stream_refresh_status(spark: SparkSession, data_dir: str, settings: Settings
     return P.status_records(spark, settings.live_root).select("seq", "updated_at", "count", "pull_interval", "error")
 
 
+def stream_emergency_alerts(
+    spark: SparkSession, data_dir: str, quiet_seconds: int = AL.QUIET_SECONDS, settings: Settings | None = None
+) -> DataFrame:
+    """The history read as a stream; one row per alert of an aircraft that signals an emergency."""
+    settings = settings or run_settings(spark, "alerts")
+    states = stream_table(spark, data_dir, "flight_states", H.HISTORY_SCHEMA)
+    root = settings.sink("alerts")
+    _await(AL.start_alerts(states, root, settings.checkpoint("alerts"), quiet_seconds, available_now=True))
+    return AL.read_alerts(spark, root)
+
+
+_SIGNAL = "PARTITION BY icao24, squawk"
+_BEST = f"row_number() OVER ({_SIGNAL}, alert ORDER BY ({SQ.POSITIONED}) DESC, {SQ.LATEST_ORDER})"
+
+STREAM_EMERGENCY_ALERTS_SQL = (
+    "WITH r AS (SELECT *, coalesce(last_contact, CAST(floor(epoch(ingest_ts)) AS BIGINT)) AS t FROM flight_states "
+    "WHERE squawk IN ('7500', '7600', '7700')), "
+    f"g AS (SELECT *, coalesce(t - lag(t) OVER ({_SIGNAL} ORDER BY t) <= 1800, false) AS near FROM r), "
+    f"a AS (SELECT *, sum(CASE WHEN near THEN 0 ELSE 1 END) OVER ({_SIGNAL} ORDER BY t) AS alert FROM g), "
+    f"b AS (SELECT *, {_BEST} AS place, min(t) OVER ({_SIGNAL}, alert) AS first_time, "
+    f"max(t) OVER ({_SIGNAL}, alert) AS last_time FROM a) "
+    f"SELECT icao24, squawk, first_time, last_time, CASE WHEN {SQ.POSITIONED} THEN "
+    f"regexp_replace(coalesce(callsign, ''), '^{SQ.EDGE_SPACE}+|{SQ.EDGE_SPACE}+$', '', 'g') END AS callsign, "
+    f"CASE WHEN {SQ.POSITIONED} THEN latitude END AS lat, CASE WHEN {SQ.POSITIONED} THEN longitude END AS lon "
+    "FROM b WHERE place = 1"
+)
+
+
 # -- producer -----------------------------------------------------------------
 
 def stream_publish_snapshots(

@@ -11,13 +11,6 @@ from skytrace.schema import STATE_NAMES
 from skytrace.settings import fresh_dir
 from skytrace.sources.tables import history
 
-_FIXES = (
-    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER ("
-    f"PARTITION BY icao24, time_position ORDER BY {S.LATEST_ORDER}) AS rn "
-    f"FROM flight_states WHERE {S.POSITIONED}) WHERE rn = 1"
-)
-
-
 def live_view_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each live aircraft moved and turned since its previous fix."""
     return fixes.moves(history(spark, data_dir))
@@ -27,7 +20,7 @@ _ON_SPHERE = "{0}latitude BETWEEN -90 AND 90 AND isfinite({0}longitude)"
 _TURN = f"round({S.round2('n.true_track')} - {S.round2('p.true_track')}, 2)"
 
 LIVE_VIEW_MOVES_SQL = (
-    f"WITH f AS ({_FIXES}), "
+    f"WITH f AS ({S.FIXES}), "
     "r AS (SELECT *, row_number() OVER (PARTITION BY icao24 ORDER BY time_position DESC NULLS LAST) AS place FROM f) "
     "SELECT n.icao24, n.time_position, n.latitude AS lat, n.longitude AS lon, "
     "p.time_position AS prev_time, p.latitude AS prev_lat, p.longitude AS prev_lon, "
@@ -48,7 +41,7 @@ def flight_legs(spark: SparkSession, data_dir: str, max_gap: int = fixes.MAX_GAP
 
 FLIGHT_LEGS_SQL = (
     f"WITH f AS (SELECT icao24, time_position AS t, latitude, longitude, coalesce(on_ground, false) AS g "
-    f"FROM ({_FIXES}) WHERE time_position IS NOT NULL AND icao24 <> ''), "
+    f"FROM ({S.FIXES}) WHERE time_position IS NOT NULL AND icao24 <> ''), "
     "n AS (SELECT *, lag(g) OVER w AS pg, t - lag(t) OVER w AS before, lead(g) OVER w AS ng, "
     "lead(t) OVER w - t AS after FROM f WINDOW w AS (PARTITION BY icao24 ORDER BY t)), "
     "l AS (SELECT *, sum(CASE WHEN pg IS NULL OR pg OR before > 7200 THEN 1 ELSE 0 END) "

@@ -6,13 +6,12 @@ country shows up by itself, and compaction switches a table by one change.
 The table holds the 18 state fields and ``ingest_ts``, partitioned by
 ``origin_country``.  Its files live at a path (Parquet); the catalog entry is
 what jobs and SQL users read.  Streams append to the same folders as batch jobs
-and compaction (:func:`append_once`).  Spark's own file sink would hide all
-files but its own from every reader.
+and compaction, batch by batch.  Spark's own file sink would hide all files but
+its own from every reader.
 """
 
 from __future__ import annotations
 
-import hashlib
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,31 +135,6 @@ def append_history(rows: DataFrame, path: str, max_records_per_file: int | None
     writer.parquet(path)
 
 
-def append_once(rows: DataFrame, batch_id: int, path: str, job: str) -> None:
-    """Append a micro-batch of the stream ``job``; repeating it adds nothing.
-
-    The batch is first written as a whole beside the table, where readers do
-    not look.  Its files then move into the table one by one.  A repeated batch
-    finds the files written before and moves those that are left.
-    """
-    spark = rows.sparkSession
-    mark = hashlib.sha256(job.encode()).hexdigest()[:16]
-    staged = f"{path}/_staged/{mark}/{batch_id:012d}"
-    jvm = spark.sparkContext._jvm
-    to_path = jvm.org.apache.hadoop.fs.Path
-    folder = to_path(staged)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(to_path(folder, "_SUCCESS")):
-        rows.select(*HISTORY_NAMES).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staged)
-    for country in files.listStatus(folder):
-        if country.isDirectory():
-            target = to_path(to_path(path), country.getPath().getName())
-            files.mkdirs(target)
-            for file in files.listStatus(country.getPath()):
-                if not files.rename(file.getPath(), to_path(target, file.getPath().getName())):
-                    raise OSError(f"{file.getPath()} could not be moved to {target}")
-
-
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history rows at ``path`` in table column order.
 

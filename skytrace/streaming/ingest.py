@@ -1,22 +1,25 @@
 """The ingest job: keyed messages to the partitioned history table.
 
 Messages are parsed leniently (malformed ones are skipped and never stop the
-job), stamped with the micro-batch's processing time, and appended through
-a staging folder: every state lands exactly once, duplicates sent by the
-producer included, and a restart resumes from the checkpoint.
+job), stamped with the micro-batch's processing time, and appended batch by
+batch: every state lands exactly once, duplicates sent by the producer
+included, and a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skytrace.functions.times import wall_clock
 from skytrace.schema import HISTORY_NAMES
-from skytrace.sources.history import append_once, to_history
+from skytrace.sources.history import append_history, read_history, to_history
 from skytrace.sources.messages import parse_messages
+from skytrace.streaming.backfill import shortfall
 
 
 def ingest_rows(messages: DataFrame) -> DataFrame:
@@ -35,13 +38,35 @@ def start_ingest(
     return start_append(ingest_rows(messages), history_path, checkpoint, interval, available_now)
 
 
+def appender(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends history rows to ``path``, each exactly once.
+
+    Only the first batch after a start can be a repeated one: it was cut off
+    before the checkpoint noted its end.  Spark keeps a batch's clock in the
+    checkpoint, so its rows carry the same ``ingest_ts`` again.  Of such a batch
+    only those rows are added that the table lacks at that time.  This needs one
+    stream per table, as another one could add equal states in the same millisecond.
+    """
+    started = False
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        nonlocal started
+        stamp = None if started else batch.agg(F.max("ingest_ts")).first()[0]
+        if stamp is not None:
+            held = read_history(batch.sparkSession, path).where(F.col("ingest_ts") == wall_clock(stamp))
+            if not held.isEmpty():
+                batch = shortfall(batch, held).withColumn("ingest_ts", wall_clock(stamp))
+        append_history(batch, path)
+        started = True
+
+    return append
+
+
 def start_append(
     rows: DataFrame, history_path: str, checkpoint: str, interval: str = "60 seconds", available_now: bool = False
 ) -> StreamingQuery:
     """Start appending a stream of history rows to the history folder, each exactly once."""
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: append_once(batch, batch_id, history_path, checkpoint)
-    )
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(appender(history_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

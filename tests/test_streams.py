@@ -345,3 +345,29 @@ def test_failed_batch_keeps_the_view_and_is_recorded_once(spark, tmp_path):
     assert [r.lat for r in served.collect()] == [2.0] and status["error"] is None
     assert P.status_records(spark, root).count() == 2
     assert [r.change for r in LV.read_updates(spark, root).where("batch_id = 1").collect()] == ["moved"]
+
+
+def test_batches_cut_off_halfway_are_completed(spark, tmp_path):
+    """A batch that ended after some or all of its rows were written is run again."""
+    landing, marks = str(tmp_path / "landing"), tmp_path / "run" / "checkpoints" / "ingest" / "commits"
+    os.makedirs(landing)
+    settings = own_settings(tmp_path / "run")
+
+    def ingest():
+        S.run_ingest(spark, stream_parquet(spark, landing + "/*", MESSAGE_TABLE_SCHEMA), settings)
+        return rows(S.H.table_rows(spark, settings))
+
+    _write_messages(spark, landing, "m1", [("a", 5), ("a", 5), ("b", 6)], 0)
+    ingest()
+    _write_messages(spark, landing, "m2", [("a", 5), ("c", 7), ("c", 7)], 3)
+    whole = ingest()
+    assert [r[0] for r in whole] == ["a", "a", "a", "b", "c", "c"]
+    for mark in marks.glob("*1*"):
+        mark.unlink()
+    assert ingest() == whole
+
+    path = str(tmp_path / "half")
+    batch = S.H.table_rows(spark, settings).withColumn("ingest_ts", F.lit("2026-03-02 01:02:03.004").cast("timestamp_ntz"))
+    S.H.append_history(batch.where("icao24 = 'c'").limit(1), path)
+    I.appender(path)(batch, 0)
+    assert rows(S.H.read_history(spark, path)) == rows(batch)
