@@ -180,20 +180,43 @@ def page_number(name: str | None) -> int | None:
     return int(found[1]) if found else None
 
 
+def headers(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name; the first of equal names counts, and bytes that are no UTF-8 are replaced."""
+    fields: dict[str, str] = {}
+    for line in lines:
+        name, colon, value = line.decode(errors="replace").partition(":")
+        if colon:
+            fields.setdefault(name.strip().lower(), value.strip())
+    return fields
+
+
+def length_in(fields: dict[str, str]) -> int | None:
+    """The stated length of what follows the header, if it is a number."""
+    found = re.fullmatch("[0-9]+", fields.get("content-length", ""))
+    return int(found[0]) if found else None
+
+
 def fields_of(data: bytes) -> dict[str, object]:
-    """The columns of ``SCHEMA`` from one record."""
+    """The columns of ``SCHEMA`` from one record.
+
+    The payload is what follows the headers of an HTTP message, and the whole
+    block of any other record.
+    """
     head, _, block = data.partition(BREAK * 2)
-    named = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[: int(named["Content-Length"])].partition(BREAK * 2)
-    lengths = [line.split(b":")[1] for line in http.split(BREAK) if line.lower().startswith(b"content-length:")]
-    whole = named["WARC-Type"] != "revisit"
+    named = headers(head.split(BREAK)[1:])
+    block = block[: length_in(named)]
+    http, payload = b"", block
+    if named.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(BREAK * 2)
+    whole = named.get("warc-type") != "revisit"
+    stated = None if whole else length_in(headers(http.split(BREAK)[1:]))
     return {
-        "page_id": page_number(named.get("WARC-Record-ID")),
-        "record_type": named["WARC-Type"],
-        "url": named.get("WARC-Target-URI"),
-        "payload_bytes": len(payload) if whole or not lengths else int(lengths[0]),
-        "payload_digest": digest_of(payload) if whole else named.get("WARC-Payload-Digest", "").removeprefix("sha1:"),
-        "refers_to": page_number(named.get("WARC-Refers-To")),
+        "page_id": page_number(named.get("warc-record-id")),
+        "record_type": named.get("warc-type"),
+        "url": named.get("warc-target-uri"),
+        "payload_bytes": len(payload) if stated is None else stated,
+        "payload_digest": digest_of(payload) if whole else named.get("warc-payload-digest", "").removeprefix("sha1:"),
+        "refers_to": page_number(named.get("warc-refers-to")),
         "payload": payload if whole else None,
     }
 

@@ -56,6 +56,22 @@ def test_members_cut_by_chance_bytes_are_put_together():
     assert [kind for kind, _ in warc.members(iter([broken, whole]), True)] == ["record"]
 
 
+def test_records_of_other_writers_are_read():
+    # made-up records with headers that other tools write
+    def read(*head, block=b"body"):
+        found = warc.fields_of(b"\r\n".join([b"WARC/1.0", *head, b"", block + b"\r\n\r\n"]))
+        return found["record_type"], found["url"], found["payload_bytes"], found["payload"]
+
+    http = b"HTTP/1.1 200 OK\r\nX: y\r\n\r\nbody"
+    assert read(b"WARC-Type:response", b"content-type:Application/HTTP", b"Content-Length:%d" % len(http), block=http) == (
+        "response", None, 4, b"body",
+    )
+    assert read(b"WARC-Type: resource", b"Content-Type: text/plain", b"Content-Length: 4") == ("resource", None, 4, b"body")
+    assert read(b"WARC-Type: resource", b"WARC-Target-URI: http://x/\xe9", b"Content-Length: 4")[1] == "http://x/\ufffd"
+    assert read(b"WARC-Type: revisit", b"no field", b"Content-Length: 0") == ("revisit", None, 0, None)
+    assert read(b"Content-Length: many")[0] is None
+
+
 # Made-up records in the layouts that chat data comes in.
 RECORDS = {
     '{"messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}]}': [("user", "q"), ("assistant", "a")],
