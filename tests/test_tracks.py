@@ -57,3 +57,9 @@ def test_legs_end_on_the_ground_or_at_a_gap(spark):
     assert [(r.start_time, r.end_time, r.fixes, r.took_off, r.landed) for r in got.collect()] == [
         (20, 30, 2, True, True), (50, 50, 1, True, False), (9000, 9000, 1, False, False),
     ]
+
+
+def test_times_extremely_far_apart_are_a_gap(spark):
+    far = 9 * 10**18
+    got = fixes.legs(states(spark, [("a", -far, 0.0, 0.0, False), ("a", far, 0.0, 0.0, False)])).orderBy("start_time")
+    assert [(r.start_time, r.fixes) for r in got.collect()] == [(-far, 1), (far, 1)]
