@@ -26,15 +26,14 @@ def _airborne(best) -> F.Column:
 
 def group_flips(states: DataFrame) -> DataFrame:
     """``icao24, t, visible``: each flip of one stored key's visibility."""
-    rows = positioned(states.select(KEY, *RANK_ORDER, "ingest_ts"))
-    per_time = rows.groupBy(KEY, "ingest_ts").agg(F.max(F.struct(*RANK_ORDER)).alias("_best"))
+    # rows that agree up to on_ground are alike here
+    deciding = RANK_ORDER[: RANK_ORDER.index("on_ground") + 1]
+    rows = positioned(states.select(KEY, *deciding, "ingest_ts"))
+    per_time = rows.groupBy(KEY, "ingest_ts").agg(F.max(F.struct(*deciding)).alias("_best"))
     scanned = running(
-        per_time,
-        key=[KEY],
-        order=["ingest_ts"],
-        steps=[RunningMax("_now", F.col("_best")), RunningMax("_before", F.col("_best"), inclusive=False)],
+        per_time, key=[KEY], order=["ingest_ts"], steps=[RunningMax("_before", F.col("_best"), inclusive=False)]
     )
-    now = _airborne(F.col("_now"))
+    now = _airborne(F.greatest("_before", "_best"))
     before = F.when(F.col("_before").isNull(), F.lit(False)).otherwise(_airborne(F.col("_before")))
     return scanned.where(now != before).select(KEY, F.col("ingest_ts").alias("t"), now.alias("visible"))
 

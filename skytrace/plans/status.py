@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.times import iso_utc, utc_wall_clock
 from skytrace.operators import latest as L
+from skytrace.operators.comparison import changed_keys
 from skytrace.operators.scan import RunningLast, running
 from skytrace.operators.timeline import count_seen_by
 from skytrace.operators.visibility import displayed_flips
@@ -108,24 +109,18 @@ REFRESH_STATUS_SERIES_SQL = (
 )
 
 
-# Width of the time buckets that match visibility flips to refresh windows.
-WINDOW_BUCKET_SECONDS = 3600
-
-
-def _bucket(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(WINDOW_BUCKET_SECONDS * 1_000_000)).cast("bigint")
+def _micros(wall: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall)
 
 
 def snapshot_changes_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per success after the first, visible aircraft added, removed, updated.
 
     ``before`` is the visible set as of the back end's previous success and
-    ``after`` as of this one.  Only aircraft whose visibility flipped in
-    between can be added or removed: each flip is matched to the refresh
-    windows that contain it (an equi-join on hourly buckets, then the exact
-    interval test), and an aircraft's first and last flip in a window give
-    its state at both ends.  The visible count at the window's start comes
-    from a running count of flips, and updated = visible before - removed.
+    ``after`` as of this one.  Only aircraft whose visibility flipped an odd
+    number of times in between are added or removed.  The visible count at the
+    window's start comes from a running count of flips, and updated = visible
+    before - removed.
     """
     att = attempts(spark, data_dir).withColumn("_ok", is_success()).where("_ok")
     pairs = running(
@@ -142,26 +137,17 @@ def snapshot_changes_series(spark: SparkSession, data_dir: str) -> DataFrame:
         F.greatest(prev_t, this_t).alias("hi"),
         (prev_t > this_t).alias("swapped"),
     )
-    flips = displayed_flips(history(spark, data_dir))
+    flips = displayed_flips(history(spark, data_dir)).select("d", "t", "delta").checkpoint()
     # Visible aircraft at each window's start: a running sum of flip deltas.
     start_counts = count_seen_by(
         flips.select("t", "delta"), windows.select("attempt_id", F.col("lo").alias("t")), weight="delta", out="visible"
     ).select("attempt_id", "visible")
-    spans = windows.where(F.col("lo") < F.col("hi")).select(
-        "attempt_id", "lo", "hi", F.explode(F.sequence(_bucket(F.col("lo")), _bucket(F.col("hi")))).alias("_b")
-    )
-    keyed = flips.select("d", "t", "g", "visible", _bucket(F.col("t")).alias("_b"))
-    inside = keyed.join(spans, "_b").where((F.col("t") > F.col("lo")) & (F.col("t") <= F.col("hi")))
-    order = F.struct("t", "g")
-    per_key = inside.groupBy("attempt_id", "d").agg(
-        F.min_by("visible", order).alias("_first"), F.max_by("visible", order).alias("_last")
-    )
-    moved = per_key.groupBy("attempt_id").agg(
-        F.count(F.when(~F.col("_first") & ~F.col("_last"), 1)).alias("_gone"),
-        F.count(F.when(F.col("_first") & F.col("_last"), 1)).alias("_came"),
-    )
-    # A first flip to invisible means the key was visible at the start; a
-    # last flip to visible means it is visible at the end.
+    moved = changed_keys(
+        flips.select(F.col("d").alias("key"), _micros(F.col("t")).alias("time"), "delta"),
+        windows.where(F.col("lo") < F.col("hi")).select(
+            F.col("attempt_id").alias("id"), _micros(F.col("lo")).alias("low"), _micros(F.col("hi")).alias("high")
+        ),
+    ).select(F.col("id").alias("attempt_id"), F.col("off").alias("_gone"), F.col("on").alias("_came"))
     result = windows.join(start_counts, "attempt_id", "left").join(moved, "attempt_id", "left")
     gone = F.coalesce(F.col("_gone"), F.lit(0))
     came = F.coalesce(F.col("_came"), F.lit(0))
