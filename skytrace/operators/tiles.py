@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from skytrace.settings import ship_code
 EDGE = 85.0511287798
 TILE_PIXELS = 256
 DAY = 86_400
+#: up to so many places, points are compared one by one
+FEW = 24
 
 
 def on_grid(lat: Column, lon: Column, zoom: int) -> tuple[Column, Column]:
@@ -69,34 +74,72 @@ def near_segment(x: np.ndarray, y: np.ndarray, a: int, b: int, limit: float) ->
     return bool((np.hypot(px - along * dx, py - along * dy) <= limit).all())
 
 
+def few_near_segment(x: list[float], y: list[float], a: int, b: int, limit: float) -> bool:
+    """The same for a few points, which take longer to put into arrays than to compare."""
+    ax, ay = x[a], y[a]
+    dx, dy = x[b] - ax, y[b] - ay
+    square = dx * dx + dy * dy
+    for i in range(a + 1, b):
+        px, py = x[i] - ax, y[i] - ay
+        along = min(max((px * dx + py * dy) / square, 0.0), 1.0) if square else 0.0
+        if math.hypot(px - along * dx, py - along * dy) > limit:
+            return False
+    return True
+
+
 def needed(x: np.ndarray, y: np.ndarray, limit: float = 1.0) -> list[int]:
     """Places of the points that a line needs to stay within ``limit`` of all points.
 
     None of them, the first and last apart, could be left out alone.
     """
+    listed = x.tolist(), y.tolist()
+
+    def near(a: int, b: int) -> bool:
+        return few_near_segment(*listed, a, b, limit) if b - a <= FEW else near_segment(x, y, a, b, limit)
+
     last = len(x) - 1
     kept = [0]
     while kept[-1] < last:
         start = kept[-1]
         reach, step = start + 1, 1
-        while reach + step <= last and near_segment(x, y, start, reach + step, limit):
+        while reach + step <= last and near(start, reach + step):
             reach, step = reach + step, step * 2
         while step > 1:
             step //= 2
-            if reach + step <= last and near_segment(x, y, start, reach + step, limit):
+            if reach + step <= last and near(start, reach + step):
                 reach += step
         kept.append(reach)
     before = len(kept) + 1
     while len(kept) < before:
         before, place = len(kept), 1
         while place < len(kept) - 1:
-            if near_segment(x, y, kept[place - 1], kept[place + 1], limit):
+            if near(kept[place - 1], kept[place + 1]):
                 del kept[place]
             else:
                 place += 1
     return kept
 
 
+def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The needed points of trails that follow each other; a trail may go on in the next batch."""
+    begun: list[pa.RecordBatch] = []
+    for batch in itertools.chain(batches, [None]):
+        parts = begun if batch is None else [*begun, batch]
+        rows = pa.Table.from_batches(parts) if parts else None
+        if not rows:
+            continue
+        key, day = (rows.column(name).combine_chunks() for name in (KEY, "_day"))
+        new = pc.or_(pc.not_equal(key[1:], key[:-1]), pc.not_equal(day[1:], day[:-1])).to_numpy(zero_copy_only=False)
+        firsts = [0, *(np.flatnonzero(new) + 1).tolist()]
+        if batch is None:
+            firsts.append(rows.num_rows)
+        else:
+            begun = rows.slice(firsts[-1]).to_batches()
+        x, y = rows.column("_x").to_numpy(), rows.column("_y").to_numpy()
+        kept = [low + place for low, high in itertools.pairwise(firsts) for place in needed(x[low:high], y[low:high])]
+        yield from rows.select([KEY, TIME, "lat", "lon"]).take(pa.array(kept, pa.int64())).to_batches()
+
+
 def trails(states: DataFrame, zoom: int = 8) -> DataFrame:
     """Each aircraft's path of each UTC day, thinned to the fixes that its line needs.
 
@@ -114,9 +157,5 @@ def trails(states: DataFrame, zoom: int = 8) -> DataFrame:
         (y * TILE_PIXELS).alias("_y"),
         period(F.col(TIME), DAY).alias("_day"),
     )
-
-    def thinned(trail: pd.DataFrame) -> pd.DataFrame:
-        ordered = trail.sort_values(TIME)
-        return ordered.iloc[needed(ordered["_x"].to_numpy(), ordered["_y"].to_numpy())][[KEY, TIME, "lat", "lon"]]
-
-    return points.groupBy(KEY, "_day").applyInPandas(thinned, f"{KEY} string, {TIME} bigint, lat double, lon double")
+    ordered = points.repartition(KEY, "_day").sortWithinPartitions(KEY, "_day", TIME)
+    return ordered.mapInArrow(thinned, f"{KEY} string, {TIME} bigint, lat double, lon double")

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,27 @@ def test_trails_stay_within_a_pixel(spark, odd_dir):
         check_line(xs, ys, [times.index(t) for t in sorted(kept[trail])])
 
 
+def test_trails_go_on_in_the_next_batch():
+    """Short and long trails, cut into batches of any size, some of them empty."""
+    dice = np.random.default_rng(4)
+    lengths = [1, 3, 70, 2, 1, 400, 5]
+    day = np.repeat([1, 2, 2, 3, 1, 1, 2], lengths)
+    key = np.repeat(["a", "a", "b", "b", "c", "d", "d"], lengths)
+    x, y = dice.normal(0, 0.7, (2, len(key))).cumsum(axis=1)
+    rows = pa.table({"icao24": key, "time_position": np.arange(len(key)), "lat": y, "lon": x, "_x": x, "_y": y, "_day": day})
+    first = np.cumsum([0, *lengths])
+    expected = [a + i for a, b in zip(first, first[1:], strict=False) for i in tiles.needed(x[a:b], y[a:b])]
+    for size in (1, 7, 100, 1000):
+        batches = [part for batch in rows.to_batches(max_chunksize=size) for part in (batch, batch.slice(0, 0))]
+        kept = pa.Table.from_batches(tiles.thinned(iter(batches)))
+        assert kept.column("time_position").to_pylist() == expected
+
+
+def test_trails_are_not_started_one_by_one(spark, odd_dir):
+    plan = maps.map_trails(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
 def emergencies(spark, rows):
     """History rows made up for the test from key, code, time and latitude."""
     empty = dict.fromkeys(HISTORY_SCHEMA.fieldNames())
