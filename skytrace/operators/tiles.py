@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions.times import period
@@ -37,11 +37,18 @@ def on_globe(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
 
 
+def spaced(place: Column) -> Column:
+    """The number with a zero bit before each of its bits."""
+    return F.conv(F.bin(place), 4, 10).cast("bigint")
+
+
 def heatmap(states: DataFrame, min_zoom: int = 0, max_zoom: int = 12) -> DataFrame:
     """Reports and distinct aircraft in each tile that holds any, at every zoom level.
 
-    Rows are counted per aircraft and tile of the finest level first.  Coarser
-    tiles are made of four finer ones, so they are added up from these counts.
+    Rows are counted per aircraft and tile of the finest level first.  An aircraft's
+    tiles are then put in an order in which every coarser tile is one run of them, so
+    the tile before tells at which levels the aircraft is new.  That leaves one row per
+    tile and level of the first difference to be added up to coarser tiles.
     """
     rows = on_globe(positioned(states.select(KEY, "latitude", "longitude")))
     last = 2**max_zoom - 1
@@ -50,18 +57,23 @@ def heatmap(states: DataFrame, min_zoom: int = 0, max_zoom: int = 12) -> DataFra
         for place in on_grid(F.col("latitude"), F.col("longitude"), max_zoom)
     )
     finest = rows.groupBy(KEY, x.alias("_x"), y.alias("_y")).agg(F.count("*").alias("_reports"))
-    levels = finest.select("*", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))).alias("zoom"))
+    nested = Window.partitionBy(KEY).orderBy(2 * spaced(F.col("_y")) + spaced(F.col("_x")))
+    apart = F.col("_x").bitwiseXOR(F.lag("_x").over(nested)).bitwiseOR(F.col("_y").bitwiseXOR(F.lag("_y").over(nested)))
+    new_from = F.coalesce(F.lit(max_zoom + 1) - F.length(F.bin(apart)), F.lit(0))
+    tiles = (
+        finest.withColumn("_new_from", new_from)
+        .groupBy("_x", "_y", "_new_from")
+        .agg(F.sum("_reports").alias("_reports"), F.count(KEY).alias("_aircraft"))
+    )
+    levels = tiles.select("*", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))).alias("zoom"))
     coarser = F.lit(max_zoom) - F.col("zoom")
-    return (
-        levels.groupBy(
-            "zoom",
-            F.call_function("shiftright", F.col("_x"), coarser).alias("x"),
-            F.call_function("shiftright", F.col("_y"), coarser).alias("y"),
-            KEY,
-        )
-        .agg(F.sum("_reports").alias("_reports"))
-        .groupBy("zoom", "x", "y")
-        .agg(F.sum("_reports").alias("reports"), F.count(KEY).alias("aircraft"))
+    return levels.groupBy(
+        "zoom",
+        F.call_function("shiftright", F.col("_x"), coarser).alias("x"),
+        F.call_function("shiftright", F.col("_y"), coarser).alias("y"),
+    ).agg(
+        F.sum("_reports").alias("reports"),
+        F.sum(F.when(F.col("_new_from") <= F.col("zoom"), F.col("_aircraft")).otherwise(0)).alias("aircraft"),
     )
 
 

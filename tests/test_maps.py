@@ -94,6 +94,23 @@ def test_trails_are_not_started_one_by_one(spark, odd_dir):
     assert "MapInArrow" in plan and "FlatMapGroups" not in plan
 
 
+def test_heat_layer_counts_aircraft_before_it_spreads_to_all_levels(spark):
+    dice = random.Random(6)
+    rows = [(dice.choice(["a", "b", "", None]), dice.uniform(-90, 90), dice.uniform(-180, 180)) for _ in range(300)]
+    layer = tiles.heatmap(spark.createDataFrame(rows + rows[:50], "icao24 string, latitude double, longitude double"), 1, 9)
+    tile = {}
+    for key, lat, lon in rows + rows[:50]:
+        north = math.radians(min(max(lat, -tiles.EDGE), tiles.EDGE))
+        down = (1 - math.log(math.tan(north) + 1 / math.cos(north)) / math.pi) / 2
+        for zoom in range(1, 10):
+            place = (min(max(math.floor(2**zoom * part), 0), 2**zoom - 1) for part in ((lon + 180) / 360, down))
+            tile.setdefault((zoom, *place), []).append(key)
+    expected = {at: (len(keys), len({*keys} - {None})) for at, keys in tile.items()}
+    assert {tuple(row[:3]): tuple(row[3:]) for row in layer.collect()} == expected
+    spread = layer._jdf.queryExecution().optimizedPlan().toString()
+    assert spread.index("Generate") < spread.index("Window")
+
+
 def emergencies(spark, rows):
     """History rows made up for the test from key, code, time and latitude."""
     empty = dict.fromkeys(HISTORY_SCHEMA.fieldNames())
