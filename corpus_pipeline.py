@@ -7,6 +7,7 @@ the columns of the documents.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each class of near duplicates one row, that with the smallest id; null ids come last.
 
-    Ids can be null or repeated, so rows are told apart by id and text.
+    Ids can be null or repeated, so rows are told apart by id and text.  A sieve of
+    those that are not the only one of their class to stay keeps most texts from being shuffled.
     """
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    classes = (
+    classes = stored(
         near_duplicates.near_duplicates(keyed, "_row")
         .groupBy("_row")
         .agg(F.first("component_id").alias("component_id"), F.count("*").alias("copies"))
@@ -44,11 +46,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
         .agg(F.min(order).alias("best"))
         .select("best._row", "best.copies")
     )
-    single = keyed.join(chosen.where("copies = 1"), "_row", "left_semi")
-    repeated = chosen.where("copies > 1")
+    single, repeated = chosen.where("copies = 1"), chosen.where("copies > 1")
+    others = classes.join(single, "_row", "left_anti").select(F.col("_row").alias("key"))
+    bits = spark.sparkContext.broadcast(near_duplicates.sieve(others))
+    doubtful = F.pandas_udf(lambda rows: pd.Series(near_duplicates.passes(bits.value, rows.to_numpy())), "boolean")
+    sifted = keyed.withColumn("_doubtful", doubtful("_row"))
+    doubted = sifted.where("_doubtful")
+    kept = sifted.where("not _doubtful").unionAll(doubted.join(single, "_row", "left_semi").select(*sifted.columns))
     if not repeated.isEmpty():
-        single = single.unionAll(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
-    return single.select(*docs.columns)
+        once = doubted.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.unionAll(once.select(*sifted.columns))
+    return kept.select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

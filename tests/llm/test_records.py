@@ -130,9 +130,12 @@ def test_pipeline_keeps_one_row_of_each_class(spark):
     rows = [(None, prose(4, 60)), (None, prose(5, 60)), (None, copied), (7, copied), (3, copied), (3, copied)]
     rows += [(None, again), (None, again), (3, other), (9, None), (None, None)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    found = [tuple(row) for row in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    chosen = corpus_pipeline.one_of_each(spark, docs, "")
+    found = [tuple(row) for row in chosen.collect()]
     kept = [rows[i] for i in (0, 1, 4, 6, 8, 9, 10)]
     assert sorted(found, key=str) == sorted(kept, key=str)
+    # texts that surely stay are not joined with anything
+    assert "Join" not in chosen._jdf.queryExecution().optimizedPlan().children().head().toString()
 
 
 def test_stages_leave_other_columns_as_they_are(spark, tmp_path):
