@@ -53,6 +53,8 @@ def appender(path: str) -> Callable[[DataFrame, int], None]:
         nonlocal started
         stamp = None if started else batch.agg(F.max("ingest_ts")).first()[0]
         if stamp is not None:
+            # the table's folder may not exist before its first rows
+            append_history(batch.limit(0), path)
             held = read_history(batch.sparkSession, path).where(F.col("ingest_ts") == wall_clock(stamp))
             if not held.isEmpty():
                 batch = shortfall(batch, held).withColumn("ingest_ts", wall_clock(stamp))
